@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.operators import exports as exports_ops
+from vitals.operators import series
 from vitals.operators.records import Ingest, current_samples
 from vitals.sources.tables import RawTables
 
@@ -83,3 +84,81 @@ def typed_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def stored_samples(spark: SparkSession, root: str) -> DataFrame:
     """The sample table a full load stores, computed lazily without writing."""
     return current_samples(ingest_for(spark, root))
+
+
+# -- derived series ----------------------------------------------------------
+
+_TABLES_OF = {
+    "daily_steps": ["step_counts"],
+    "local_day_steps": ["step_counts"],
+    "daily_heart_rate": ["heart_rate_samples"],
+    "hrv_trends": ["hrv_samples"],
+    "sleep_sessions_summary": ["sleep_sessions"],
+    "daily_sleep": ["sleep_sessions"],
+    "daily_energy": ["active_energy", "basal_energy"],
+    "daily_distance": ["distance_walking_running"],
+    "vo2_max_trend": ["vo2_max"],
+    "body_composition_trend": ["body_measurements"],
+    "dashboard_steps": ["step_counts"],
+    "dashboard_sleep": ["sleep_sessions"],
+    "dashboard_rhr": ["resting_heart_rate"],
+    "dashboard_hrv": ["hrv_samples"],
+    "dashboard_spo2": ["oxygen_saturation"],
+    "dashboard_vo2": ["vo2_max"],
+    "dashboard_bodyfat": ["body_measurements"],
+    "dashboard_weight": ["body_measurements"],
+    "dashboard_scorecard": ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"],
+    "dashboard_walking_speed": ["walking_metrics"],
+    "dashboard_walking_asymmetry": ["walking_metrics"],
+    "dashboard_respiratory_rate": ["respiratory_rate"],
+}
+
+
+def _series_job(name: str):
+    op = getattr(series, name)
+    tables = _TABLES_OF[name]
+
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return op(samples_for(spark, root, tables))
+
+    job.__name__ = name
+    job.__doc__ = op.__doc__
+    return job
+
+
+daily_steps = _series_job("daily_steps")
+daily_heart_rate = _series_job("daily_heart_rate")
+hrv_trends = _series_job("hrv_trends")
+sleep_sessions_summary = _series_job("sleep_sessions_summary")
+daily_sleep = _series_job("daily_sleep")
+daily_energy = _series_job("daily_energy")
+daily_distance = _series_job("daily_distance")
+vo2_max_trend = _series_job("vo2_max_trend")
+body_composition_trend = _series_job("body_composition_trend")
+dashboard_steps = _series_job("dashboard_steps")
+dashboard_sleep = _series_job("dashboard_sleep")
+dashboard_rhr = _series_job("dashboard_rhr")
+dashboard_hrv = _series_job("dashboard_hrv")
+dashboard_spo2 = _series_job("dashboard_spo2")
+dashboard_vo2 = _series_job("dashboard_vo2")
+dashboard_bodyfat = _series_job("dashboard_bodyfat")
+dashboard_weight = _series_job("dashboard_weight")
+dashboard_scorecard = _series_job("dashboard_scorecard")
+dashboard_walking_speed = _series_job("dashboard_walking_speed")
+dashboard_walking_asymmetry = _series_job("dashboard_walking_asymmetry")
+dashboard_respiratory_rate = _series_job("dashboard_respiratory_rate")
+
+
+def local_day_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Daily step totals with days cut in each person's home time zone."""
+    return series.local_day_steps(samples_for(spark, root, ["step_counts"]), RawTables(spark, root).subjects)
+
+
+def dashboard_exercise(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly exercise minutes from the current export's activity summaries."""
+    return series.dashboard_exercise(ingest_for(spark, root).typed_activity_summary())
+
+
+def dashboard_hrzones(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly heart-rate zone estimates from the current export's workouts."""
+    return series.dashboard_hrzones(ingest_for(spark, root).typed_workouts())
