@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.operators import exports as exports_ops
-from vitals.operators import series
+from vitals.operators import labs as labs_ops
+from vitals.operators import reports, series
 from vitals.operators.records import Ingest, current_samples
 from vitals.sources.tables import RawTables
 
@@ -162,3 +163,92 @@ def dashboard_exercise(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_hrzones(spark: SparkSession, root: str) -> DataFrame:
     """Weekly heart-rate zone estimates from the current export's workouts."""
     return series.dashboard_hrzones(ingest_for(spark, root).typed_workouts())
+
+
+# -- labs --------------------------------------------------------------------
+
+
+def _labs(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.load_labs(RawTables(spark, root).lab_rows)
+
+
+def load_labs(spark: SparkSession, root: str) -> DataFrame:
+    """Typed lab results; unreadable lines are left out (see ``lab_rejects``)."""
+    return _labs(spark, root)
+
+
+def lab_panels(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_panels(_labs(spark, root))
+
+
+def lab_status(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_status(_labs(spark, root))
+
+
+def lab_results(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_results(_labs(spark, root))
+
+
+def lab_groups(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_groups(RawTables(spark, root).subjects, _labs(spark, root))
+
+
+def lab_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_status_counts(_labs(spark, root))
+
+
+def lab_history(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.lab_history(_labs(spark, root))
+
+
+def dashboard_labs(spark: SparkSession, root: str) -> DataFrame:
+    return labs_ops.dashboard_labs(_labs(spark, root))
+
+
+# -- reports -----------------------------------------------------------------
+
+
+def latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Newest VO2 max and body-fat reading per person over all history."""
+    s = samples_for(spark, root, ["vo2_max", "body_measurements"])
+    return reports.latest_reading(series.vo2_readings(s), series.bodyfat_readings(s))
+
+
+def recent_exercise_avg(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_exercise_avg(dashboard_exercise(spark, root))
+
+
+def sleep_nights(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    return reports.sleep_nights(dashboard_sleep(spark, root), as_of, days)
+
+
+def health_summary(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """Scorecard report: ten metrics per person over the lookback, with targets."""
+    return reports.health_summary(
+        dashboard_scorecard(spark, root), latest_reading(spark, root), recent_exercise_avg(spark, root), as_of, days
+    )
+
+
+def sleep_analysis(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    return reports.sleep_analysis(sleep_nights(spark, root, as_of, days), days)
+
+
+def cardio_trends(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    s = samples_for(spark, root, ["vo2_max", "resting_heart_rate", "hrv_samples"])
+    return reports.cardio_trends(
+        series.dashboard_vo2(s), series.dashboard_rhr(s), series.dashboard_hrv(s), as_of, days
+    )
+
+
+def body_composition(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    s = samples_for(spark, root, ["body_measurements"])
+    return reports.body_composition(series.dashboard_bodyfat(s), series.dashboard_weight(s), as_of, days)
+
+
+def target_attainment(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    return reports.target_attainment(health_summary(spark, root, as_of, days))
+
+
+def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
+    s = samples_for(spark, root, ["oxygen_saturation", "sleep_sessions"])
+    return reports.spo2_desaturation_days(series.dashboard_spo2(s), series.dashboard_sleep(s), threshold)
