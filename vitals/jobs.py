@@ -10,13 +10,17 @@ tables.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitals.operators import exports as exports_ops
 from vitals.operators import labs as labs_ops
-from vitals.operators import reports, series
+from vitals.operators import insights, reports, series
 from vitals.operators.records import Ingest, current_samples
+from vitals.plans import ingest as ingest_plan
+from vitals.plans.store import Store, default_root
 from vitals.sources.tables import RawTables
 
 # Default report parameters; every job accepts its own values.
@@ -252,3 +256,126 @@ def target_attainment(spark: SparkSession, root: str, as_of: str = AS_OF, days:
 def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
     s = samples_for(spark, root, ["oxygen_saturation", "sleep_sessions"])
     return reports.spo2_desaturation_days(series.dashboard_spo2(s), series.dashboard_sleep(s), threshold)
+
+
+# -- dashboard analytics -----------------------------------------------------
+
+
+def metric_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    """Latest value, short and long means and the recent values of the ten scorecard metrics."""
+    s = samples_for(spark, root, _TABLES_OF["dashboard_scorecard"] + ["vo2_max", "body_measurements"])
+    return insights.metric_snapshot(
+        series.dashboard_scorecard(s), series.dashboard_sleep(s), series.dashboard_rhr(s), series.dashboard_hrv(s),
+        series.dashboard_spo2(s), series.vo2_readings(s), series.bodyfat_readings(s), dashboard_exercise(spark, root),
+        as_of, days,
+    )
+
+
+def trend_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    """Min, max, mean and last value of eight health series over the last year."""
+    s = samples_for(spark, root, [
+        "step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation",
+        "body_measurements", "respiratory_rate",
+    ])
+    return insights.trend_stats(
+        series.dashboard_steps(s), series.dashboard_sleep(s), series.dashboard_rhr(s), series.dashboard_hrv(s),
+        series.dashboard_spo2(s), series.bodyfat_readings(s), series.weight_readings(s),
+        series.dashboard_respiratory_rate(s), as_of, days,
+    )
+
+
+def gait_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    s = samples_for(spark, root, ["walking_metrics", "step_counts"])
+    return insights.gait_stats(
+        series.dashboard_walking_speed(s), series.dashboard_walking_asymmetry(s), series.dashboard_steps(s),
+        as_of, days,
+    )
+
+
+def rhr_hrv_pairs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    s = samples_for(spark, root, ["resting_heart_rate", "hrv_samples"])
+    return insights.rhr_hrv_pairs(series.dashboard_rhr(s), series.dashboard_hrv(s), as_of, days)
+
+
+def sleep_stage_pct_rolling(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    return insights.sleep_stage_pct_rolling(dashboard_sleep(spark, root), as_of, days)
+
+
+def sleep_period_averages(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
+    return insights.sleep_period_averages(dashboard_sleep(spark, root), as_of, days)
+
+
+def vo2_year_end_projection(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return insights.vo2_year_end_projection(dashboard_vo2(spark, root), as_of)
+
+
+def walking_speed_histogram(spark: SparkSession, root: str, width: float = 0.25) -> DataFrame:
+    return insights.walking_speed_histogram(dashboard_walking_speed(spark, root), width)
+
+
+def steps_speed_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.steps_speed_correlation(samples_for(spark, root, ["step_counts", "walking_metrics"]))
+
+
+def sleep_timing(spark: SparkSession, root: str) -> DataFrame:
+    return insights.sleep_timing(samples_for(spark, root, ["sleep_sessions"]))
+
+
+def steps_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return insights.steps_monthly(daily_steps(spark, root))
+
+
+# -- stored ingest ------------------------------------------------------------
+
+# Exports received before this instant form the stored state that a reload batch is merged into.
+RELOAD_CUTOFF_UTC = datetime(2024, 7, 1, tzinfo=timezone.utc)
+
+
+def _store(spark: SparkSession, store_root: str | None) -> Store:
+    return Store(spark, store_root or default_root(spark))
+
+
+def load_exports(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Whole ingest: load every received export into a store and return the stored samples.
+
+    Without ``store_root`` a fresh store is made under the session's shared checkpoint folder.
+    """
+    raw = RawTables(spark, root)
+    store = _store(spark, store_root)
+    return ingest_plan.load_exports(
+        spark, store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries
+    )
+
+
+def reload_subjects(
+    spark: SparkSession, root: str, cutoff: datetime = RELOAD_CUTOFF_UTC, store_root: str | None = None
+) -> DataFrame:
+    """Load exports received before ``cutoff``, then upsert the later ones as one batch.
+
+    Only people whose batch export should be current over their stored one are
+    replaced; everyone else keeps their stored rows.  Returns the stored samples.
+    """
+    raw = RawTables(spark, root)
+    store = _store(spark, store_root)
+    at = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
+    exports = raw.exports
+    elements = (raw.health_records, raw.workout_elements, raw.activity_summaries)
+    ingest_plan.merge_batch(store, exports.where(F.col("received_at") < at), *elements)
+    ingest_plan.merge_batch(store, exports.where(F.col("received_at") >= at), *elements)
+    return store.read("samples")
+
+
+def resume_ingest(
+    spark: SparkSession, root: str, store_root: str | None = None, max_batches: int | None = None
+) -> DataFrame:
+    """Restartable ingest in arrival order, one batch per arrival day; returns the stored samples.
+
+    Run it again with the same ``store_root`` after a stop: processed exports are skipped.
+    """
+    raw = RawTables(spark, root)
+    store = _store(spark, store_root)
+    ingest_plan.resume_ingest(
+        store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries,
+        max_batches=max_batches,
+    )
+    return store.read("samples")

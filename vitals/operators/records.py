@@ -203,6 +203,8 @@ class Ingest:
     ``exports`` is the export manifest; the element tables hold the attribute texts.
     ``record_tables`` optionally narrows the records read to those bound for the
     given tables; the narrowing is a filter on the raw type that reaches the scan.
+    ``status`` may be given instead of ``exports`` when the usability decisions
+    were already made (see ``usable_exports``).
     """
 
     def __init__(
@@ -212,8 +214,9 @@ class Ingest:
         workout_elements: DataFrame | None = None,
         activity_summaries: DataFrame | None = None,
         record_tables: Iterable[str] | None = None,
+        status: DataFrame | None = None,
     ):
-        self.status = usable_exports(exports)
+        self.status = status if status is not None else usable_exports(exports)
         self._records = health_records
         self._workouts = workout_elements
         self._summaries = activity_summaries

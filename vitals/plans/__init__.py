@@ -1,0 +1 @@
+"""Multi-step jobs: storing, loading, upserting, bundling and refreshing."""
