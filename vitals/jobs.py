@@ -22,6 +22,7 @@ from vitals.operators.records import Ingest, current_samples
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store, default_root
 from vitals.sources.tables import RawTables
+from vitals.streaming import stream_ingest
 
 # Default report parameters; every job accepts its own values.
 AS_OF = "2024-12-31"
@@ -379,3 +380,38 @@ def resume_ingest(
         max_batches=max_batches,
     )
     return store.read("samples")
+
+
+# -- streaming ----------------------------------------------------------------
+
+
+def _stream_store(spark: SparkSession, root: str, store_root: str | None, incoming: str | None) -> Store:
+    """Stream the export manifest into a store.
+
+    ``incoming`` is a folder that receives manifest files; by default the raw
+    folder's ``exports`` dataset is the stream's source.
+    """
+    raw = RawTables(spark, root)
+    store = _store(spark, store_root)
+    if incoming:
+        source, glob = incoming, None
+    else:
+        source, glob = root, "exports.parquet"
+    stream_ingest.run_export_stream(
+        spark, source, store, raw.health_records, raw.workout_elements, raw.activity_summaries, path_glob=glob
+    )
+    return store
+
+
+def stream_ingest_exports(
+    spark: SparkSession, root: str, store_root: str | None = None, incoming: str | None = None
+) -> DataFrame:
+    """Continuous ingest of arriving exports; returns the stored samples once the stream is drained."""
+    return _stream_store(spark, root, store_root, incoming).read("samples")
+
+
+def stream_daily_steps(
+    spark: SparkSession, root: str, store_root: str | None = None, incoming: str | None = None
+) -> DataFrame:
+    """Daily step totals kept current by the ingest stream, including corrections from replacements."""
+    return stream_ingest.stored_daily_steps(_stream_store(spark, root, store_root, incoming))
