@@ -19,6 +19,7 @@ from vitals.operators import exports as exports_ops
 from vitals.operators import labs as labs_ops
 from vitals.operators import insights, reports, series
 from vitals.operators.records import Ingest, current_samples
+from vitals.plans import bundle, refresh, views
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store, default_root
 from vitals.sources.tables import RawTables
@@ -415,3 +416,60 @@ def stream_daily_steps(
 ) -> DataFrame:
     """Daily step totals kept current by the ingest stream, including corrections from replacements."""
     return stream_ingest.stored_daily_steps(_stream_store(spark, root, store_root, incoming))
+
+
+# -- documents, ad-hoc SQL and the nightly refresh ----------------------------
+
+
+def export_bundle_json(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """One dashboard JSON document per person (everyone in ``subjects`` or with data).
+
+    With ``out_path`` the documents are also written there as JSON lines.
+    """
+    raw = RawTables(spark, root)
+    ingest = ingest_for(spark, root)
+    samples = ingest.typed_records(current=True)
+    workouts = ingest.typed_workouts()
+    activity = ingest.typed_activity_summary()
+    labs = labs_ops.load_labs(raw.lab_rows)
+    people = (
+        raw.subjects.select("subject_id")
+        .unionByName(samples.select("subject_id"))
+        .unionByName(workouts.select("subject_id"))
+        .unionByName(activity.select("subject_id"))
+        .unionByName(labs.select("subject_id"))
+    )
+    docs = bundle.bundles(people, samples, workouts, activity, labs)
+    if out_path:
+        bundle.write_bundles(docs, out_path)
+    return docs
+
+
+def sql_over_views(spark: SparkSession, root: str, text: str = views.EXAMPLE_QUERY) -> DataFrame:
+    """Register every table and view of ``root`` by name and run one read-only SELECT over them."""
+    views.register_views(spark, root)
+    return views.read_only_sql(spark, text)
+
+
+# Arrivals on or after this instant are "today's" in the nightly refresh job.
+REFRESH_DAY_UTC = datetime(2024, 12, 1, tzinfo=timezone.utc)
+
+
+def nightly_refresh(
+    spark: SparkSession, root: str, day: datetime = REFRESH_DAY_UTC, store_root: str | None = None,
+    out_path: str | None = None,
+) -> DataFrame:
+    """Bring a store up to ``day``, then refresh with everything that arrived from ``day`` on.
+
+    Returns the rebuilt documents of the people whose samples or labs changed.
+    """
+    raw = RawTables(spark, root)
+    store = _store(spark, store_root)
+    at = F.timestamp_seconds(F.lit(int(day.timestamp())))
+    elements = (raw.health_records, raw.workout_elements, raw.activity_summaries)
+    earlier = raw.exports.where(F.col("received_at") < at)
+    load_id, _ = ingest_plan.merge_batch(store, earlier, *elements)
+    refresh.append_labs(store, raw.lab_rows.where(F.col("received_at") < at), load_id)
+    return refresh.nightly_refresh(
+        store, raw.exports, *elements, raw.lab_rows, raw.subjects, out_path=out_path
+    )

@@ -79,6 +79,11 @@ LOADS_SCHEMA = StructType(_fields(
     ("subject_id", S), ("export_id", L), ("export_instant", TS), ("received_at", TS), ("load_id", L),
 ))
 PROCESSED_SCHEMA = StructType(_fields(("export_id", L), ("subject_id", S), ("load_id", L)))
+UPLOADS_SCHEMA = StructType(_fields(("upload_id", L), ("subject_id", S), ("load_id", L)))
+LAB_SCHEMA = StructType(_fields(
+    ("subject_id", S), ("upload_id", L), ("date", DT), ("test", S), ("value", D), ("unit", S), ("ref_low", D),
+    ("ref_high", D), ("longevity_target", S), ("optimal", S),
+))
 
 
 def _table_schema(name: str) -> StructType:
@@ -192,6 +197,24 @@ class Store:
         data = self._read(name, full)
         return data.join(live, ["subject_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
+    # -- lab uploads --------------------------------------------------------
+    def lab_uploads(self) -> DataFrame:
+        return self._read("lab_uploads", UPLOADS_SCHEMA)
+
+    def commit_uploads(self, uploads: DataFrame, load_id: int) -> None:
+        """Make appended lab rows of ``uploads`` visible; an upload loaded again replaces its earlier copy."""
+        uploads.select("upload_id", "subject_id", F.lit(load_id).cast("long").alias("load_id")).coalesce(
+            1
+        ).write.mode("append").parquet(self.path("lab_uploads"))
+
+    def read_labs(self) -> DataFrame:
+        """Visible typed lab rows: every committed upload once, each at its latest load."""
+        full = StructType(LAB_SCHEMA.fields + [StructField("load_id", L, True),
+                                               StructField("bucket", IntegerType(), True)])
+        live = self.lab_uploads().groupBy("upload_id").agg(F.max("load_id").alias("load_id"))
+        data = self._read("clinical_labs", full)
+        return data.join(live, ["upload_id", "load_id"], "left_semi").select(*LAB_SCHEMA.fieldNames())
+
     def register_views(self) -> list[str]:
         """Register every stored table as a temporary view named after it."""
         names = list(TABLE_COLUMNS)
