@@ -26,6 +26,7 @@ and readers that want one person can prune partitions.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -134,11 +135,15 @@ class Store:
         return self._read("processed", PROCESSED_SCHEMA)
 
     def next_load_id(self) -> int:
-        """One more than the largest load id in either log (a tiny aggregate over the logs)."""
+        """A new load id: the current time in microseconds, and above every committed id.
+
+        Ids of loads that stopped before committing are never handed out again,
+        so their data files stay invisible for good.
+        """
         row = self.loads().select("load_id").unionByName(self.processed().select("load_id")).agg(
             F.max("load_id")
         ).first()
-        return (row[0] or 0) + 1
+        return max((row[0] or 0) + 1, time.time_ns() // 1000)
 
     # -- writing ------------------------------------------------------------
     def append(self, name: str, df: DataFrame, load_id: int) -> None:
