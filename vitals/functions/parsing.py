@@ -28,15 +28,24 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+# Characters a finite decimal number may contain, surrounding white space included.
+_NUMBER_CHARS = "0123456789+-.eE \t\n\r\f"
+
+
 def to_number(c: Column | str) -> Column:
     """The number a text denotes, or NULL when it is not a finite decimal number.
 
-    Spark's own cast accepts ``NaN``, ``Infinity`` and overflowing exponents; those
-    are unreadable here, as is anything with separators such as ``1,5``.
+    Surrounding white space is ignored.  Spark's own cast also accepts ``NaN``,
+    ``Infinity``, type suffixes such as ``5d`` and hexadecimal forms, and turns
+    overflowing exponents into infinity; a character check and a finiteness
+    check reject those, as well as separators such as ``1,5``.  A character
+    check is used instead of a regular expression because it is several times
+    cheaper per row.
     """
-    t = strip_space(c)
-    d = t.try_cast("double")
-    ok = t.rlike(NUMBER_PATTERN) & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
+    c = _col(c)
+    d = c.try_cast("double")
+    only_number_chars = F.length(F.translate(c, _NUMBER_CHARS, "")) == 0
+    ok = only_number_chars & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     return F.when(ok, d)
 
 
@@ -46,10 +55,17 @@ def is_number(c: Column | str) -> Column:
 
 
 def to_instant(c: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss[ ]+HHMM`` as an instant; NULL when it names no real time."""
+    """Read ``yyyy-MM-dd HH:mm:ss[ ]+HHMM`` as an instant; NULL when it names no real time.
+
+    The two fixed patterns are tried in turn (with and without the space before
+    the offset); the formatter rejects impossible dates and times and any text
+    before or after the pattern, so no regular expression is needed per row.
+    """
     c = _col(c)
-    normalized = F.regexp_replace(c, TIME_PATTERN, "$1 $2")
-    return F.when(c.rlike(TIME_PATTERN), F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss Z")))
+    return F.coalesce(
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss Z")),
+        F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ssZ")),
+    )
 
 
 def is_time(c: Column | str) -> Column:

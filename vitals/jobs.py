@@ -263,35 +263,32 @@ def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90
 # -- dashboard analytics -----------------------------------------------------
 
 
+def _daily_and_readings(spark: SparkSession, root: str):
+    """The wide daily frame and the reading series, each from its own narrowed scan."""
+    daily = series.DailySeries(series.daily_wide(samples_for(spark, root, series.WIDE_TABLES)))
+    vo2, fat, weight = series.split_readings(series.readings(samples_for(spark, root, ["vo2_max", "body_measurements"])))
+    return daily, vo2, fat, weight
+
+
 def metric_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Latest value, short and long means and the recent values of the ten scorecard metrics."""
-    s = samples_for(spark, root, _TABLES_OF["dashboard_scorecard"] + ["vo2_max", "body_measurements"])
+    d, vo2, fat, _ = _daily_and_readings(spark, root)
     return insights.metric_snapshot(
-        series.dashboard_scorecard(s), series.dashboard_sleep(s), series.dashboard_rhr(s), series.dashboard_hrv(s),
-        series.dashboard_spo2(s), series.vo2_readings(s), series.bodyfat_readings(s), dashboard_exercise(spark, root),
-        as_of, days,
+        d.scorecard(), d.sleep(), d.rhr(), d.hrv(), d.spo2(), vo2, fat, dashboard_exercise(spark, root), as_of, days,
     )
 
 
 def trend_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Min, max, mean and last value of eight health series over the last year."""
-    s = samples_for(spark, root, [
-        "step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation",
-        "body_measurements", "respiratory_rate",
-    ])
+    d, _, fat, weight = _daily_and_readings(spark, root)
     return insights.trend_stats(
-        series.dashboard_steps(s), series.dashboard_sleep(s), series.dashboard_rhr(s), series.dashboard_hrv(s),
-        series.dashboard_spo2(s), series.bodyfat_readings(s), series.weight_readings(s),
-        series.dashboard_respiratory_rate(s), as_of, days,
+        d.steps(), d.sleep(), d.rhr(), d.hrv(), d.spo2(), fat, weight, d.respiratory_rate(), as_of, days,
     )
 
 
 def gait_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
-    s = samples_for(spark, root, ["walking_metrics", "step_counts"])
-    return insights.gait_stats(
-        series.dashboard_walking_speed(s), series.dashboard_walking_asymmetry(s), series.dashboard_steps(s),
-        as_of, days,
-    )
+    d = series.DailySeries(series.daily_wide(samples_for(spark, root, ["walking_metrics", "step_counts"])))
+    return insights.gait_stats(d.walking_speed(), d.walking_asymmetry(), d.steps(), as_of, days)
 
 
 def rhr_hrv_pairs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:

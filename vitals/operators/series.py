@@ -281,6 +281,126 @@ def dashboard_scorecard(samples: DataFrame) -> DataFrame:
     )
 
 
+# -- one wide daily aggregate for jobs that need many series -------------------
+
+WIDE_TABLES = [
+    "step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation", "walking_metrics",
+    "respiratory_rate",
+]
+
+
+def daily_wide(samples: DataFrame) -> DataFrame:
+    """All daily dashboard values of a person and day in one conditional aggregation.
+
+    Jobs that need several daily series take them from this one frame, so the
+    samples are scanned, typed and shuffled once and every series reuses that
+    exchange.  ``n_*`` columns count the samples behind each series, so a series
+    keeps exactly the days on which it has samples.
+    """
+    src = samples.where(F.col("table_name").isin(WIDE_TABLES)).select(
+        "subject_id",
+        utc_date("start_date").alias("date"),
+        "table_name",
+        "kind",
+        "value",
+        F.when(F.col("table_name") == "sleep_sessions", seconds_between("start_date", "end_date")).alias("seconds"),
+    )
+    t, k, v = F.col("table_name"), F.col("kind"), F.col("value")
+    sleep = t == "sleep_sessions"
+    speed = (t == "walking_metrics") & (k == "speed")
+    asym = (t == "walking_metrics") & (k == "asymmetry")
+    return src.groupBy("subject_id", "date").agg(
+        F.sum(F.when(t == "step_counts", v)).alias("steps"),
+        F.count_if(sleep).alias("n_sleep"),
+        (F.sum(F.when(sleep & (k != "in_bed"), F.col("seconds"))) / 3600.0).alias("sleep"),
+        (F.sum(F.when(sleep & (k == "deep"), F.col("seconds"))) / 3600.0).alias("deep"),
+        (F.sum(F.when(sleep & (k == "rem"), F.col("seconds"))) / 3600.0).alias("rem"),
+        F.min(F.when(t == "resting_heart_rate", v)).alias("hr"),
+        F.avg(F.when(t == "hrv_samples", v)).alias("hrv"),
+        F.min(F.when(t == "oxygen_saturation", v * 100)).alias("spo2_min"),
+        F.avg(F.when(t == "oxygen_saturation", v * 100)).alias("spo2_avg"),
+        F.avg(F.when(speed, v)).alias("walking_speed"),
+        F.avg(F.when(asym, v)).alias("walking_asymmetry"),
+        F.avg(F.when(t == "respiratory_rate", v)).alias("respiratory_rate"),
+    )
+
+
+class DailySeries:
+    """The daily dashboard series, all cut from one ``daily_wide`` frame."""
+
+    def __init__(self, wide: DataFrame):
+        self.wide = wide
+
+    def _present(self, col: str) -> DataFrame:
+        return self.wide.where(F.col(col).isNotNull())
+
+    def scorecard(self) -> DataFrame:
+        w = self.wide
+        present = (
+            F.col("steps").isNotNull() | (F.col("n_sleep") > 0) | F.col("hr").isNotNull() | F.col("hrv").isNotNull()
+            | F.col("spo2_min").isNotNull()
+        )
+        return w.where(present).select(
+            "subject_id", "date", "steps", "sleep", "deep", "rem", "hr", "hrv", "spo2_min", "spo2_avg"
+        )
+
+    def steps(self) -> DataFrame:
+        d = self._present("steps").select("subject_id", "date", F.col("steps").alias("total_steps"))
+        return d.select("*", _rolling(d, "total_steps", 7).alias("r7"), _rolling(d, "total_steps", 30).alias("r30"))
+
+    def sleep(self) -> DataFrame:
+        return self.wide.where(F.col("n_sleep") > 0).select(
+            "subject_id", "date", F.col("sleep").alias("total"), "deep", "rem"
+        )
+
+    def rhr(self) -> DataFrame:
+        return self._present("hr").select("subject_id", "date", F.col("hr").alias("v"))
+
+    def hrv(self) -> DataFrame:
+        d = self._present("hrv").select("subject_id", "date", F.col("hrv").alias("v"))
+        return d.select("*", _rolling(d, "v", 7).alias("r7"), _rolling(d, "v", 30).alias("r30"))
+
+    def spo2(self) -> DataFrame:
+        return self._present("spo2_min").select(
+            "subject_id", "date", F.col("spo2_min").alias("min"), F.col("spo2_avg").alias("avg")
+        )
+
+    def walking_speed(self) -> DataFrame:
+        return self._present("walking_speed").select("subject_id", "date", F.col("walking_speed").alias("v"))
+
+    def walking_asymmetry(self) -> DataFrame:
+        return self._present("walking_asymmetry").select(
+            "subject_id", "date", F.col("walking_asymmetry").alias("v")
+        )
+
+    def respiratory_rate(self) -> DataFrame:
+        return self._present("respiratory_rate").select("subject_id", "date", F.col("respiratory_rate").alias("v"))
+
+
+def readings(samples: DataFrame) -> DataFrame:
+    """VO2 max, body-fat and body-mass readings in one frame, with ``metric`` naming each."""
+    is_vo2 = F.col("table_name") == "vo2_max"
+    is_body = F.col("table_name") == "body_measurements"
+    metric = (
+        F.when(is_vo2, F.lit("vo2_max"))
+        .when(is_body & (F.col("kind") == "body_fat"), F.lit("body_fat"))
+        .when(is_body & (F.col("kind") == "body_mass"), F.lit("body_mass"))
+    )
+    r = samples.where(is_vo2 | is_body).select(
+        "subject_id", metric.alias("metric"), utc_date("start_date").alias("date"), "start_date", "unit", "value"
+    )
+    return r.where(F.col("metric").isNotNull())
+
+
+def split_readings(r: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(vo2, bodyfat, weight) reading series with ``date, start_date, v``."""
+    vo2 = r.where(F.col("metric") == "vo2_max").select("subject_id", "date", "start_date", F.col("value").alias("v"))
+    fat = r.where(F.col("metric") == "body_fat").select("subject_id", "date", "start_date", F.col("value").alias("v"))
+    lbs = F.when(F.col("unit") == "kg", F.col("value") * codes.KG_TO_LB).otherwise(F.col("value"))
+    weight = r.where(F.col("metric") == "body_mass").select("subject_id", "date", "start_date", lbs.alias("v"))
+    return vo2, fat, weight
+
+
 def dashboard_walking_speed(samples: DataFrame) -> DataFrame:
     return _daily(_table(samples, "walking_metrics", "speed"), F.avg("value").alias("v"))
 

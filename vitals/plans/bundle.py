@@ -38,22 +38,28 @@ SERIES_FIELDS: dict[str, list[tuple[str, str]]] = {
 
 
 def dashboard_series(samples: DataFrame, workouts: DataFrame, activity: DataFrame) -> dict[str, DataFrame]:
-    """The fourteen series of a dashboard document, from the stored tables."""
+    """The fourteen series of a dashboard document, from the stored tables.
+
+    The daily series share one wide daily aggregation and the readings one
+    filtered scan, so the samples are read twice rather than once per series.
+    """
+    d = S.DailySeries(S.daily_wide(samples))
+    vo2, fat, weight = S.split_readings(S.readings(samples))
     return {
-        "scorecard": S.dashboard_scorecard(samples),
-        "steps": S.dashboard_steps(samples),
-        "sleep": S.dashboard_sleep(samples),
-        "hrv": S.dashboard_hrv(samples),
-        "rhr": S.dashboard_rhr(samples),
-        "spo2": S.dashboard_spo2(samples),
-        "vo2": S.vo2_readings(samples),
-        "bodyfat": S.bodyfat_readings(samples),
-        "weight": S.weight_readings(samples),
+        "scorecard": d.scorecard(),
+        "steps": d.steps(),
+        "sleep": d.sleep(),
+        "hrv": d.hrv(),
+        "rhr": d.rhr(),
+        "spo2": d.spo2(),
+        "vo2": vo2,
+        "bodyfat": fat,
+        "weight": weight,
         "exercise": S.dashboard_exercise(activity),
         "hrzones": S.dashboard_hrzones(workouts),
-        "walking_speed": S.dashboard_walking_speed(samples),
-        "walking_asymmetry": S.dashboard_walking_asymmetry(samples),
-        "respiratory_rate": S.dashboard_respiratory_rate(samples),
+        "walking_speed": d.walking_speed(),
+        "walking_asymmetry": d.walking_asymmetry(),
+        "respiratory_rate": d.respiratory_rate(),
     }
 
 
