@@ -183,6 +183,11 @@ def load_labs(spark: SparkSession, root: str) -> DataFrame:
     return _labs(spark, root)
 
 
+def lab_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lab lines that cannot be typed (no real date, or no finite number), with their reason."""
+    return labs_ops.lab_rejects(RawTables(spark, root).lab_rows)
+
+
 def lab_panels(spark: SparkSession, root: str) -> DataFrame:
     return labs_ops.lab_panels(_labs(spark, root))
 

@@ -300,3 +300,11 @@ LAB_HISTORY_SQL = (
        WHEN ref_low IS NULL AND ref_high IS NULL THEN NULL ELSE 'within' END AS range_position
 FROM labs"""
 )
+LAB_REJECTS_SQL = f"""
+SELECT subject_id, upload_id, date AS date_text, test, value AS value_text,
+  CASE WHEN NOT coalesce(regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'), false)
+         OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date' ELSE 'bad_number' END AS reason
+FROM lab_rows
+WHERE NOT coalesce(regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'), false)
+  OR try_strptime(date, '%Y-%m-%d') IS NULL OR {_num('value')} IS NULL
+"""

@@ -494,3 +494,6 @@ def selective_load_sql(since: str, tables: list[str]) -> str:
         + f"""SELECT element, export_id, subject_id, table_name, start_text FROM tagged
 WHERE table_name IS NOT NULL AND reason IS NULL AND start_text >= '{since}' {table_filter}"""
     )
+
+
+SELECTIVE_LOAD_SQL = selective_load_sql("2024-07-01", ["step_counts", "sleep_sessions", "activity_summary"])

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vitals.operators import labs as L
 from vitals.operators import reports as R
 from vitals.operators import series as S
-from vitals.operators.records import Ingest
+from vitals.operators.labs import LABS_CTE_SQL
+from vitals.operators.records import INGEST_CTES_SQL, Ingest
+from vitals.operators.series import SERIES_CTES_SQL
 from vitals.sources.tables import RAW_SCHEMAS, RawTables
 
 
@@ -65,3 +67,10 @@ FROM dashboard_scorecard c
 LEFT JOIN (SELECT subject_id, count(*) AS n_labs FROM clinical_labs GROUP BY subject_id) l USING (subject_id)
 GROUP BY c.subject_id
 """
+
+# The example query, stated over the raw tables for DuckDB.
+SQL_OVER_VIEWS_SQL = "WITH " + INGEST_CTES_SQL + SERIES_CTES_SQL + ", " + LABS_CTE_SQL + """
+SELECT c.subject_id, count(*) AS scorecard_days, avg(c.steps) AS mean_steps, max(l.n_labs) AS lab_results
+FROM dashboard_scorecard c
+LEFT JOIN (SELECT subject_id, count(*) AS n_labs FROM labs GROUP BY subject_id) l USING (subject_id)
+GROUP BY c.subject_id"""
