@@ -316,6 +316,31 @@ class Ingest:
         return kept.select("element", "export_id", "subject_id", "table_name", "start_text")
 
 
+class ClassifiedIngest(Ingest):
+    """An ``Ingest`` over element frames that are already classified (for example staged on disk).
+
+    ``records``, ``workouts`` and ``summaries`` are the outputs of ``classify_records``,
+    ``classify_workouts`` and ``classify_summaries`` for the usable exports of ``status``.
+    """
+
+    def __init__(self, status: DataFrame, records: DataFrame, workouts: DataFrame, summaries: DataFrame):
+        self.status = status
+        self._classified = {"records": records, "workouts": workouts, "summaries": summaries}
+
+    def _pick(self, kind: str, current: bool) -> DataFrame:
+        df = self._classified[kind]
+        return df.join(self.current_ids(), "export_id", "left_semi") if current else df
+
+    def records(self, current: bool = False) -> DataFrame:
+        return self._pick("records", current)
+
+    def workouts(self, current: bool = False) -> DataFrame:
+        return self._pick("workouts", current)
+
+    def summaries(self, current: bool = False) -> DataFrame:
+        return self._pick("summaries", current)
+
+
 def current_samples(ingest: Ingest) -> DataFrame:
     """Typed samples of every person's current export: the stored sample table."""
     return ingest.typed_records(current=True)

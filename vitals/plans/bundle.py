@@ -112,4 +112,4 @@ def bundles(
 def write_bundles(docs: DataFrame, path: str, buckets: int = 16) -> None:
     """Write documents as JSON lines, one line per person, grouped into ``buckets`` folders."""
     out = docs.withColumn("bucket", bucket_of(F.col("subject_id"), buckets))
-    out.repartition("bucket").select("bucket", "document").write.mode("errorifexists").partitionBy("bucket").text(path)
+    out.hint("rebalance", "bucket").select("bucket", "document").write.mode("errorifexists").partitionBy("bucket").text(path)

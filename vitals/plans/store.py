@@ -152,17 +152,19 @@ class Store:
             "bucket", bucket_of(F.col("subject_id"), self.buckets)
         )
         parts = ["table_name", "bucket"] if name == "samples" else ["bucket"]
-        out.repartition(*parts).write.mode("append").partitionBy(*parts).parquet(self.path(name))
+        # ``rebalance`` clusters rows by folder but lets adaptive execution split a folder that holds a
+        # very large person's rows over several tasks and merge small ones, so no write task is skewed.
+        out.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def commit(self, loads: DataFrame, processed: DataFrame, load_id: int) -> None:
         """Make a load visible: first the person log, then the processed-export log."""
         lid = F.lit(load_id).cast("long")
-        loads.select("subject_id", "export_id", "export_instant", "received_at", lid.alias("load_id")).coalesce(
-            1
+        loads.select("subject_id", "export_id", "export_instant", "received_at", lid.alias("load_id")).hint(
+            "rebalance"
         ).write.mode("append").parquet(self.path("loads"))
-        processed.select("export_id", "subject_id", lid.alias("load_id")).coalesce(1).write.mode("append").parquet(
-            self.path("processed")
-        )
+        processed.select("export_id", "subject_id", lid.alias("load_id")).hint("rebalance").write.mode(
+            "append"
+        ).parquet(self.path("processed"))
 
     # -- reading ------------------------------------------------------------
     def current_loads(self) -> DataFrame:
@@ -187,11 +189,11 @@ class Store:
         out = df.withColumn("load_id", F.lit(load_id).cast("long")).withColumn(
             "bucket", bucket_of(F.col("subject_id"), self.buckets)
         )
-        out.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self.path(name))
+        out.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.path(name))
 
     def commit_derived(self, name: str, subjects: DataFrame, load_id: int) -> None:
         """Make a derived load visible for ``subjects``; their earlier rows stop being visible."""
-        subjects.select("subject_id", F.lit(load_id).cast("long").alias("load_id")).coalesce(1).write.mode(
+        subjects.select("subject_id", F.lit(load_id).cast("long").alias("load_id")).hint("rebalance").write.mode(
             "append"
         ).parquet(self.path(f"{name}_log"))
 
@@ -208,8 +210,8 @@ class Store:
 
     def commit_uploads(self, uploads: DataFrame, load_id: int) -> None:
         """Make appended lab rows of ``uploads`` visible; an upload loaded again replaces its earlier copy."""
-        uploads.select("upload_id", "subject_id", F.lit(load_id).cast("long").alias("load_id")).coalesce(
-            1
+        uploads.select("upload_id", "subject_id", F.lit(load_id).cast("long").alias("load_id")).hint(
+            "rebalance"
         ).write.mode("append").parquet(self.path("lab_uploads"))
 
     def read_labs(self) -> DataFrame:
