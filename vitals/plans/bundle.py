@@ -3,9 +3,8 @@
 Each series becomes an array of objects with ``d`` (ISO date) first and its
 values rounded to two places (exact binary value, ties to even); NULLs are kept
 and a person without rows in a series gets ``[]``, so every document has all
-fifteen keys.  Series arrays are built per person with ``collect_list`` over
-daily or per-reading rows, which a person's history bounds; the fifteen
-per-person pieces are joined on ``subject_id``, all already partitioned by it.
+fifteen keys.  Series items are gathered per person with ``collect_list`` over
+daily or per-reading rows, which a person's history bounds.
 """
 
 from __future__ import annotations
@@ -63,50 +62,61 @@ def dashboard_series(samples: DataFrame, workouts: DataFrame, activity: DataFram
     }
 
 
-def _series_array(df: DataFrame, key: str) -> DataFrame:
+def _items(df: DataFrame, key: str) -> DataFrame:
+    """Series rows as (subject, key, order, JSON item); values rounded to two places."""
     fields = SERIES_FIELDS[key]
-    order = [F.col("date")]
-    if "start_date" in df.columns:
-        order.append(F.col("start_date"))
+    start = F.col("start_date") if "start_date" in df.columns else F.lit(None).cast("timestamp")
     item = F.struct(
         F.date_format("date", "yyyy-MM-dd").alias("d"),
         *[round_half_even_exact(F.col(src).cast("double"), 2).alias(name) for name, src in fields],
     )
-    sort_key = F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)], item.alias("item"))
-    return df.groupBy("subject_id").agg(
-        F.transform(F.array_sort(F.collect_list(sort_key)), lambda x: x["item"]).alias(key)
+    return df.select(
+        "subject_id", F.lit(key).alias("key"), "date", start.alias("start_date"),
+        F.to_json(item, {"ignoreNullFields": "false"}).alias("item"),
     )
 
 
-def _empty_like(key: str) -> Column:
-    fields = ", ".join(["d: string"] + [f"{name}: double" for name, _ in SERIES_FIELDS[key]])
-    return F.array().cast(f"array<struct<{fields}>>")
-
-
 def bundles(
     people: DataFrame, samples: DataFrame, workouts: DataFrame, activity: DataFrame, labs: DataFrame,
     subjects: DataFrame | None = None,
 ) -> DataFrame:
-    """``subject_id`` and ``document`` (JSON text) for every person in ``people``."""
+    """``subject_id`` and ``document`` (JSON text) for every person in ``people``.
+
+    All series rows are serialised and unioned, so the fourteen series cost one
+    shuffle of daily rows (arrays per person and key) and one small shuffle of
+    finished arrays, instead of fourteen aggregations and fourteen joins.
+    """
     ids = people.select("subject_id").distinct()
-    doc = ids
-    for key, df in dashboard_series(samples, workouts, activity).items():
-        doc = doc.join(_series_array(df, key), "subject_id", "left")
+    parts = [_items(df, key) for key, df in dashboard_series(samples, workouts, activity).items()]
+    items = parts[0]
+    for p in parts[1:]:
+        items = items.unionByName(p)
+    # One JSON array per person and key (these run in parallel over keys), then one small map per person.
+    arrays = items.groupBy("subject_id", "key").agg(
+        F.concat(
+            F.lit("["),
+            F.array_join(
+                F.transform(F.array_sort(F.collect_list(F.struct("date", "start_date", "item"))), lambda x: x["item"]),
+                ",",
+            ),
+            F.lit("]"),
+        ).alias("array")
+    )
+    gathered = arrays.groupBy("subject_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "array"))).alias("arrays")
+    )
     lab_people = subjects if subjects is not None else ids
     groups = lab_groups(lab_people.select("subject_id"), labs).select(
-        "subject_id", F.struct("date", "source", "groups").alias("labs")
-    )
-    doc = doc.join(groups, "subject_id", "left")
-    body = F.struct(
-        *[F.coalesce(F.col(k), _empty_like(k)).alias(k) for k in SERIES_FIELDS],
-        F.coalesce(
-            F.col("labs"),
-            F.struct(F.lit("").alias("date"), F.lit("").alias("source"),
-                     F.create_map().cast("map<string,array<struct<test:string,value:double,unit:string,"
-                                         "optimal:string,status:string>>>").alias("groups")),
-        ).alias("labs"),
+        "subject_id", F.to_json(F.struct("date", "source", "groups")).alias("labs")
     )
-    return doc.select("subject_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("document"))
+    doc = ids.join(gathered, "subject_id", "left").join(groups, "subject_id", "left")
+    empty_labs = '{"date":"","source":"","groups":{}}'
+    pieces: list[Column] = [F.lit("{")]
+    for i, key in enumerate(SERIES_FIELDS):
+        array = F.coalesce(F.try_element_at(F.col("arrays"), F.lit(key)), F.lit("[]"))
+        pieces += [F.lit(("," if i else "") + f'"{key}":'), array]
+    pieces += [F.lit(',"labs":'), F.coalesce(F.col("labs"), F.lit(empty_labs)), F.lit("}")]
+    return doc.select("subject_id", F.concat(*pieces).alias("document"))
 
 
 def write_bundles(docs: DataFrame, path: str, buckets: int = 16) -> None:
