@@ -268,32 +268,30 @@ def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90
 # -- dashboard analytics -----------------------------------------------------
 
 
-def _daily_and_readings(spark: SparkSession, root: str):
+def _wide_and_readings(spark: SparkSession, root: str):
     """The wide daily frame and the reading series, each from its own narrowed scan."""
-    daily = series.DailySeries(series.daily_wide(samples_for(spark, root, series.WIDE_TABLES)))
+    wide = series.daily_wide(samples_for(spark, root, series.WIDE_TABLES))
     vo2, fat, weight = series.split_readings(series.readings(samples_for(spark, root, ["vo2_max", "body_measurements"])))
-    return daily, vo2, fat, weight
+    return wide, vo2, fat, weight
 
 
 def metric_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Latest value, short and long means and the recent values of the ten scorecard metrics."""
-    d, vo2, fat, _ = _daily_and_readings(spark, root)
+    wide, vo2, fat, _ = _wide_and_readings(spark, root)
     return insights.metric_snapshot(
-        d.scorecard(), d.sleep(), d.rhr(), d.hrv(), d.spo2(), vo2, fat, dashboard_exercise(spark, root), as_of, days,
+        insights.snapshot_daily_points(wide), vo2, fat, dashboard_exercise(spark, root), as_of, days
     )
 
 
 def trend_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Min, max, mean and last value of eight health series over the last year."""
-    d, _, fat, weight = _daily_and_readings(spark, root)
-    return insights.trend_stats(
-        d.steps(), d.sleep(), d.rhr(), d.hrv(), d.spo2(), fat, weight, d.respiratory_rate(), as_of, days,
-    )
+    wide, _, fat, weight = _wide_and_readings(spark, root)
+    return insights.trend_stats(insights.trend_daily_points(series.with_rolling(wide)), fat, weight, as_of, days)
 
 
 def gait_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
-    d = series.DailySeries(series.daily_wide(samples_for(spark, root, ["walking_metrics", "step_counts"])))
-    return insights.gait_stats(d.walking_speed(), d.walking_asymmetry(), d.steps(), as_of, days)
+    wide = series.daily_wide(samples_for(spark, root, ["walking_metrics", "step_counts"]))
+    return insights.gait_stats(insights.gait_daily_points(wide), as_of, days)
 
 
 def rhr_hrv_pairs(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:

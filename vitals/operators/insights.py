@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vitals import codes
 from vitals.functions import utc_date
 from vitals.operators.records import INGEST_CTES_SQL
+from vitals.operators import series as S
 from vitals.operators.reports import lookback
 from vitals.operators.series import SERIES_CTES_SQL
 
@@ -33,24 +34,35 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def snapshot_daily_points(wide: DataFrame) -> DataFrame:
+    """Daily scorecard values in long form: the seven daily metrics of the snapshot."""
+    c = F.col
+    night = c("n_sleep") > 0
+    long_night = night & (c("sleep") > 0.5)
+    scorecard = c("steps").isNotNull() | night | c("hr").isNotNull() | c("hrv").isNotNull() | c("spo2_min").isNotNull()
+    return S.daily_long(wide, {
+        "daily_steps": (scorecard, c("steps")),
+        "sleep_hours": (long_night, c("sleep")),
+        "deep_sleep_hours": (long_night, c("deep")),
+        "rem_sleep_hours": (long_night, c("rem")),
+        "resting_hr_bpm": (c("hr").isNotNull(), c("hr")),
+        "hrv_ms": (c("hrv").isNotNull(), c("hrv")),
+        "spo2_min_pct": (c("spo2_min").isNotNull(), c("spo2_min")),
+    })
+
+
 def metric_snapshot(
-    scorecard: DataFrame, sleep: DataFrame, rhr: DataFrame, hrv: DataFrame, spo2: DataFrame,
-    vo2: DataFrame, bodyfat: DataFrame, exercise: DataFrame, as_of: str, days: int = 365,
+    daily_points: DataFrame, vo2: DataFrame, bodyfat: DataFrame, exercise: DataFrame, as_of: str, days: int = 365,
 ) -> DataFrame:
     """Latest positive value, means of the last 7 and 30 values, and the last 90 values per metric.
 
-    Only the 90 newest values per person and metric are kept before collecting,
-    so the collected list is bounded whatever the history length.
+    ``daily_points`` is ``snapshot_daily_points`` of the wide daily frame.  Only the
+    90 newest values per person and metric are kept before collecting, so the
+    collected list is bounded whatever the history length.
     """
-    nights = sleep.where(F.col("total") > 0.5)
     long = _union([
-        _points(scorecard, "daily_steps", "steps"),
-        _points(nights, "sleep_hours", "total"),
-        _points(nights, "deep_sleep_hours", "deep"),
-        _points(nights, "rem_sleep_hours", "rem"),
-        _points(rhr, "resting_hr_bpm", "v"),
-        _points(hrv, "hrv_ms", "v"),
-        _points(spo2, "spo2_min_pct", "min"),
+        daily_points.select("subject_id", F.col("name").alias("metric"), "date",
+                            F.lit(None).cast("timestamp").alias("start_date"), "v"),
         _points(vo2, "vo2_max", "v"),
         _points(bodyfat, "body_fat_pct", "v"),
         _points(exercise, "exercise_min_per_week", "v"),
@@ -86,32 +98,46 @@ def _stats(points: DataFrame, key: str) -> DataFrame:
     )
 
 
+def trend_daily_points(wide_rolling: DataFrame) -> DataFrame:
+    """The six daily series of the trend statistics in long form (rolling means already taken)."""
+    c = F.col
+    hrv_value = F.when(c("hrv_r30").isNull() | (c("hrv_r30") == 0), c("hrv")).otherwise(c("hrv_r30"))
+    return S.daily_long(wide_rolling, {
+        "steps": (c("steps").isNotNull(), c("steps_r30")),
+        "sleep": ((c("n_sleep") > 0) & (c("sleep") > 0.5), c("sleep")),
+        "resting_hr": (c("hr").isNotNull(), c("hr")),
+        "hrv": (c("hrv").isNotNull(), hrv_value),
+        "spo2_min": (c("spo2_min").isNotNull(), c("spo2_min")),
+        "respiratory_rate": (c("respiratory_rate").isNotNull(), c("respiratory_rate")),
+    })
+
+
 def trend_stats(
-    steps: DataFrame, sleep: DataFrame, rhr: DataFrame, hrv: DataFrame, spo2: DataFrame, bodyfat: DataFrame,
-    weight: DataFrame, respiratory: DataFrame, as_of: str, days: int = 365,
+    daily_points: DataFrame, bodyfat: DataFrame, weight: DataFrame, as_of: str, days: int = 365,
 ) -> DataFrame:
     """Min, max, mean and last value of eight series over the lookback (rolling means taken first)."""
-    hrv_value = F.when(F.col("r30").isNull() | (F.col("r30") == 0), F.col("v")).otherwise(F.col("r30"))
     long = _union([
-        _points(steps, "steps", "r30", "series"),
-        _points(sleep.where(F.col("total") > 0.5), "sleep", "total", "series"),
-        _points(rhr, "resting_hr", "v", "series"),
-        _points(hrv, "hrv", hrv_value, "series"),
-        _points(spo2, "spo2_min", "min", "series"),
+        daily_points.select("subject_id", F.col("name").alias("series"), "date",
+                            F.lit(None).cast("timestamp").alias("start_date"), "v"),
         _points(bodyfat, "body_fat", "v", "series"),
         _points(weight, "weight", "v", "series"),
-        _points(respiratory, "respiratory_rate", "v", "series"),
     ])
     return _stats(lookback(long, as_of, days), "series")
 
 
-def gait_stats(speed: DataFrame, asymmetry: DataFrame, steps: DataFrame, as_of: str, days: int = 365) -> DataFrame:
+def gait_daily_points(wide: DataFrame) -> DataFrame:
+    c = F.col
+    return S.daily_long(wide, {
+        "walking_speed": (c("walking_speed").isNotNull(), c("walking_speed")),
+        "walking_asymmetry": (c("walking_asymmetry").isNotNull(), c("walking_asymmetry")),
+        "daily_steps": (c("steps").isNotNull(), c("steps")),
+    })
+
+
+def gait_stats(daily_points: DataFrame, as_of: str, days: int = 365) -> DataFrame:
     """The same statistics for walking speed, walking asymmetry and unsmoothed daily steps, with targets."""
-    long = _union([
-        _points(speed, "walking_speed", "v", "series"),
-        _points(asymmetry, "walking_asymmetry", "v", "series"),
-        _points(steps, "daily_steps", "total_steps", "series"),
-    ])
+    long = daily_points.select("subject_id", F.col("name").alias("series"), "date",
+                               F.lit(None).cast("timestamp").alias("start_date"), "v")
     stats = _stats(lookback(long, as_of, days), "series")
     s = F.col("series")
     return stats.select(

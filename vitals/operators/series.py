@@ -377,6 +377,48 @@ class DailySeries:
         return self._present("respiratory_rate").select("subject_id", "date", F.col("respiratory_rate").alias("v"))
 
 
+def _rolling_over_present(col: str, rows: int) -> Column:
+    """Mean of ``col`` over this row and up to ``rows - 1`` earlier rows of the person that have ``col``.
+
+    Partitioning by presence puts the rows with a value in their own frame
+    sequence, which is the same as windowing the filtered series.
+    """
+    w = (
+        Window.partitionBy("subject_id", F.col(col).isNotNull())
+        .orderBy("date")
+        .rowsBetween(-(rows - 1), Window.currentRow)
+    )
+    return F.when(F.col(col).isNotNull(), F.avg(col).over(w))
+
+
+def daily_long(wide: DataFrame, points: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Turn the wide daily frame into ``subject_id, name, date, v`` rows in one pass.
+
+    ``points`` maps a name to (condition for the row to exist, value).  All names
+    come out of one ``explode``, so every series shares the single aggregation
+    (and its one scan) instead of re-deriving it per series.
+    """
+    entries = [
+        F.when(cond, F.struct(F.lit(name).alias("name"), value.cast("double").alias("v")))
+        for name, (cond, value) in points.items()
+    ]
+    exploded = wide.select(
+        "subject_id", "date", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("p")
+    )
+    return exploded.select("subject_id", F.col("p.name").alias("name"), "date", F.col("p.v").alias("v"))
+
+
+def with_rolling(wide: DataFrame) -> DataFrame:
+    """The wide daily frame plus the 7- and 30-row rolling means of steps and HRV."""
+    return wide.select(
+        "*",
+        _rolling_over_present("steps", 7).alias("steps_r7"),
+        _rolling_over_present("steps", 30).alias("steps_r30"),
+        _rolling_over_present("hrv", 7).alias("hrv_r7"),
+        _rolling_over_present("hrv", 30).alias("hrv_r30"),
+    )
+
+
 def readings(samples: DataFrame) -> DataFrame:
     """VO2 max, body-fat and body-mass readings in one frame, with ``metric`` naming each."""
     is_vo2 = F.col("table_name") == "vo2_max"

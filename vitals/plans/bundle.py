@@ -36,29 +36,53 @@ SERIES_FIELDS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-def dashboard_series(samples: DataFrame, workouts: DataFrame, activity: DataFrame) -> dict[str, DataFrame]:
-    """The fourteen series of a dashboard document, from the stored tables.
+def _json_item(fields: list[tuple[str, Column]]) -> Column:
+    item = F.struct(
+        F.date_format("date", "yyyy-MM-dd").alias("d"),
+        *[round_half_even_exact(expr.cast("double"), 2).alias(name) for name, expr in fields],
+    )
+    return F.to_json(item, {"ignoreNullFields": "false"})
 
-    The daily series share one wide daily aggregation and the readings one
-    filtered scan, so the samples are read twice rather than once per series.
-    """
-    d = S.DailySeries(S.daily_wide(samples))
+
+def daily_items(wide_rolling: DataFrame) -> DataFrame:
+    """The nine daily series of a document as (subject, key, date, JSON item), from one explode."""
+    c = F.col
+    scorecard = c("steps").isNotNull() | (c("n_sleep") > 0) | c("hr").isNotNull() | c("hrv").isNotNull() | c(
+        "spo2_min"
+    ).isNotNull()
+    spec: dict[str, tuple[Column, list[tuple[str, Column]]]] = {
+        "scorecard": (scorecard, [(f, c(f)) for f, _ in SERIES_FIELDS["scorecard"]]),
+        "steps": (c("steps").isNotNull(), [("v", c("steps")), ("r7", c("steps_r7")), ("r30", c("steps_r30"))]),
+        "sleep": (c("n_sleep") > 0, [("total", c("sleep")), ("deep", c("deep")), ("rem", c("rem"))]),
+        "hrv": (c("hrv").isNotNull(), [("v", c("hrv")), ("r7", c("hrv_r7")), ("r30", c("hrv_r30"))]),
+        "rhr": (c("hr").isNotNull(), [("v", c("hr"))]),
+        "spo2": (c("spo2_min").isNotNull(), [("min", c("spo2_min")), ("avg", c("spo2_avg"))]),
+        "walking_speed": (c("walking_speed").isNotNull(), [("v", c("walking_speed"))]),
+        "walking_asymmetry": (c("walking_asymmetry").isNotNull(), [("v", c("walking_asymmetry"))]),
+        "respiratory_rate": (c("respiratory_rate").isNotNull(), [("v", c("respiratory_rate"))]),
+    }
+    entries = [
+        F.when(cond, F.struct(F.lit(key).alias("key"), _json_item(fields).alias("item")))
+        for key, (cond, fields) in spec.items()
+    ]
+    exploded = wide_rolling.select(
+        "subject_id", "date", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("e")
+    )
+    return exploded.select(
+        "subject_id", F.col("e.key").alias("key"), "date", F.lit(None).cast("timestamp").alias("start_date"),
+        F.col("e.item").alias("item"),
+    )
+
+
+def other_series(samples: DataFrame, workouts: DataFrame, activity: DataFrame) -> dict[str, DataFrame]:
+    """The reading, weekly exercise and heart-rate-zone series of a document."""
     vo2, fat, weight = S.split_readings(S.readings(samples))
     return {
-        "scorecard": d.scorecard(),
-        "steps": d.steps(),
-        "sleep": d.sleep(),
-        "hrv": d.hrv(),
-        "rhr": d.rhr(),
-        "spo2": d.spo2(),
         "vo2": vo2,
         "bodyfat": fat,
         "weight": weight,
         "exercise": S.dashboard_exercise(activity),
         "hrzones": S.dashboard_hrzones(workouts),
-        "walking_speed": d.walking_speed(),
-        "walking_asymmetry": d.walking_asymmetry(),
-        "respiratory_rate": d.respiratory_rate(),
     }
 
 
@@ -87,7 +111,8 @@ def bundles(
     finished arrays, instead of fourteen aggregations and fourteen joins.
     """
     ids = people.select("subject_id").distinct()
-    parts = [_items(df, key) for key, df in dashboard_series(samples, workouts, activity).items()]
+    parts = [daily_items(S.with_rolling(S.daily_wide(samples)))]
+    parts += [_items(df, key) for key, df in other_series(samples, workouts, activity).items()]
     items = parts[0]
     for p in parts[1:]:
         items = items.unionByName(p)
@@ -107,7 +132,7 @@ def bundles(
     )
     lab_people = subjects if subjects is not None else ids
     groups = lab_groups(lab_people.select("subject_id"), labs).select(
-        "subject_id", F.to_json(F.struct("date", "source", "groups")).alias("labs")
+        "subject_id", F.to_json(F.struct("date", "source", "groups"), {"ignoreNullFields": "false"}).alias("labs")
     )
     doc = ids.join(gathered, "subject_id", "left").join(groups, "subject_id", "left")
     empty_labs = '{"date":"","source":"","groups":{}}'
