@@ -83,3 +83,10 @@ def test_stream_in_several_batches_equals_full_load(spark, tiny, scratch, expect
     assert got == expected
     steps = rows_of(jobs.stream_daily_steps(spark, tiny, store_root=f"{scratch}/s2", incoming=incoming).collect())
     assert steps == rows_of(jobs.daily_steps(spark, tiny).collect())
+
+
+def test_strict_load_fails_before_writing(spark, tiny, scratch):
+    store_root = f"{scratch}/strict"
+    with pytest.raises(ValueError, match="rejected elements"):
+        jobs.load_exports(spark, tiny, store_root=store_root, strict=True)
+    assert Store(spark, store_root).read("samples").count() == 0

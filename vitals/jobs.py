@@ -337,15 +337,18 @@ def _store(spark: SparkSession, store_root: str | None) -> Store:
     return Store(spark, store_root or default_root(spark))
 
 
-def load_exports(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+def load_exports(
+    spark: SparkSession, root: str, store_root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Whole ingest: load every received export into a store and return the stored samples.
 
     Without ``store_root`` a fresh store is made under the session's shared checkpoint folder.
+    With ``strict`` the load fails before writing when any element would be rejected.
     """
     raw = RawTables(spark, root)
     store = _store(spark, store_root)
     return ingest_plan.load_exports(
-        spark, store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries
+        spark, store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries, strict=strict
     )
 
 
