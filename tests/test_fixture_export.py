@@ -191,3 +191,12 @@ def test_insights_need_enough_points(tables):
     timing = insights.sleep_timing(s).collect()
     # The night of 2024-03-14 (noon to noon): first start 05:30Z on the 15th is 1050 minutes after noon.
     assert timing[0].nights == 1 and timing[0].bedtime_mean == 1050.0 and timing[0].bedtime_sd is None
+
+
+def test_reporting_zone_splits_the_night(tables):
+    """At -06:00 the deep segment starts on the 14th and the REM segment on the 15th."""
+    rows = sorted(_rows(series.dashboard_sleep(tables["samples"], tz="-06:00")), key=lambda r: r["date"])
+    assert rows == [dict(date=dt.date(2024, 3, 14), total=0.75, deep=0.75, rem=None),
+                    dict(date=dt.date(2024, 3, 15), total=0.75, deep=None, rem=0.75)]
+    card = series.dashboard_scorecard(tables["samples"], tz="Etc/GMT+6")
+    assert card.count() == 2

@@ -4,7 +4,8 @@ Inputs are the stored sample table (long form: ``subject_id, export_id,
 table_name, kind, source_name, source_version, unit, value, start_date,
 end_date, creation_date``), the typed workouts and the typed activity summaries.
 Every series is keyed by ``subject_id``.  A day is the UTC calendar date of a
-sample's start; a whole interval belongs to its start day.
+sample's start, or its date in the reporting zone ``tz`` when one is given; a
+whole interval belongs to its start day.
 
 Plan shape: each daily series is one ``groupBy(subject_id, date)`` whose partial
 aggregation runs before the shuffle, so one very active person sends only one
@@ -29,8 +30,13 @@ def _table(samples: DataFrame, table: str, kind: str | None = None) -> DataFrame
     return out
 
 
-def _daily(samples: DataFrame, *aggs: Column) -> DataFrame:
-    return samples.groupBy("subject_id", utc_date("start_date").alias("date")).agg(*aggs)
+def day_of(ts: Column | str, tz: str | None = None) -> Column:
+    """The reporting day of an instant: its UTC date, or its date in the IANA zone ``tz``."""
+    return utc_date(ts) if tz in (None, "UTC") else local_date(ts, tz)
+
+
+def _daily(samples: DataFrame, *aggs: Column, tz: str | None = None) -> DataFrame:
+    return samples.groupBy("subject_id", day_of("start_date", tz).alias("date")).agg(*aggs)
 
 
 def _rolling(df: DataFrame, col: str, rows: int, order: str = "date") -> Column:
@@ -41,9 +47,9 @@ def _rolling(df: DataFrame, col: str, rows: int, order: str = "date") -> Column:
 # -- daily series ------------------------------------------------------------
 
 
-def daily_steps(samples: DataFrame) -> DataFrame:
+def daily_steps(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Daily step total per person, over all sources and repeats."""
-    return _daily(_table(samples, "step_counts"), F.sum("value").alias("total_steps"))
+    return _daily(_table(samples, "step_counts"), F.sum("value").alias("total_steps"), tz=tz)
 
 
 def local_day_steps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -69,19 +75,20 @@ def local_day_steps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
-def daily_heart_rate(samples: DataFrame) -> DataFrame:
+def daily_heart_rate(samples: DataFrame, tz: str | None = None) -> DataFrame:
     return _daily(
         _table(samples, "heart_rate_samples"),
         F.min("value").alias("min_bpm"),
         F.avg("value").alias("avg_bpm"),
         F.max("value").alias("max_bpm"),
         F.count(F.lit(1)).alias("sample_count"),
+        tz=tz,
     )
 
 
-def hrv_trends(samples: DataFrame) -> DataFrame:
+def hrv_trends(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Daily mean HRV with means of the last 7 and 30 daily rows (rows, not calendar days)."""
-    daily = _daily(_table(samples, "hrv_samples"), F.avg("value").alias("daily_avg_ms"))
+    daily = _daily(_table(samples, "hrv_samples"), F.avg("value").alias("daily_avg_ms"), tz=tz)
     return daily.select(
         "subject_id",
         "date",
@@ -101,7 +108,7 @@ def _segments(samples: DataFrame) -> DataFrame:
     )
 
 
-def sleep_sessions_summary(samples: DataFrame) -> DataFrame:
+def sleep_sessions_summary(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Per person and start day of sleep segments: first start, last end and stage seconds.
 
     Segments are not merged: overlaps add up and a night that crosses midnight
@@ -109,7 +116,7 @@ def sleep_sessions_summary(samples: DataFrame) -> DataFrame:
     """
     seg = _segments(samples)
     stage = F.col("stage")
-    return seg.groupBy("subject_id", utc_date("start_date").alias("night_of")).agg(
+    return seg.groupBy("subject_id", day_of("start_date", tz).alias("night_of")).agg(
         F.min("start_date").alias("sleep_onset"),
         F.max("end_date").alias("wake_time"),
         F.sum(F.when(stage != "in_bed", F.col("seconds"))).alias("total_sleep_seconds"),
@@ -119,13 +126,13 @@ def sleep_sessions_summary(samples: DataFrame) -> DataFrame:
     )
 
 
-def daily_sleep(samples: DataFrame) -> DataFrame:
-    return _segments(samples).groupBy("subject_id", utc_date("start_date").alias("date"), "stage").agg(
+def daily_sleep(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _segments(samples).groupBy("subject_id", day_of("start_date", tz).alias("date"), "stage").agg(
         F.sum("seconds").alias("total_seconds")
     )
 
 
-def daily_energy(samples: DataFrame) -> DataFrame:
+def daily_energy(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Daily active and basal sums in one aggregation; a side without samples is NULL."""
     energy = samples.where(F.col("table_name").isin("active_energy", "basal_energy"))
     t = F.col("table_name")
@@ -133,32 +140,34 @@ def daily_energy(samples: DataFrame) -> DataFrame:
         energy,
         F.sum(F.when(t == "active_energy", F.col("value"))).alias("active_kcal"),
         F.sum(F.when(t == "basal_energy", F.col("value"))).alias("basal_kcal"),
+        tz=tz,
     )
 
 
-def daily_distance(samples: DataFrame) -> DataFrame:
+def daily_distance(samples: DataFrame, tz: str | None = None) -> DataFrame:
     return _daily(
         _table(samples, "distance_walking_running"),
         F.sum("value").alias("total_distance"),
         F.min("unit").alias("unit"),
+        tz=tz,
     )
 
 
-def _readings(samples: DataFrame, table: str, kind: str | None = None) -> DataFrame:
+def _readings(samples: DataFrame, table: str, kind: str | None = None, tz: str | None = None) -> DataFrame:
     """Individual readings with their day, start instant and value."""
     return _table(samples, table, kind).select(
-        "subject_id", utc_date("start_date").alias("date"), "start_date", "unit", "value"
+        "subject_id", day_of("start_date", tz).alias("date"), "start_date", "unit", "value"
     )
 
 
-def vo2_max_trend(samples: DataFrame) -> DataFrame:
-    return _readings(samples, "vo2_max").select("subject_id", "date", F.col("value").alias("vo2_max"))
+def vo2_max_trend(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _readings(samples, "vo2_max", tz=tz).select("subject_id", "date", F.col("value").alias("vo2_max"))
 
 
-def body_composition_trend(samples: DataFrame) -> DataFrame:
+def body_composition_trend(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Each body reading with the mean of the last 7 readings of its measurement."""
     body = _table(samples, "body_measurements").select(
-        "subject_id", utc_date("start_date").alias("date"), F.col("kind").alias("measurement"),
+        "subject_id", day_of("start_date", tz).alias("date"), F.col("kind").alias("measurement"),
         "start_date", "value",
     )
     w = Window.partitionBy("subject_id", "measurement").orderBy("start_date", "value").rowsBetween(-6, 0)
@@ -168,8 +177,8 @@ def body_composition_trend(samples: DataFrame) -> DataFrame:
 # -- dashboard series --------------------------------------------------------
 
 
-def dashboard_steps(samples: DataFrame) -> DataFrame:
-    daily = daily_steps(samples)
+def dashboard_steps(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    daily = daily_steps(samples, tz=tz)
     return daily.select(
         "subject_id",
         "date",
@@ -179,8 +188,8 @@ def dashboard_steps(samples: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_sleep(samples: DataFrame) -> DataFrame:
-    s = sleep_sessions_summary(samples)
+def dashboard_sleep(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    s = sleep_sessions_summary(samples, tz=tz)
     return s.select(
         "subject_id",
         F.col("night_of").alias("date"),
@@ -190,50 +199,52 @@ def dashboard_sleep(samples: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_rhr(samples: DataFrame) -> DataFrame:
-    return _daily(_table(samples, "resting_heart_rate"), F.min("value").alias("v"))
+def dashboard_rhr(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _daily(_table(samples, "resting_heart_rate"), F.min("value").alias("v"), tz=tz)
 
 
-def dashboard_hrv(samples: DataFrame) -> DataFrame:
-    return hrv_trends(samples).select(
+def dashboard_hrv(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return hrv_trends(samples, tz=tz).select(
         "subject_id", "date", F.col("daily_avg_ms").alias("v"), F.col("rolling_7d").alias("r7"),
         F.col("rolling_30d").alias("r30"),
     )
 
 
-def dashboard_spo2(samples: DataFrame) -> DataFrame:
+def dashboard_spo2(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Daily min and mean of oxygen saturation times 100, whatever the stored scale."""
     scaled = F.col("value") * 100
-    return _daily(_table(samples, "oxygen_saturation"), F.min(scaled).alias("min"), F.avg(scaled).alias("avg"))
+    return _daily(
+        _table(samples, "oxygen_saturation"), F.min(scaled).alias("min"), F.avg(scaled).alias("avg"), tz=tz
+    )
 
 
-def vo2_readings(samples: DataFrame) -> DataFrame:
-    return _readings(samples, "vo2_max").select("subject_id", "date", "start_date", F.col("value").alias("v"))
+def vo2_readings(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _readings(samples, "vo2_max", tz=tz).select("subject_id", "date", "start_date", F.col("value").alias("v"))
 
 
-def dashboard_vo2(samples: DataFrame) -> DataFrame:
-    return vo2_readings(samples).select("subject_id", "date", "v")
+def dashboard_vo2(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return vo2_readings(samples, tz=tz).select("subject_id", "date", "v")
 
 
-def bodyfat_readings(samples: DataFrame) -> DataFrame:
-    return _readings(samples, "body_measurements", "body_fat").select(
+def bodyfat_readings(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _readings(samples, "body_measurements", "body_fat", tz=tz).select(
         "subject_id", "date", "start_date", F.col("value").alias("v")
     )
 
 
-def dashboard_bodyfat(samples: DataFrame) -> DataFrame:
-    return bodyfat_readings(samples).select("subject_id", "date", "v")
+def dashboard_bodyfat(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return bodyfat_readings(samples, tz=tz).select("subject_id", "date", "v")
 
 
-def weight_readings(samples: DataFrame) -> DataFrame:
+def weight_readings(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """Body-mass readings in pounds where the unit is exactly ``kg``; other units unchanged."""
-    r = _readings(samples, "body_measurements", "body_mass")
+    r = _readings(samples, "body_measurements", "body_mass", tz=tz)
     v = F.when(F.col("unit") == "kg", F.col("value") * codes.KG_TO_LB).otherwise(F.col("value"))
     return r.select("subject_id", "date", "start_date", v.alias("v"))
 
 
-def dashboard_weight(samples: DataFrame) -> DataFrame:
-    return weight_readings(samples).select("subject_id", "date", "v")
+def dashboard_weight(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return weight_readings(samples, tz=tz).select("subject_id", "date", "v")
 
 
 def dashboard_exercise(activity: DataFrame) -> DataFrame:
@@ -243,15 +254,15 @@ def dashboard_exercise(activity: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_hrzones(workouts: DataFrame) -> DataFrame:
+def dashboard_hrzones(workouts: DataFrame, tz: str | None = None) -> DataFrame:
     """Weekly zone-2 and zone-4 estimates as fixed shares of workout duration / 60."""
     hours = F.col("duration") / 60
-    return workouts.groupBy("subject_id", week_start(utc_date("start_date")).alias("date")).agg(
+    return workouts.groupBy("subject_id", week_start(day_of("start_date", tz)).alias("date")).agg(
         F.sum(hours * 0.4).alias("z2"), F.sum(hours * 0.1).alias("z4")
     )
 
 
-def dashboard_scorecard(samples: DataFrame) -> DataFrame:
+def dashboard_scorecard(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """One row per person and date present in any of the five scorecard series.
 
     Equivalent to full outer joins of the daily step, sleep, resting heart rate,
@@ -261,7 +272,7 @@ def dashboard_scorecard(samples: DataFrame) -> DataFrame:
     scorecard_tables = ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"]
     src = samples.where(F.col("table_name").isin(scorecard_tables)).select(
         "subject_id",
-        utc_date("start_date").alias("date"),
+        day_of("start_date", tz).alias("date"),
         "table_name",
         "kind",
         "value",
@@ -289,7 +300,7 @@ WIDE_TABLES = [
 ]
 
 
-def daily_wide(samples: DataFrame) -> DataFrame:
+def daily_wide(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """All daily dashboard values of a person and day in one conditional aggregation.
 
     Jobs that need several daily series take them from this one frame, so the
@@ -299,7 +310,7 @@ def daily_wide(samples: DataFrame) -> DataFrame:
     """
     src = samples.where(F.col("table_name").isin(WIDE_TABLES)).select(
         "subject_id",
-        utc_date("start_date").alias("date"),
+        day_of("start_date", tz).alias("date"),
         "table_name",
         "kind",
         "value",
@@ -419,7 +430,7 @@ def with_rolling(wide: DataFrame) -> DataFrame:
     )
 
 
-def readings(samples: DataFrame) -> DataFrame:
+def readings(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """VO2 max, body-fat and body-mass readings in one frame, with ``metric`` naming each."""
     is_vo2 = F.col("table_name") == "vo2_max"
     is_body = F.col("table_name") == "body_measurements"
@@ -429,7 +440,7 @@ def readings(samples: DataFrame) -> DataFrame:
         .when(is_body & (F.col("kind") == "body_mass"), F.lit("body_mass"))
     )
     r = samples.where(is_vo2 | is_body).select(
-        "subject_id", metric.alias("metric"), utc_date("start_date").alias("date"), "start_date", "unit", "value"
+        "subject_id", metric.alias("metric"), day_of("start_date", tz).alias("date"), "start_date", "unit", "value"
     )
     return r.where(F.col("metric").isNotNull())
 
@@ -443,16 +454,16 @@ def split_readings(r: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return vo2, fat, weight
 
 
-def dashboard_walking_speed(samples: DataFrame) -> DataFrame:
-    return _daily(_table(samples, "walking_metrics", "speed"), F.avg("value").alias("v"))
+def dashboard_walking_speed(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _daily(_table(samples, "walking_metrics", "speed"), F.avg("value").alias("v"), tz=tz)
 
 
-def dashboard_walking_asymmetry(samples: DataFrame) -> DataFrame:
-    return _daily(_table(samples, "walking_metrics", "asymmetry"), F.avg("value").alias("v"))
+def dashboard_walking_asymmetry(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _daily(_table(samples, "walking_metrics", "asymmetry"), F.avg("value").alias("v"), tz=tz)
 
 
-def dashboard_respiratory_rate(samples: DataFrame) -> DataFrame:
-    return _daily(_table(samples, "respiratory_rate"), F.avg("value").alias("v"))
+def dashboard_respiratory_rate(samples: DataFrame, tz: str | None = None) -> DataFrame:
+    return _daily(_table(samples, "respiratory_rate"), F.avg("value").alias("v"), tz=tz)
 
 
 # ---------------------------------------------------------------------------
