@@ -425,9 +425,11 @@ def stream_daily_steps(
 
 
 def export_bundle_json(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """One dashboard JSON document per person (everyone in ``subjects`` or with data).
+    """One dashboard JSON document per person: everyone in ``subjects``, with a usable export or with labs.
 
-    With ``out_path`` the documents are also written there as JSON lines.
+    People come from the small tables (people, export manifest, labs), so the
+    element tables are read only for the series themselves.  With ``out_path``
+    the documents are also written there as JSON lines.
     """
     raw = RawTables(spark, root)
     ingest = ingest_for(spark, root)
@@ -437,9 +439,7 @@ def export_bundle_json(spark: SparkSession, root: str, out_path: str | None = No
     labs = labs_ops.load_labs(raw.lab_rows)
     people = (
         raw.subjects.select("subject_id")
-        .unionByName(samples.select("subject_id"))
-        .unionByName(workouts.select("subject_id"))
-        .unionByName(activity.select("subject_id"))
+        .unionByName(ingest.status.where("is_current").select("subject_id"))
         .unionByName(labs.select("subject_id"))
     )
     docs = bundle.bundles(people, samples, workouts, activity, labs)
