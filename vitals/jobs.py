@@ -95,65 +95,113 @@ def stored_samples(spark: SparkSession, root: str) -> DataFrame:
 
 # -- derived series ----------------------------------------------------------
 
-_TABLES_OF = {
-    "daily_steps": ["step_counts"],
-    "local_day_steps": ["step_counts"],
-    "daily_heart_rate": ["heart_rate_samples"],
-    "hrv_trends": ["hrv_samples"],
-    "sleep_sessions_summary": ["sleep_sessions"],
-    "daily_sleep": ["sleep_sessions"],
-    "daily_energy": ["active_energy", "basal_energy"],
-    "daily_distance": ["distance_walking_running"],
-    "vo2_max_trend": ["vo2_max"],
-    "body_composition_trend": ["body_measurements"],
-    "dashboard_steps": ["step_counts"],
-    "dashboard_sleep": ["sleep_sessions"],
-    "dashboard_rhr": ["resting_heart_rate"],
-    "dashboard_hrv": ["hrv_samples"],
-    "dashboard_spo2": ["oxygen_saturation"],
-    "dashboard_vo2": ["vo2_max"],
-    "dashboard_bodyfat": ["body_measurements"],
-    "dashboard_weight": ["body_measurements"],
-    "dashboard_scorecard": ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"],
-    "dashboard_walking_speed": ["walking_metrics"],
-    "dashboard_walking_asymmetry": ["walking_metrics"],
-    "dashboard_respiratory_rate": ["respiratory_rate"],
-}
-
-
-def _series_job(name: str):
-    op = getattr(series, name)
-    tables = _TABLES_OF[name]
-
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return op(samples_for(spark, root, tables))
-
-    job.__name__ = name
-    job.__doc__ = op.__doc__
-    return job
-
-
-daily_steps = _series_job("daily_steps")
-daily_heart_rate = _series_job("daily_heart_rate")
-hrv_trends = _series_job("hrv_trends")
-sleep_sessions_summary = _series_job("sleep_sessions_summary")
-daily_sleep = _series_job("daily_sleep")
-daily_energy = _series_job("daily_energy")
-daily_distance = _series_job("daily_distance")
-vo2_max_trend = _series_job("vo2_max_trend")
-body_composition_trend = _series_job("body_composition_trend")
-dashboard_steps = _series_job("dashboard_steps")
-dashboard_sleep = _series_job("dashboard_sleep")
-dashboard_rhr = _series_job("dashboard_rhr")
-dashboard_hrv = _series_job("dashboard_hrv")
-dashboard_spo2 = _series_job("dashboard_spo2")
-dashboard_vo2 = _series_job("dashboard_vo2")
-dashboard_bodyfat = _series_job("dashboard_bodyfat")
-dashboard_weight = _series_job("dashboard_weight")
-dashboard_scorecard = _series_job("dashboard_scorecard")
-dashboard_walking_speed = _series_job("dashboard_walking_speed")
-dashboard_walking_asymmetry = _series_job("dashboard_walking_asymmetry")
-dashboard_respiratory_rate = _series_job("dashboard_respiratory_rate")
+def daily_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Daily step total per person, over all sources and repeats."""
+    return series.daily_steps(samples_for(spark, root, ["step_counts"]))
+
+
+def daily_heart_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Daily minimum, mean, maximum and count of heart-rate samples."""
+    return series.daily_heart_rate(samples_for(spark, root, ["heart_rate_samples"]))
+
+
+def hrv_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean HRV with means of the last 7 and 30 daily rows."""
+    return series.hrv_trends(samples_for(spark, root, ["hrv_samples"]))
+
+
+def sleep_sessions_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and start day: first start, last end and stage seconds."""
+    return series.sleep_sessions_summary(samples_for(spark, root, ["sleep_sessions"]))
+
+
+def daily_sleep(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds per person, day and sleep stage."""
+    return series.daily_sleep(samples_for(spark, root, ["sleep_sessions"]))
+
+
+def daily_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active and basal energy sums."""
+    return series.daily_energy(samples_for(spark, root, ["active_energy", "basal_energy"]))
+
+
+def daily_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily walking and running distance, labelled with one unit."""
+    return series.daily_distance(samples_for(spark, root, ["distance_walking_running"]))
+
+
+def vo2_max_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Every VO2 max reading with its day."""
+    return series.vo2_max_trend(samples_for(spark, root, ["vo2_max"]))
+
+
+def body_composition_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each body reading with the mean of the last 7 readings."""
+    return series.body_composition_trend(samples_for(spark, root, ["body_measurements"]))
+
+
+def dashboard_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Daily steps with 7- and 30-row rolling means."""
+    return series.dashboard_steps(samples_for(spark, root, ["step_counts"]))
+
+
+def dashboard_sleep(spark: SparkSession, root: str) -> DataFrame:
+    """Hours asleep, deep and REM per person and sleep day."""
+    return series.dashboard_sleep(samples_for(spark, root, ["sleep_sessions"]))
+
+
+def dashboard_rhr(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lowest resting heart rate."""
+    return series.dashboard_rhr(samples_for(spark, root, ["resting_heart_rate"]))
+
+
+def dashboard_hrv(spark: SparkSession, root: str) -> DataFrame:
+    """Daily HRV with its rolling means, under dashboard names."""
+    return series.dashboard_hrv(samples_for(spark, root, ["hrv_samples"]))
+
+
+def dashboard_spo2(spark: SparkSession, root: str) -> DataFrame:
+    """Daily minimum and mean oxygen saturation times 100."""
+    return series.dashboard_spo2(samples_for(spark, root, ["oxygen_saturation"]))
+
+
+def dashboard_vo2(spark: SparkSession, root: str) -> DataFrame:
+    """Every VO2 max reading as a dashboard point."""
+    return series.dashboard_vo2(samples_for(spark, root, ["vo2_max"]))
+
+
+def dashboard_bodyfat(spark: SparkSession, root: str) -> DataFrame:
+    """Every body-fat reading, unscaled."""
+    return series.dashboard_bodyfat(samples_for(spark, root, ["body_measurements"]))
+
+
+def dashboard_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Every body-mass reading, in pounds where the unit is kg."""
+    return series.dashboard_weight(samples_for(spark, root, ["body_measurements"]))
+
+
+def dashboard_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """One scorecard row per person and date found in any of five daily series."""
+    return series.dashboard_scorecard(
+        samples_for(
+            spark, root, ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"]
+        )
+    )
+
+
+def dashboard_walking_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean walking speed."""
+    return series.dashboard_walking_speed(samples_for(spark, root, ["walking_metrics"]))
+
+
+def dashboard_walking_asymmetry(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean walking asymmetry."""
+    return series.dashboard_walking_asymmetry(samples_for(spark, root, ["walking_metrics"]))
+
+
+def dashboard_respiratory_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean respiratory rate."""
+    return series.dashboard_respiratory_rate(samples_for(spark, root, ["respiratory_rate"]))
 
 
 def local_day_steps(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +319,8 @@ def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90
 def _wide_and_readings(spark: SparkSession, root: str):
     """The wide daily frame and the reading series, each from its own narrowed scan."""
     wide = series.daily_wide(samples_for(spark, root, series.WIDE_TABLES))
-    vo2, fat, weight = series.split_readings(series.readings(samples_for(spark, root, ["vo2_max", "body_measurements"])))
+    reading_samples = samples_for(spark, root, ["vo2_max", "body_measurements"])
+    vo2, fat, weight = series.split_readings(series.readings(reading_samples))
     return wide, vo2, fat, weight
 
 
