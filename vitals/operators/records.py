@@ -227,11 +227,13 @@ class Ingest:
         return self.status.where("usable").select("export_id")
 
     def current_ids(self) -> DataFrame:
-        return self.status.where("is_current").select("export_id")
+        """Current exports with their owner: a row belongs to a current export only under its owner."""
+        return self.status.where("is_current").select("export_id", "subject_id")
 
     def _in(self, df: DataFrame, current: bool) -> DataFrame:
-        ids = self.current_ids() if current else self.usable_ids()
-        return df.join(ids, "export_id", "left_semi")
+        if current:
+            return df.join(self.current_ids(), ["export_id", "subject_id"], "left_semi")
+        return df.join(self.usable_ids(), "export_id", "left_semi")
 
     # -- classified elements ---------------------------------------------
     def records(self, current: bool = False) -> DataFrame:
@@ -290,12 +292,14 @@ class Ingest:
             .when(F.col("reason").isNotNull(), F.lit("rejected"))
             .otherwise(F.lit("accepted"))
         )
-        return (
+        counts = (
             self._tagged()
-            .select("export_id", "subject_id", outcome.alias("outcome"), "table_name")
-            .groupBy("export_id", "subject_id", "outcome", "table_name")
+            .select("export_id", outcome.alias("outcome"), "table_name")
+            .groupBy("export_id", "outcome", "table_name")
             .agg(F.count(F.lit(1)).alias("n"))
         )
+        owners = self.status.select("export_id", "subject_id")
+        return counts.join(owners, "export_id").select("export_id", "subject_id", "outcome", "table_name", "n")
 
     def selective(self, since: str, tables: Iterable[str] | None) -> DataFrame:
         """Elements dated on or after ``since`` (raw text) and bound for ``tables``.
@@ -329,7 +333,7 @@ class ClassifiedIngest(Ingest):
 
     def _pick(self, kind: str, current: bool) -> DataFrame:
         df = self._classified[kind]
-        return df.join(self.current_ids(), "export_id", "left_semi") if current else df
+        return df.join(self.current_ids(), ["export_id", "subject_id"], "left_semi") if current else df
 
     def records(self, current: bool = False) -> DataFrame:
         return self._pick("records", current)
@@ -404,7 +408,8 @@ rec AS (
          ELSE {_KIND_CASE.replace('type', 'r.type', 1)} END AS kind,
     r.source_name, r.source_version, r.unit, r.value AS value_text, r.end_date AS end_text,
     {_sql_time('r.start_date')} AS start_ts, {_sql_time('r.end_date')} AS end_ts,
-    {_sql_time('r.creation_date')} AS creation_ts, r.creation_date AS creation_text, s.is_current
+    {_sql_time('r.creation_date')} AS creation_ts, r.creation_date AS creation_text,
+    s.is_current AND r.subject_id = s.subject_id AS is_current, s.subject_id AS owner
   FROM health_records r JOIN status s ON r.export_id = s.export_id AND s.usable
 ),
 rec_c AS (
@@ -413,7 +418,7 @@ rec_c AS (
 records AS (
   SELECT subject_id, export_id, raw_type, start_text, table_name, kind, source_name, source_version, unit,
     CASE WHEN is_quantity THEN {_sql_num('value_text')} END AS value,
-    start_ts AS start_date, end_ts AS end_date, creation_ts AS creation_date, is_current,
+    start_ts AS start_date, end_ts AS end_date, creation_ts AS creation_date, is_current, owner,
     CASE WHEN table_name IS NULL THEN NULL
       WHEN source_name IS NULL OR start_text IS NULL OR end_text IS NULL OR value_text IS NULL
         OR (is_quantity AND unit IS NULL) THEN 'missing_field'
@@ -428,13 +433,13 @@ samples AS (
   FROM records WHERE is_current AND table_name IS NOT NULL AND reason IS NULL
 ),
 wo AS (
-  SELECT w.*, s.is_current,
+  SELECT w.*, s.is_current AND w.subject_id = s.subject_id AS is_current, s.subject_id AS owner,
     {_sql_time('w.start_date')} AS start_ts, {_sql_time('w.end_date')} AS end_ts,
     {_sql_time('w.creation_date')} AS creation_ts
   FROM workout_elements w JOIN status s ON w.export_id = s.export_id AND s.usable
 ),
 workouts_all AS (
-  SELECT subject_id, export_id, workout_activity_type AS raw_type, start_date AS start_text, is_current,
+  SELECT subject_id, export_id, workout_activity_type AS raw_type, start_date AS start_text, is_current, owner,
     lower(regexp_replace(regexp_replace(workout_activity_type, '^{codes.WORKOUT_TYPE_PREFIX}', ''),
       '([a-z0-9])([A-Z])', '\\1_\\2', 'g')) AS workout_type_1,
     source_name, source_version,
@@ -452,7 +457,7 @@ workouts_all AS (
   FROM wo
 ),
 summ AS (
-  SELECT a.*, s.is_current,
+  SELECT a.*, s.is_current AND a.subject_id = s.subject_id AS is_current, s.subject_id AS owner,
     CASE WHEN regexp_matches(a.date_components, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
       THEN CAST(try_strptime(a.date_components, '%Y-%m-%d') AS DATE) END AS date,
     CASE
@@ -463,7 +468,8 @@ summ AS (
   FROM activity_summaries a JOIN status s ON a.export_id = s.export_id AND s.usable
 ),
 summaries_all AS (
-  SELECT subject_id, export_id, date_components AS raw_type, date_components AS start_text, is_current, date,
+  SELECT subject_id, export_id, date_components AS raw_type, date_components AS start_text, is_current, owner,
+    date,
     {', '.join(f"{_sql_num(c)} AS {n}" for c, n in SUMMARY_NUMBER_COLUMNS)},
     CASE WHEN r1 IS NOT NULL THEN r1
       WHEN date IS NULL THEN 'bad_date'
@@ -473,11 +479,12 @@ summaries_all AS (
   FROM summ
 ),
 tagged AS (
-  SELECT 'Record' AS element, export_id, subject_id, table_name, reason, raw_type, start_text FROM records
+  SELECT 'Record' AS element, export_id, subject_id, owner, table_name, reason, raw_type, start_text FROM records
   UNION ALL
-  SELECT 'Workout', export_id, subject_id, 'workouts', reason, raw_type, start_text FROM workouts_all
+  SELECT 'Workout', export_id, subject_id, owner, 'workouts', reason, raw_type, start_text FROM workouts_all
   UNION ALL
-  SELECT 'ActivitySummary', export_id, subject_id, 'activity_summary', reason, raw_type, start_text FROM summaries_all
+  SELECT 'ActivitySummary', export_id, subject_id, owner, 'activity_summary', reason, raw_type, start_text
+  FROM summaries_all
 )
 """
 
@@ -494,7 +501,7 @@ RECORD_REJECTS_SQL = (
 )
 INGEST_COUNTS_SQL = (
     "WITH " + INGEST_CTES_SQL
-    + """SELECT export_id, subject_id,
+    + """SELECT export_id, owner AS subject_id,
   CASE WHEN table_name IS NULL THEN 'skipped' WHEN reason IS NOT NULL THEN 'rejected' ELSE 'accepted' END AS outcome,
   table_name, count(*) AS n
 FROM tagged GROUP BY ALL"""
