@@ -200,3 +200,23 @@ def test_reporting_zone_splits_the_night(tables):
                     dict(date=dt.date(2024, 3, 15), total=0.75, deep=None, rem=0.75)]
     card = series.dashboard_scorecard(tables["samples"], tz="Etc/GMT+6")
     assert card.count() == 2
+
+
+def test_rows_naming_another_person_stay_out_of_that_persons_tables(spark):
+    def frame(name, rows):
+        schema = RAW_SCHEMAS[name]
+        return spark.createDataFrame([Row(**{f.name: r.get(f.name) for f in schema.fields}) for r in rows], schema)
+
+    exports = frame("exports", [dict(export_id=1, subject_id="subj-x", file_path="in/subj-x/export.xml",
+                                     export_date="2024-03-16 10:00:00 -0600", received_at=dt.datetime(2024, 3, 16),
+                                     size_bytes=10, tail_text="</HealthData>")])
+    # Made-up dirty rows: the second one names a person who does not own the export.
+    records = frame("health_records", [dict(export_id=1, subject_id="subj-x", **RECORDS[0]),
+                                       dict(export_id=1, subject_id="subj-y", **RECORDS[1])])
+    empty_w = frame("workout_elements", [])
+    empty_a = frame("activity_summaries", [])
+    ingest = Ingest(exports, records, empty_w, empty_a)
+    assert ingest.typed_records().count() == 2
+    assert [r.subject_id for r in ingest.typed_records(current=True).collect()] == ["subj-x"]
+    counts = ingest.counts().collect()
+    assert [(r.subject_id, r.outcome, r.n) for r in counts] == [("subj-x", "accepted", 2)]
