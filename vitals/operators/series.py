@@ -67,7 +67,8 @@ def local_day_steps(samples: DataFrame, subjects: DataFrame) -> DataFrame:
         .groupBy("subject_id", slot.alias("slot"))
         .agg(F.sum("value").alias("steps"))
     )
-    zones = subjects.select("subject_id", "time_zone").dropDuplicates(["subject_id"])
+    # One zone per person; should a person be listed twice, the smallest zone name is used.
+    zones = subjects.groupBy("subject_id").agg(F.min("time_zone").alias("time_zone"))
     joined = slots.join(zones, "subject_id", "left")
     zone = F.coalesce(F.col("time_zone"), F.lit("UTC"))
     return joined.groupBy("subject_id", local_date("slot", zone).alias("date")).agg(
@@ -581,7 +582,7 @@ SERIES_SQL: dict[str, str] = {name: _series_sql(name) for name in SERIES_COLUMNS
 
 LOCAL_DAY_STEPS_SQL = (
     "WITH " + INGEST_CTES_SQL + SERIES_CTES_SQL
-    + """, zones AS (SELECT subject_id, any_value(time_zone) AS time_zone FROM subjects GROUP BY 1)
+    + """, zones AS (SELECT subject_id, min(time_zone) AS time_zone FROM subjects GROUP BY 1)
 SELECT s.subject_id, CAST(timezone(coalesce(z.time_zone, 'UTC'), s.start_date) AS DATE) AS date,
   sum(s.value) AS total_steps
 FROM s LEFT JOIN zones z USING (subject_id) WHERE s.table_name = 'step_counts' GROUP BY 1, 2"""
