@@ -90,3 +90,13 @@ def test_strict_load_fails_before_writing(spark, tiny, scratch):
     with pytest.raises(ValueError, match="rejected elements"):
         jobs.load_exports(spark, tiny, store_root=store_root, strict=True)
     assert Store(spark, store_root).read("samples").count() == 0
+
+
+def test_compaction_keeps_exactly_the_visible_rows(spark, tiny, scratch, expected):
+    store_root = f"{scratch}/store"
+    jobs.reload_subjects(spark, tiny, store_root=store_root)
+    old = Store(spark, store_root)
+    new = old.compact_into(f"{scratch}/compacted")
+    assert rows_of(new.read("samples").collect()) == expected
+    for name in ["workouts", "activity_summary", "record_rejects", "ingest_counts"]:
+        assert rows_of(new.read(name).collect()) == rows_of(old.read(name).collect()), name

@@ -17,8 +17,8 @@ load is named there are visible.  So a load that stops half-way leaves nothing
 visible, re-running a load is harmless, and replacing a person's rows never
 deletes or rewrites anyone else's files: readers take, per person, the load whose
 export should be current (newest export date, then arrival, then id, then the
-latest load).  Old data files stay until a separate compaction job rewrites the
-live rows; nothing here deletes anything.
+latest load).  Old data files stay until ``compact_into`` copies the live rows
+to a new store root; nothing here deletes anything.
 
 ``bucket`` is a stable hash of ``subject_id`` so one person's rows sit together
 and readers that want one person can prune partitions.
@@ -222,6 +222,26 @@ class Store:
         data = self._read("clinical_labs", full)
         return data.join(live, ["upload_id", "load_id"], "left_semi").select(*LAB_SCHEMA.fieldNames())
 
+    # -- maintenance --------------------------------------------------------
+    def compact_into(self, new_root: str) -> "Store":
+        """Copy only the visible rows into a fresh store at ``new_root`` under one load; returns it.
+
+        Superseded loads, uncommitted files and staging folders are left behind in
+        this store, which can then be retired as a whole; nothing is deleted here.
+        """
+        new = Store(self.spark, new_root, self.buckets)
+        load_id = self.next_load_id()
+        for name in TABLE_COLUMNS:
+            new.append(name, self.read(name), load_id)
+        new.append_derived("clinical_labs", self.read_labs(), load_id)
+        new.commit_uploads(self.lab_uploads().select("upload_id", "subject_id").distinct(), load_id)
+        new.commit(
+            self.current_loads(),
+            self.processed().select("export_id", "subject_id").distinct(),
+            load_id,
+        )
+        return new
+
     def register_views(self) -> list[str]:
         """Register every stored table as a temporary view named after it."""
         names = list(TABLE_COLUMNS)
