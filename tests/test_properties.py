@@ -64,3 +64,12 @@ def test_every_scanned_element_is_accounted_for(spark, raw):
                   for t in ["health_records", "workout_elements", "activity_summaries"])
     counted = ingest.counts().agg(F.sum("n")).first()[0]
     assert counted == scanned
+
+
+def test_same_results_when_export_decisions_are_too_many_to_broadcast(spark, raw, monkeypatch):
+    from vitals.operators import records
+
+    expected = rows_of(series.daily_steps(_ingest(raw).typed_records(current=True)).collect())
+    monkeypatch.setattr(records, "BROADCAST_EXPORT_LIMIT", 0)
+    got = rows_of(series.daily_steps(_ingest(raw).typed_records(current=True)).collect())
+    assert got == expected

@@ -1,0 +1 @@
+"""DataFrame transformations: export selection, typing, series, labs, reports and analytics."""

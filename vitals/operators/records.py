@@ -57,6 +57,10 @@ ACTIVITY_COLUMNS = [
 ]
 REJECT_COLUMNS = ["element", "export_id", "subject_id", "reason", "label"]
 
+# Largest number of selected exports whose ids (and owners) are broadcast to the element scans:
+# about 8 million rows, a few hundred MB at most, one row per uploaded export file.
+BROADCAST_EXPORT_LIMIT = 8_000_000
+
 
 def _bad_time(*cols: str, optional: Iterable[str] = ()) -> Column:
     bad = F.lit(False)
@@ -217,6 +221,7 @@ class Ingest:
         status: DataFrame | None = None,
     ):
         self.status = status if status is not None else usable_exports(exports)
+        self._broadcastable: dict[str, bool] = {}
         self._records = health_records
         self._workouts = workout_elements
         self._summaries = activity_summaries
@@ -230,10 +235,22 @@ class Ingest:
         """Current exports with their owner: a row belongs to a current export only under its owner."""
         return self.status.where("is_current").select("export_id", "subject_id")
 
+    def _checked(self, ids: DataFrame, key: str) -> DataFrame:
+        """``ids`` marked for broadcast when a count shows it is small enough, else left to a shuffle join.
+
+        The element tables are far larger than the export manifest (one row per
+        uploaded file), so broadcasting the export decisions keeps the elements
+        from being shuffled by ``export_id``, where one huge export would also land
+        in a single task.  The count runs on the small manifest once per selection.
+        """
+        if key not in self._broadcastable:
+            self._broadcastable[key] = ids.count() <= BROADCAST_EXPORT_LIMIT
+        return F.broadcast(ids) if self._broadcastable[key] else ids
+
     def _in(self, df: DataFrame, current: bool) -> DataFrame:
         if current:
-            return df.join(self.current_ids(), ["export_id", "subject_id"], "left_semi")
-        return df.join(self.usable_ids(), "export_id", "left_semi")
+            return df.join(self._checked(self.current_ids(), "current"), ["export_id", "subject_id"], "left_semi")
+        return df.join(self._checked(self.usable_ids(), "usable"), "export_id", "left_semi")
 
     # -- classified elements ---------------------------------------------
     def records(self, current: bool = False) -> DataFrame:
@@ -329,11 +346,14 @@ class ClassifiedIngest(Ingest):
 
     def __init__(self, status: DataFrame, records: DataFrame, workouts: DataFrame, summaries: DataFrame):
         self.status = status
+        self._broadcastable = {}
         self._classified = {"records": records, "workouts": workouts, "summaries": summaries}
 
     def _pick(self, kind: str, current: bool) -> DataFrame:
         df = self._classified[kind]
-        return df.join(self.current_ids(), ["export_id", "subject_id"], "left_semi") if current else df
+        if not current:
+            return df
+        return df.join(self._checked(self.current_ids(), "current"), ["export_id", "subject_id"], "left_semi")
 
     def records(self, current: bool = False) -> DataFrame:
         return self._pick("records", current)
