@@ -277,7 +277,8 @@ DASHBOARD_LABS_SQL = (
 )
 LAB_RESULTS_SQL = (
     "WITH " + LABS_CTE_SQL
-    + f""", hdr AS (SELECT subject_id, arg_min(date, (test, -(date - DATE '1970-01-01'))) AS report_date FROM labs GROUP BY 1)
+    + f""", hdr AS (SELECT subject_id, arg_min(date, (test, -(date - DATE '1970-01-01'))) AS report_date
+  FROM labs GROUP BY 1)
 SELECT l.subject_id, h.report_date, {_PANEL_SQL} AS panel, test, date, value, unit, optimal AS optimal_range,
   longevity_target, {_grade_sql('value', 'optimal')} AS status
 FROM labs l JOIN hdr h USING (subject_id)"""
