@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[0x41:0x5B] += 0x20
 
@@ -61,12 +61,25 @@ class Block:
 
     def folded(self) -> Block:
         """The same texts with A-Z in lower case."""
-        return Block(self.first, self.count, _FOLD[self.data], self.bounds)
+        return self.mapped(_FOLD)
 
     def owner(self, positions: np.ndarray) -> np.ndarray:
         """Number within the block of the text that holds each byte position."""
         return np.searchsorted(self.bounds, positions, "right") - 1
 
+    def mapped(self, table: np.ndarray) -> Block:
+        """The same texts with every byte replaced as a table of 256 says."""
+        return Block(self.first, self.count, table[self.data], self.bounds)
+
+    def count_in_texts(self, flags: np.ndarray) -> np.ndarray:
+        """How many bytes of each text are flagged."""
+        return self.count_in_spans(flags, self.bounds[:-1], self.bounds[1:])
+
+    def count_in_spans(self, flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(flags) + 1, np.int64)
+        np.cumsum(flags, out=total[1:])
+        return total[ends] - total[starts]
+
     def prefix_hash(self) -> np.ndarray:
         up, _ = _power_tables(len(self.data) + 1)
         total = np.zeros(len(self.data) + 1, np.uint64)
@@ -81,7 +94,7 @@ class Block:
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of all words."""
-        inside = ~_SPACE[self.data]
+        inside = ~SPACE[self.data]
         if not len(inside):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         edge = np.zeros(len(inside) + 1, bool)
@@ -122,6 +135,25 @@ def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) ->
         row = end
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Flags the keys that occur more than once."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
+
+
+def windows(word_hashes: np.ndarray, owner: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, number of the first word) of every run of ``size`` words that lies within one text."""
+    n = max(0, len(word_hashes) - size + 1)
+    out = np.zeros(n, np.uint64)
+    for i in range(size):
+        out += word_hashes[i : i + n] * _PLACE[i]
+    whole = np.flatnonzero(owner[size - 1 :][:n] == owner[:n])
+    return mix(out[whole]), whole
+
+
 def shingles(word_hashes: np.ndarray, owner: np.ndarray, count: int, size: int = SHINGLE_WORDS):
     """(hash, text number) of every run of ``size`` words, in reading order.
 
@@ -129,12 +161,8 @@ def shingles(word_hashes: np.ndarray, owner: np.ndarray, count: int, size: int =
     """
     per_text = np.bincount(owner, minlength=count)
     first = np.cumsum(per_text) - per_text
-    n = len(word_hashes)
-    out = np.zeros(max(0, n - size + 1), np.uint64)
-    for i in range(size):
-        out += word_hashes[i : n - size + 1 + i] * _PLACE[i] if n >= size else 0
-    whole = owner[size - 1 :] == owner[: n - size + 1] if n >= size else np.zeros(0, bool)
-    out, texts = mix(out)[whole], owner[: len(out)][whole]
+    out, first_word = windows(word_hashes, owner, size)
+    texts = owner[first_word]
     short = np.flatnonzero((per_text > 0) & (per_text < size))
     if len(short):
         extra = np.zeros(len(short), np.uint64)
@@ -157,8 +185,9 @@ def shingle_sets(block: Block, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, n
     block = block.folded()
     starts, ends = block.words()
     hashes, texts = shingles(block.span_hashes(starts, ends), block.owner(starts), block.count, size)
-    order = np.lexsort((hashes, texts))
-    hashes, texts = hashes[order], texts[order]
+    edges = np.searchsorted(texts, np.arange(block.count + 1)).tolist()
+    for begin, end in zip(edges, edges[1:]):
+        hashes[begin:end].sort()
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
     hashes, texts = hashes[new], texts[new]
