@@ -140,40 +140,62 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["id", "anchors", "lines", "sizes", "hashes"])
 
 
+def _open_suffixes(block: ta.Block, known: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Settled lines of a block, and its shared anchors around which they leave anything open.
+
+    ``known`` has the places of shared anchors, and places, sizes and hashes of lines, for each text.
+    Returns text number, first start, number of starts (or minus the size of a line) and anchor hash.
+    """
+    n = len(block.data)
+    size_of = np.diff(block.bounds)
+    shared = np.zeros(n + 1, bool)
+    shared[np.concatenate([block.bounds[i] + k[0][k[0] < size_of[i]] for i, k in enumerate(known)])] = True
+    owner = np.repeat(np.arange(block.count), [len(k[1]) for k in known])
+    start, size = (np.concatenate([k[j] for k in known]).astype(np.int64) for j in (1, 2))
+    hashes = np.concatenate([k[3] for k in known])
+    fits = start + size <= size_of[owner]
+    start, size, owner, hashes = (start + block.bounds[owner])[fits], size[fits], owner[fits], hashes[fits]
+    # Rows with the same id may have another text.
+    same = block.span_hashes(start, start + size) == hashes
+    start, size, owner = start[same], size[same], owner[same]
+    steps = np.zeros(n + 1, np.int64)
+    np.add.at(steps, start, 1)
+    np.add.at(steps, start + size, -1)
+    left = np.concatenate([[0], np.cumsum(np.cumsum(steps)[:-1] == 0)])
+
+    place, anchor, first, count = anchors(block)
+    keep = shared[place] & (left[first + count - 1 + MATCH_BYTES] > left[first])
+    return (
+        np.concatenate([owner, block.owner(first[keep])]), np.concatenate([start, first[keep]]),
+        np.concatenate([-size, count[keep]]), np.concatenate([np.zeros(len(start), np.uint64), anchor[keep]]),
+    )
+
+
 def _suffixes(n_buckets: int):
-    """Settled lines as spans, and the surroundings of shared anchors that they leave open."""
+    """Settled lines as spans, and what surrounds the shared anchors that they leave open, dealt out by anchor."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = batch.column("id").to_numpy(), batch.column("version").to_numpy()
-            shared, lines, sizes, hashes = (batch.column(c) for c in ("anchors", "lines", "sizes", "hashes"))
-            rows = []
-            for block in ta.blocks(batch.column("text"), 0):
-                row, text = block.first, block.data
-                start, size = np.frombuffer(lines[row].as_py(), "<i4"), np.frombuffer(sizes[row].as_py(), "<i4")
-                fits = start + size <= len(text)
-                start, size = start[fits], size[fits]
-                if len(start):
-                    same = block.span_hashes(start, start + size) == np.frombuffer(hashes[row].as_py(), "<u8")[fits]
-                    start, size = start[same], size[same]
-                settled = np.zeros(len(text) + 1, np.int64)
-                settled[start] += 1
-                settled[start + size] -= 1
-                left = np.concatenate([[0], np.cumsum(np.cumsum(settled)[:-1] == 0)])
-                rows.append((-1, ids[row], versions[row], planes(start.astype("<i4")), planes(size.astype("<i4")), b""))
-                place, anchor, first, count = anchors(block)
-                open_ = np.isin(place, np.frombuffer(shared[row].as_py(), "<i4"))
-                open_ &= left[np.minimum(first + count - 1 + MATCH_BYTES, len(text))] > left[first]
-                bucket = (anchor % np.uint64(n_buckets)).astype(np.int64)
-                for b in np.unique(bucket[open_]).tolist():
-                    own = np.flatnonzero(open_ & (bucket == b))
-                    parts = b"".join(text[f : f + c - 1 + MATCH_BYTES].tobytes() for f, c in zip(first[own], count[own]))
-                    rows.append((b, ids[row], versions[row], planes(first[own].astype("<i4")), planes(count[own].astype("<i4")), parts))
-                if len(rows) > 20_000:
+            known = [(batch.column(c), k) for c, k in (("anchors", "<i4"), ("lines", "<i4"), ("sizes", "<i4"), ("hashes", "<u8"))]
+            for block in ta.blocks(batch.column("text"), 8 << 20):
+                rows = range(block.first, block.first + block.count)
+                owner, first, count, anchor = _open_suffixes(block, [[np.frombuffer(c[i].as_py(), k) for c, k in known] for i in rows])
+                # Settled lines need no company, so any bucket does.
+                bucket = (np.where(count < 0, ta.mix(owner.astype(np.uint64)), anchor) % np.uint64(n_buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                owner, first, count, bucket = owner[order], first[order], count[order], bucket[order]
+                length = np.where(count > 0, count - 1 + MATCH_BYTES, 0)
+                ends = np.cumsum(length)
+                parts = block.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)]
+                columns = [ids[block.first + owner], versions[block.first + owner], (first - block.bounds[owner]).astype("<i4"), count.astype("<i4")]
+                ends, runs = np.append(0, ends), starts_of(bucket)
+                rows = [
+                    (int(bucket[a]), *(planes(c[a:b]) for c in columns), parts[ends[a] : ends[b]].tobytes())
+                    for a, b in zip(runs, runs[1:])
+                ]
+                if rows:
                     yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "id", "version", "first", "count", "parts"])
-                    rows = []
-            if rows:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "id", "version", "first", "count", "parts"])
 
     return suffixes
 
@@ -198,48 +220,34 @@ def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np
 
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans that earlier documents hold."""
     for table in whole_groups(batches, "bucket"):
-        buckets = table.column("bucket").to_numpy()
-        runs = starts_of(buckets)
+        runs = starts_of(table.column("bucket").to_numpy())
         for a, b in zip(runs, runs[1:]):
             part = table.slice(a, b - a)
-            ids, versions = part.column("id").to_numpy(), part.column("version").to_numpy()
-            first = [from_planes([x], "<i4") for x in part.column("first").to_pylist()]
-            count = from_planes_each(part.column("count").to_pylist())
+            kinds = {"id": "<i8", "version": "<i8", "first": "<i4", "count": "<i4"}
+            ids, versions, first, count = (from_planes(part.column(c).to_pylist(), k) for c, k in kinds.items())
+            first, count = first.astype(np.int64), count.astype(np.int64)
+            line = np.flatnonzero(count < 0)
+            yield _spans(ids[line], versions[line], first[line], first[line] - count[line])
+
+            ids, versions, first, count = (c[count > 0] for c in (ids, versions, first, count))
             data = np.frombuffer(b"".join(part.column("parts").to_pylist()), np.uint8)
-            row = np.repeat(np.arange(len(ids)), [len(f) for f in first])
-            first, count = np.concatenate(first).astype(np.int64), np.concatenate(count).astype(np.int64)
             size = count - 1 + MATCH_BYTES
-            base = np.cumsum(size) - size
             piece = np.repeat(np.arange(len(first)), count)
             step = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-            found = np.flatnonzero(earlier_matches(ids[row[piece]], base[piece] + step, data))
-            # Neighbouring starts make one span.
-            start, owner = (first[piece] + step)[found], row[piece][found]
-            order = np.lexsort((start, owner))
-            start, owner = start[order], owner[order]
-            new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (start[1:] > start[:-1] + 1)]) if len(start) else np.zeros(0, bool)
-            begin = np.flatnonzero(new)
-            end = np.append(begin[1:], len(start)) - 1 if len(begin) else begin
-            owners = owner[begin]
-            yield pa.record_batch(
-                [pa.array(ids[owners]), pa.array(versions[owners]), pa.array(start[begin]), pa.array(start[end] + MATCH_BYTES)],
-                ["id", "version", "begin", "end"],
-            )
-
-
-def from_planes_each(data: list[bytes]) -> list[np.ndarray]:
-    return [from_planes([d], "<i4") for d in data]
-
-
-def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts, sizes = (from_planes_each(batch.column(c).to_pylist()) for c in ("first", "count"))
-        n = [len(s) for s in starts]
-        ids, versions = (np.repeat(batch.column(c).to_numpy(), n) for c in ("id", "version"))
-        start = np.concatenate([*starts, np.zeros(0, "<i4")]).astype(np.int64)
-        size = np.concatenate([*sizes, np.zeros(0, "<i4")])
-        yield pa.record_batch([pa.array(ids), pa.array(versions), pa.array(start), pa.array(start + size)], ["id", "version", "begin", "end"])
+            found = earlier_matches(ids[piece], (np.cumsum(size) - size)[piece] + step, data)
+            # Neighbouring starts in one piece make one span.
+            at = np.flatnonzero(found)
+            new = np.ones(len(at), bool)
+            new[1:] = (at[1:] != at[:-1] + 1) | (piece[at[1:]] != piece[at[:-1]])
+            begin, end = at[new], at[np.append(new[1:], True)] if len(at) else at
+            owner = piece[begin]
+            yield _spans(ids[owner], versions[owner], first[owner] + step[begin], first[owner] + step[end] + MATCH_BYTES)
+
+
+def _spans(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(c) for c in columns], ["id", "version", "begin", "end"])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -258,13 +266,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = grouped(marks.mapInArrow(_shared(n), f"bucket long, {packed}"))
     known = written(shared.mapInArrow(_by_document, "id long, anchors binary, lines binary, sizes binary, hashes binary"), "marks")
     joined = texts.withColumn("version", F.xxhash64("text")).join(known, "id")
-    pieces = written(
-        joined.mapInArrow(_suffixes(n), "bucket long, id long, version long, first binary, count binary, parts binary"), "suffixes"
-    )
-    spans = "id long, version long, begin long, end long"
-    return grouped(pieces.where("bucket >= 0")).mapInArrow(_matches, spans).unionAll(
-        pieces.where("bucket < 0").mapInArrow(_settled, spans)
-    )
+    suffixes = joined.mapInArrow(_suffixes(n), "bucket long, id binary, version binary, first binary, count binary, parts binary")
+    return grouped(suffixes).mapInArrow(_matches, "id long, version long, begin long, end long")
 
 
 def drop_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
