@@ -9,21 +9,28 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 
-MAX_WORDS_KEPT = 1_000_000
+MAX_WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 200
 #: Texts that may stand between two words when many are encoded as one.
 MARKS = ("\n", " \x01")
 TEXTS_AT_ONCE = 64
 #: Words made of these parts are never merged across them: letters, marks and single newlines.
-PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[.,;:!?]+|\n")
-PLAIN = re.compile(r"(?:[A-Za-zÀ-ÖØ-öø-ÿ.,;:!?]|\n(?!\n))+")
+MARKS_IN_WORDS = r"!-&(-/:-@\[-`{-~"  # of ASCII, all but the apostrophe
+PARTS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+|[{MARKS_IN_WORDS}]+|\n")
+PLAIN = re.compile(rf"(?:[A-Za-zÀ-ÖØ-öø-ÿ{MARKS_IN_WORDS}]|\n(?!\n))+")
 _loaded: dict[str, WordEncoder] = {}
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use every core
@@ -37,6 +44,10 @@ class WordEncoder:
             (m, ids[1]) for m in MARKS if len(ids := self._encode([f" a{m} a"])[0]) == 3 and ids[0] == ids[2]
         )
 
+        normalizer = self.tokenizer.normalizer
+        self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self.before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # what stands for the space
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -50,21 +61,34 @@ class WordEncoder:
             data = ids.tobytes()
             yield from (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
 
+    def _merge(self, parts: list[str], kept: dict[str, bytes], before: str) -> list[str]:
+        """Keep the ids of ASCII words, which can go to the merges as they are; returns the other parts."""
+        merge, lower = self.tokenizer.model.tokenize, self.lower
+        other = []
+        for part in parts:
+            if part.isascii() and part.isalpha():
+                kept[part] = pack_ids([t.id for t in merge(before + (part.lower() if lower else part))])
+            else:
+                other.append(part)
+        return other
+
     def _learn(self, words: list[str]) -> None:
         """Keep the ids of words that follow a space, built from their parts where they have plain ones."""
         parts = {w: PARTS.findall(w) for w in words if PLAIN.fullmatch(w)}
         heads = [h for h in dict.fromkeys(p[0] for p in parts.values()) if h not in self.kept and h != "\n"]
+        heads = self._merge(heads, self.kept, self.before)
         self.kept.update(zip(heads, self._ids_of_each(heads, " "), strict=True))
         tails = [t for t in dict.fromkeys(t for p in parts.values() for t in p[1:]) if t not in self.inner]
+        tails = self._merge(tails, self.inner, "")
         lines = [t for t in tails if t == "\n"]
         tails = [t for t in tails if t != "\n"]
         self.inner.update(zip(tails, self._ids_of_each(tails, ""), strict=True))
-        self.inner.update({t: np.array(self._encode([t])[0], "<u4").tobytes() for t in lines})
+        self.inner.update({t: pack_ids(self._encode([t])[0]) for t in lines})
         for word, (head, *tail) in parts.items():
             self.kept[word] = self.kept[head] + b"".join([self.inner[t] for t in tail]) if tail else self.kept[head]
         other = [w for w in words if w not in parts]
         for word, ids in zip(other, self._encode([f" {w}" for w in other]), strict=True):
-            self.kept[word] = np.array(ids, "<u4").tobytes()
+            self.kept[word] = pack_ids(ids)
 
     def _new(self, words: list[str]) -> list[str]:
         return [w for w in dict.fromkeys(words) if w not in self.kept]
@@ -82,9 +106,9 @@ class WordEncoder:
                 try:
                     ids = b"".join([kept[w] for w in rest])
                 except KeyError:  # a run of white space
-                    yield np.array(self._encode([" ".join([first, *rest])])[0], "<u4").tobytes()
+                    yield pack_ids(self._encode([" ".join([first, *rest])])[0])
                 else:
-                    yield np.array(self._encode([first])[0], "<u4").tobytes() + ids if first else ids
+                    yield pack_ids(self._encode([first])[0]) + ids if first else ids
 
 
 def encoder(path: str) -> WordEncoder:
