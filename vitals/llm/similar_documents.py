@@ -31,8 +31,8 @@ from vitals.llm.scratch import written
 RANGES = 128
 #: Shingles in more than this share of the documents are put last in the order of rarity.
 FREQUENT_SHARE = 2e-4
-TOKENS_COUNTED_AT_ONCE = 8_000_000
-BLOCK_SHINGLES = 10_000_000
+TOKENS_COUNTED_AT_ONCE = 3_000_000
+BLOCK_SHINGLES = 1_000_000
 BROADCAST_IDS = 2_000_000
 #: Weight of probing against merging when lists are divided into short and long.
 PROBE_COST = 0.0085
