@@ -147,8 +147,8 @@ def pack(
 
         def examples() -> Iterator[Iterator[tuple]]:
             for batch in batches:
-                ids, texts, prompts = (c.to_pylist() for c in batch.columns)
-                for doc, before, ids in zip(ids, words.encode(prompts), words.encode(texts), strict=True):
+                numbers, texts, prompts = batch.columns
+                for doc, before, ids in zip(numbers.to_pylist(), words.encode(prompts), words.encode(texts), strict=True):
                     all_ids = np.append(np.frombuffer(before + ids, "<u4"), np.uint32(END_ID))
                     yield packer.add(Example(doc, all_ids, 0, len(before) // 4))
             yield packer.finish()

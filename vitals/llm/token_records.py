@@ -92,7 +92,7 @@ def write_token_records(
         words = encoder(tokenizer_path)
         for batch in batches:
             out, size = [], 0
-            for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1).to_pylist()), strict=True):
+            for doc, ids in zip(batch.column(0).to_pylist(), words.encode(batch.column(1)), strict=True):
                 payload = pack_document(doc, np.append(np.frombuffer(ids, "<u4"), END_ID).astype(kind))
                 out.append(frame(payload))
                 size += len(payload)

@@ -1,8 +1,9 @@
 """Token ids of whole texts from a tokenizer file, encoding each distinct word once.
 
 The byte-pair tokenizers used here never merge across a single space that stands between two characters
-that aren't white space.  So a text without other runs of spaces is encoded word by word, and a word's
-ids are kept for the next time it comes up.  Any other text is encoded whole.  Both give the same ids.
+that aren't white space.  So a text without other runs of spaces is encoded word by word: its words are
+looked up by hash among those seen before, for many texts at once, and only new ones go to the tokenizer.
+Any other text is encoded whole.  Both give the same ids.
 """
 
 from __future__ import annotations
@@ -13,16 +14,20 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-MAX_WORDS_KEPT = 600_000
-WORDS_AT_ONCE = 200
-#: Texts that may stand between two words when many are encoded as one.
-MARKS = ("\n", " \x01")
-TEXTS_AT_ONCE = 64
+from vitals.llm import textarrays as ta
+
+MAX_WORDS_KEPT = 1_500_000
+MAX_PARTS_KEPT = 100_000
+BLOCK_BYTES = 4 << 20
 #: Words made of these parts are never merged across them: letters, marks and single newlines.
 MARKS_IN_WORDS = r"!-&(-/:-@\[-`{-~"  # of ASCII, all but the apostrophe
 PARTS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+|[{MARKS_IN_WORDS}]+|\n")
 PLAIN = re.compile(rf"(?:[A-Za-zÀ-ÖØ-öø-ÿ{MARKS_IN_WORDS}]|\n(?!\n))+")
+
+#: Bytes that may begin white space; a space before one of them can be part of a longer run.
+_MAY_BE_WHITE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _loaded: dict[str, WordEncoder] = {}
 
 
@@ -38,77 +43,98 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.kept: dict[str, bytes] = {}  # ids of words after a space
-        self.inner: dict[str, bytes] = {}  # ids of parts within words
-        self.mark, self.mark_id = next(
-            (m, ids[1]) for m in MARKS if len(ids := self._encode([f" a{m} a"])[0]) == 3 and ids[0] == ids[2]
-        )
-
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # what stands for the space
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ids_of_each(self, pieces: list[str], space: str) -> Iterator[bytes]:
-        """The ids of pieces that don't hold the mark, each read as if it stood after ``space``."""
-        between = self.mark + (space or self.mark[1:] and " ")
-        for i in range(0, len(pieces), WORDS_AT_ONCE):
-            group = pieces[i : i + WORDS_AT_ONCE]
-            ids = np.array(self._encode([space + between.join(group) + self.mark])[0], "<u4")
-            ends = (np.flatnonzero(ids == self.mark_id) * 4).tolist()
-            data = ids.tobytes()
-            yield from (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))
-
-    def _merge(self, parts: list[str], kept: dict[str, bytes], before: str) -> list[str]:
-        """Keep the ids of ASCII words, which can go to the merges as they are; returns the other parts."""
-        merge, lower = self.tokenizer.model.tokenize, self.lower
-        other = []
-        for part in parts:
-            if part.isascii() and part.isalpha():
-                kept[part] = pack_ids([t.id for t in merge(before + (part.lower() if lower else part))])
+        self.parts: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # The words seen so far: their hashes in ascending order, and where the ids of each stand.
+        self.hashes = np.zeros(0, np.uint64)
+        self.begin, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, "<u4")
+
+    def encode_text(self, text: str) -> bytes:
+        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _part(self, part: str) -> bytes:
+        """The ids of a word part, which has a space before it or not."""
+        if part not in self.parts:
+            if len(self.parts) > MAX_PARTS_KEPT:
+                self.parts.clear()
+            word = part.removeprefix(" ")
+            if word.isascii() and word.isalpha():
+                # Such a word is ready for the merges, so the steps before them can be left out.
+                ready = (self.before if word != part else "") + (word.lower() if self.lower else word)
+                self.parts[part] = pack_ids([t.id for t in self.tokenizer.model.tokenize(ready)])
             else:
-                other.append(part)
-        return other
-
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of words that follow a space, built from their parts where they have plain ones."""
-        parts = {w: PARTS.findall(w) for w in words if PLAIN.fullmatch(w)}
-        heads = [h for h in dict.fromkeys(p[0] for p in parts.values()) if h not in self.kept and h != "\n"]
-        heads = self._merge(heads, self.kept, self.before)
-        self.kept.update(zip(heads, self._ids_of_each(heads, " "), strict=True))
-        tails = [t for t in dict.fromkeys(t for p in parts.values() for t in p[1:]) if t not in self.inner]
-        tails = self._merge(tails, self.inner, "")
-        lines = [t for t in tails if t == "\n"]
-        tails = [t for t in tails if t != "\n"]
-        self.inner.update(zip(tails, self._ids_of_each(tails, ""), strict=True))
-        self.inner.update({t: pack_ids(self._encode([t])[0]) for t in lines})
-        for word, (head, *tail) in parts.items():
-            self.kept[word] = self.kept[head] + b"".join([self.inner[t] for t in tail]) if tail else self.kept[head]
-        other = [w for w in words if w not in parts]
-        for word, ids in zip(other, self._encode([f" {w}" for w in other]), strict=True):
-            self.kept[word] = pack_ids(ids)
-
-    def _new(self, words: list[str]) -> list[str]:
-        return [w for w in dict.fromkeys(words) if w not in self.kept]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+                self.parts[part] = self.encode_text(part)
+        return self.parts[part]
+
+    def _word(self, word: str, space: str) -> bytes:
+        if not PLAIN.fullmatch(word) or word[0] == "\n":
+            return self.encode_text(space + word)
+        first, *rest = PARTS.findall(word)
+        return self._part(space + first) + b"".join([self._part(p) for p in rest])
+
+    def _learn(self, hashes: np.ndarray, words: list[str], after_space: list[bool]) -> None:
+        found = [self._word(w, " " if s else "") for w, s in zip(words, after_space, strict=True)]
+        length = np.array([len(f) // 4 for f in found], np.int64)
+        begin = len(self.ids) + np.cumsum(length) - length
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.begin = np.concatenate([self.begin, begin])[order]
+        self.length = np.concatenate([self.length, length])[order]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        for i in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [(t or "").split(" ") for t in texts[i : i + TEXTS_AT_ONCE]]
-            if len(self.kept) + len(self.inner) > MAX_WORDS_KEPT:
-                self.kept.clear()
-                self.inner.clear()
-            self._learn([w for w in self._new([w for s in split for w in s[1:]]) if w and not w[0].isspace()])
-            kept = self.kept
-            for first, *rest in split:
-                try:
-                    ids = b"".join([kept[w] for w in rest])
-                except KeyError:  # a run of white space
-                    yield pack_ids(self._encode([" ".join([first, *rest])])[0])
-                else:
-                    yield pack_ids(self._encode([first])[0]) + ids if first else ids
+        for block in ta.blocks(texts, BLOCK_BYTES):
+            yield from self._encode_block(block)
+
+    def _encode_block(self, block: ta.Block) -> Iterator[bytes]:
+        data, bounds = block.data, block.bounds
+        space = data == 0x20
+        edge = np.zeros(len(data) + 1, bool)
+        edge[bounds] = True
+        following = np.append(data[1:], 0)
+        odd = np.flatnonzero(space & (_MAY_BE_WHITE[following] | edge[1:]))
+        whole = np.zeros(block.count, bool)
+        whole[block.owner(odd)] = True
+
+        first, last = ~space, ~space
+        first[1:] &= space[:-1] | edge[1:-1]
+        last[:-1] &= space[1:] | edge[1:-1]
+        starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        owner = block.owner(starts)
+        keep = ~whole[owner]
+        starts, ends, owner = starts[keep], ends[keep], owner[keep]
+        after_space = starts > bounds[owner]
+        hashes = block.span_hashes(starts, ends) ^ after_space.astype(np.uint64)
+
+        distinct, example, number = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > MAX_WORDS_KEPT:
+            self._forget()
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        if len(self.hashes):
+            new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != distinct
+        if new.any():
+            raw, show = data.tobytes(), example[new]
+            words = [raw[a:b].decode() for a, b in zip(starts[show].tolist(), ends[show].tolist())]
+            self._learn(distinct[new], words, after_space[show].tolist())
+            at = np.searchsorted(self.hashes, distinct)
+        length = self.length[at][number]
+        until = np.cumsum(length)
+        ids = self.ids[np.arange(until[-1] if len(until) else 0) + np.repeat(self.begin[at][number] - until + length, length)]
+        cuts = np.append(0, until)[np.searchsorted(owner, np.arange(block.count + 1))].tolist()
+        for i in range(block.count):
+            if whole[i]:
+                yield self.encode_text(data[bounds[i] : bounds[i + 1]].tobytes().decode())
+            else:
+                yield ids[cuts[i] : cuts[i + 1]].tobytes()
 
 
 def encoder(path: str) -> WordEncoder:
