@@ -1,10 +1,7 @@
-"""Hand-computed results for one small export, built as raw rows by the test.
+"""Results worked out by hand for one small export.
 
-The export (made up for the test) holds two step samples, one heart rate, HRV, VO2 max,
-body mass, walking speed, a deep and a REM sleep segment across midnight at
--06:00, respiratory rate, SpO2 stored as 97, active energy, a blood-pressure
-record of an unknown type, one running workout in minutes and one activity
-summary, all on 2024-03-15.
+The export is made up for these tests.  Its owner lives at +02:00 and wears a watch beside a phone, so that
+local and UTC days differ, two devices add up, and weeks begin on a Monday within the data.
 """
 
 from __future__ import annotations
@@ -18,205 +15,148 @@ from vitals.operators import insights, labs, reports, series
 from vitals.operators.records import Ingest
 from vitals.sources.tables import RAW_SCHEMAS
 
-SUBJECT = "subj-x"
-T = "2024-03-15 {} -0600"
+OWNER = "subj-north"
+SUNDAY, MONDAY = dt.date(2023, 6, 4), dt.date(2023, 6, 5)
 
 
-def _record(type_suffix, value, start, end=None, unit="count", prefix="HKQuantityTypeIdentifier"):
-    return dict(type=prefix + type_suffix, source_name="Watch", unit=unit, value=value,
-                start_date=T.format(start) if len(start) == 8 else start,
-                end_date=(T.format(end) if end and len(end) == 8 else end) or (T.format(start) if len(start) == 8 else start))
+def _at(day: int, time: str) -> str:
+    return f"2023-06-{day:02} {time}:00 +0200"
+
+
+def _quantity(kind: str, value: str, day: int, time: str, unit: str = "count", source: str = "Watch") -> dict:
+    at = _at(day, time)
+    return dict(type=f"HKQuantityTypeIdentifier{kind}", value=value, unit=unit, source_name=source, start_date=at, end_date=at)
+
+
+def _sleep(stage: str, start: str, end: str) -> dict:
+    return dict(type="HKCategoryTypeIdentifierSleepAnalysis", value=f"HKCategoryValueSleepAnalysis{stage}",
+                source_name="Watch", start_date=start, end_date=end)
 
 
 RECORDS = [
-    _record("StepCount", "45", "08:30:00", "08:31:00"),
-    _record("StepCount", "23", "08:31:00", "08:32:00"),
-    _record("HeartRate", "72", "08:30:00", unit="count/min"),
-    _record("HeartRateVariabilitySDNN", "42.5", "08:00:00", unit="ms"),
-    _record("VO2Max", "38.2", "09:00:00", unit="mL/min·kg"),
-    _record("BodyMass", "155", "07:00:00", unit="lb"),
-    _record("WalkingSpeed", "3.2", "08:30:00", "08:31:00", unit="mi/hr"),
-    dict(type="HKCategoryTypeIdentifierSleepAnalysis", source_name="Watch", unit=None,
-         value="HKCategoryValueSleepAnalysisAsleepDeep", start_date="2024-03-14 23:30:00 -0600",
-         end_date="2024-03-15 00:15:00 -0600"),
-    dict(type="HKCategoryTypeIdentifierSleepAnalysis", source_name="Watch", unit=None,
-         value="HKCategoryValueSleepAnalysisAsleepREM", start_date=T.format("00:15:00"), end_date=T.format("01:00:00")),
-    _record("RespiratoryRate", "14.5", "01:00:00", unit="count/min"),
-    _record("OxygenSaturation", "97", "01:00:00", unit="%"),
-    _record("ActiveEnergyBurned", "250", "08:00:00", "09:00:00", unit="kcal"),
-    _record("BloodPressureSystolic", "120", "07:00:00", unit="mmHg"),
+    _quantity("StepCount", "1200", 4, "10:00"), _quantity("StepCount", "300", 4, "10:00", source="Phone"),
+    _quantity("StepCount", "2500", 5, "00:30"),  # still Sunday in UTC
+    _quantity("StepCount", "800", 5, "09:00"), _quantity("StepCount", "n/a", 5, "09:10"),
+    *(_quantity("HeartRate", v, 5, "11:00") for v in ("61", "95", "84")),
+    *(_quantity("HeartRateVariabilitySDNN", v, d, "07:00") for v, d in (("30", 4), ("50", 4), ("61", 5))),
+    _quantity("BasalEnergyBurned", "1500", 4, "12:00"), _quantity("ActiveEnergyBurned", "410", 4, "12:00"),
+    _quantity("ActiveEnergyBurned", "90", 4, "18:00"),
+    _quantity("OxygenSaturation", "0.5", 5, "04:00"), _quantity("OxygenSaturation", "0.75", 5, "04:30"),
+    _quantity("BodyMass", "70", 5, "08:00", unit="kg"),
+    _quantity("WalkingSpeed", "4.25", 5, "09:00"), _quantity("WalkingSpeed", "4.75", 5, "17:00"),
+    _quantity("FlightsClimbed", "6", 5, "17:05"),  # of no known table
+    _sleep("InBed", _at(4, "22:00"), _at(5, "06:30")), _sleep("AsleepCore", _at(4, "22:30"), _at(5, "02:00")),
+    _sleep("AsleepREM", _at(5, "02:00"), _at(5, "03:00")),
 ]
 
 
+def _frame(spark, name: str, rows: list[dict]):
+    schema = RAW_SCHEMAS[name]
+    return spark.createDataFrame([Row(**{f.name: r.get(f.name) for f in schema.fields}) for r in rows], schema)
+
+
+def _ingest(spark, records, workouts=(), summaries=()) -> Ingest:
+    base = dict(export_id=31, subject_id=OWNER)
+    manifest = dict(base, file_path=f"incoming/2023/06/{OWNER}/export.xml", export_date=_at(7, "20:00"),
+                    received_at=dt.datetime(2023, 6, 8), size_bytes=4321, tail_text="</HealthData>")
+    return Ingest(*(
+        _frame(spark, name, [base | r for r in rows])
+        for name, rows in (("exports", [manifest]), ("health_records", records), ("workout_elements", workouts),
+                           ("activity_summaries", summaries))
+    ))
+
+
 @pytest.fixture(scope="module")
-def tables(spark):
-    def frame(name, rows):
-        schema = RAW_SCHEMAS[name]
-        full = [{f.name: r.get(f.name) for f in schema.fields} for r in rows]
-        return spark.createDataFrame([Row(**r) for r in full], schema)
-
-    base = {"export_id": 1, "subject_id": SUBJECT}
-    exports = frame("exports", [dict(base, file_path=f"incoming/2024/03/{SUBJECT}/export.xml", archive_member=None,
-                                     export_date="2024-03-16 10:00:00 -0600",
-                                     received_at=dt.datetime(2024, 3, 16, 17, 0), size_bytes=1000,
-                                     tail_text="</HealthData>\n")])
-    records = frame("health_records", [dict(base, **r) for r in RECORDS])
-    workouts = frame("workout_elements", [dict(base, workout_activity_type="HKWorkoutActivityTypeRunning",
-                                               duration="30.5", duration_unit="min", total_distance="5.2",
-                                               total_energy_burned="320", source_name="Watch",
-                                               start_date=T.format("09:00:00"), end_date=T.format("09:30:30"))])
-    summaries = frame("activity_summaries", [dict(base, date_components="2024-03-15", active_energy_burned="520.3",
-                                                  active_energy_burned_goal="500", apple_exercise_time="45",
-                                                  apple_exercise_time_goal="30", apple_stand_hours="12",
-                                                  apple_stand_hours_goal="12")])
-    ingest = Ingest(exports, records, workouts, summaries)
-    return {
-        "ingest": ingest,
-        "samples": ingest.typed_records(current=True),
-        "workouts": ingest.typed_workouts(),
-        "activity": ingest.typed_activity_summary(),
-    }
-
-
-def _rows(df):
-    return [r.asDict() for r in df.drop("subject_id").collect()]
-
-
-def test_counts(tables):
-    counts = {(r.outcome, r.table_name): r.n for r in tables["ingest"].counts().collect()}
-    assert sum(n for (o, _), n in counts.items() if o == "accepted") == 14
-    assert counts[("skipped", None)] == 1
-    assert ("rejected", None) not in counts
-
-
-def test_selective_load_is_inclusive_on_raw_text(tables):
-    kept = tables["ingest"].selective("2024-03-15", [])
-    assert kept.count() == 13
-    only_steps = tables["ingest"].selective("", ["step_counts"])
-    assert only_steps.count() == 2
-
-
-def test_daily_series(tables):
-    s = tables["samples"]
-    day = dt.date(2024, 3, 15)
-    assert _rows(series.dashboard_steps(s)) == [dict(date=day, total_steps=68.0, r7=68.0, r30=68.0)]
-    assert _rows(series.daily_heart_rate(s)) == [dict(date=day, min_bpm=72.0, avg_bpm=72.0, max_bpm=72.0,
-                                                      sample_count=1)]
-    assert _rows(series.hrv_trends(s)) == [dict(date=day, daily_avg_ms=42.5, rolling_7d=42.5, rolling_30d=42.5)]
-    assert _rows(series.daily_energy(s)) == [dict(date=day, active_kcal=250.0, basal_kcal=None)]
-    assert _rows(series.dashboard_spo2(s)) == [dict(date=day, min=9700.0, avg=9700.0)]
-    assert _rows(series.dashboard_vo2(s)) == [dict(date=day, v=38.2)]
-    assert _rows(series.dashboard_weight(s)) == [dict(date=day, v=155.0)]
-    assert _rows(series.dashboard_walking_speed(s)) == [dict(date=day, v=3.2)]
-    assert _rows(series.dashboard_respiratory_rate(s)) == [dict(date=day, v=14.5)]
-    for empty in (series.daily_distance, series.dashboard_rhr, series.dashboard_walking_asymmetry,
-                  series.dashboard_bodyfat):
-        assert empty(s).count() == 0
-
-
-def test_sleep(tables):
-    s = tables["samples"]
-    summary = _rows(series.sleep_sessions_summary(s))
-    assert summary == [dict(night_of=dt.date(2024, 3, 15), sleep_onset=dt.datetime(2024, 3, 15, 5, 30),
-                            wake_time=dt.datetime(2024, 3, 15, 7, 0), total_sleep_seconds=5400.0,
-                            total_in_bed_seconds=None, deep_seconds=2700.0, rem_seconds=2700.0)]
-    assert _rows(series.dashboard_sleep(s)) == [dict(date=dt.date(2024, 3, 15), total=1.5, deep=0.75, rem=0.75)]
-
-
-def test_weekly_series(tables):
-    ex = _rows(series.dashboard_exercise(tables["activity"]))
-    assert ex == [dict(date=dt.date(2024, 3, 11), v=45.0)]
-    z = _rows(series.dashboard_hrzones(tables["workouts"]))
-    assert z[0]["date"] == dt.date(2024, 3, 11)
-    assert z[0]["z2"] == pytest.approx(30.5 / 60 * 0.4)
-    assert z[0]["z4"] == pytest.approx(30.5 / 60 * 0.1)
-
-
-def test_scorecard_and_summary(tables):
-    s = tables["samples"]
-    card = _rows(series.dashboard_scorecard(s))
-    assert len(card) == 1 and card[0]["hr"] is None and card[0]["steps"] == 68.0 and card[0]["spo2_min"] == 9700.0
-    latest = reports.latest_reading(series.vo2_readings(s), series.bodyfat_readings(s))
-    summary = reports.health_summary(
-        series.dashboard_scorecard(s), latest, reports.recent_exercise_avg(series.dashboard_exercise(tables["activity"])),
-        "2024-03-20", 30,
-    )
-    got = {r.metric: r.value for r in summary.collect()}
-    assert got["daily_steps"] == 68.0 and got["sleep_hours"] == 1.5 and got["vo2_max"] == 38.2
-    assert got["exercise_min_per_week"] == 45.0 and got["resting_hr_bpm"] is None and got["body_fat_pct"] is None
+def ingest(spark):
+    ride = dict(workout_activity_type="HKWorkoutActivityTypeCycling", duration="90", duration_unit="min", source_name="Watch",
+                start_date=_at(5, "16:00"), end_date=_at(5, "17:30"))
+    rings = [dict(date_components=f"2023-06-{d:02}", apple_exercise_time=m) for d, m in ((4, "20"), (5, "35"), (6, "40"))]
+    return _ingest(spark, RECORDS, [ride], rings)
 
 
-def test_rolling_means_count_rows_not_days(spark):
-    rows = [("a", dt.datetime(2024, 1, d, 12), float(v)) for d, v in zip([1, 2, 3, 5, 9], [1000, 1100, 1200, 1300, 1400])]
-    samples = spark.createDataFrame(rows, "subject_id string, start_date timestamp, value double").selectExpr(
-        "subject_id", "'step_counts' AS table_name", "CAST(NULL AS STRING) AS kind", "start_date", "value"
-    )
-    got = [(r.r7, r.r30) for r in series.dashboard_steps(samples).orderBy("date").collect()]
-    assert got == [(1000.0, 1000.0), (1050.0, 1050.0), (1100.0, 1100.0), (1150.0, 1150.0), (1200.0, 1200.0)]
+@pytest.fixture(scope="module")
+def samples(ingest):
+    return ingest.typed_records(current=True)
+
+
+def _rows(df) -> list[tuple]:
+    return sorted(tuple(r) for r in df.drop("subject_id").collect())
+
+
+def test_every_element_is_counted_once(ingest):
+    counts = {}
+    for r in ingest.counts().collect():
+        counts[r.outcome] = counts.get(r.outcome, 0) + r.n
+    assert counts == {"accepted": 25, "rejected": 1, "skipped": 1}
 
 
-def test_walking_speed_mean_per_day(spark):
-    rows = [("a", dt.datetime(2024, 1, 1, 8), 3.2), ("a", dt.datetime(2024, 1, 1, 18), 3.4)]
-    samples = spark.createDataFrame(rows, "subject_id string, start_date timestamp, value double").selectExpr(
-        "subject_id", "'walking_metrics' AS table_name", "'speed' AS kind", "start_date", "value"
+def test_since_compares_the_raw_text(ingest):
+    assert ingest.selective("2023-06-05", ["step_counts"]).count() == 2
+    assert ingest.selective("", ["step_counts"]).count() == 4
+
+
+def test_daily_series(samples):
+    assert _rows(series.dashboard_steps(samples)) == [(SUNDAY, 4000.0, 4000.0, 4000.0), (MONDAY, 800.0, 2400.0, 2400.0)]
+    assert _rows(series.daily_heart_rate(samples)) == [(MONDAY, 61.0, 80.0, 95.0, 3)]
+    assert _rows(series.hrv_trends(samples)) == [(SUNDAY, 40.0, 40.0, 40.0), (MONDAY, 61.0, 50.5, 50.5)]
+    assert _rows(series.daily_energy(samples)) == [(SUNDAY, 500.0, 1500.0)]
+    assert _rows(series.dashboard_spo2(samples)) == [(MONDAY, 50.0, 62.5)]
+    assert _rows(series.dashboard_walking_speed(samples)) == [(MONDAY, 4.5)]
+    assert series.dashboard_weight(samples).first().v == pytest.approx(154.32, abs=0.01)
+    assert series.dashboard_bodyfat(samples).count() == 0
+
+
+def test_sleep_belongs_to_the_day_on_which_a_segment_starts(samples):
+    first, second = sorted(series.sleep_sessions_summary(samples).collect(), key=lambda r: r.night_of)
+    assert (first.night_of, first.sleep_onset, first.wake_time) == (SUNDAY, dt.datetime(2023, 6, 4, 20), dt.datetime(2023, 6, 5, 4, 30))
+    assert (first.total_sleep_seconds, first.total_in_bed_seconds, first.rem_seconds) == (12600.0, 30600.0, None)
+    assert (second.night_of, second.total_sleep_seconds, second.rem_seconds) == (MONDAY, 3600.0, 3600.0)
+    local = series.dashboard_sleep(samples, tz="+02:00").collect()
+    assert {r.date: r.total for r in local} == {SUNDAY: 3.5, MONDAY: 1.0}
+
+
+def test_weeks_begin_on_monday(ingest):
+    assert _rows(series.dashboard_exercise(ingest.typed_activity_summary())) == [(dt.date(2023, 5, 29), 20.0), (MONDAY, 75.0)]
+    zones = series.dashboard_hrzones(ingest.typed_workouts()).first()
+    assert (zones.date, zones.z2, zones.z4) == (MONDAY, pytest.approx(0.6), pytest.approx(0.15))
+
+
+def test_health_summary(ingest, samples):
+    latest = reports.latest_reading(series.vo2_readings(samples), series.bodyfat_readings(samples))
+    weekly = reports.recent_exercise_avg(series.dashboard_exercise(ingest.typed_activity_summary()))
+    report = reports.health_summary(series.dashboard_scorecard(samples), latest, weekly, "2023-06-10", 14)
+    got = {r.metric: r.value for r in report.collect()}
+    assert got["daily_steps"] == 2400.0 and got["vo2_max"] is None and got["resting_hr_bpm"] is None
+    assert insights.steps_speed_correlation(samples).count() == 0  # one shared day is too few
+
+
+def test_rolling_means_count_rows_not_days(spark):
+    days = [1, 2, 4, 8, 16, 17, 29, 30]
+    rows = [("p", dt.datetime(2023, 4, d, 6), float(2**i)) for i, d in enumerate(days)]
+    frame = spark.createDataFrame(rows, "subject_id string, start_date timestamp, value double").selectExpr(
+        "subject_id", "'step_counts' AS table_name", "CAST(NULL AS STRING) AS kind", "start_date", "value"
     )
-    got = series.dashboard_walking_speed(samples).collect()
-    assert len(got) == 1 and got[0].v == pytest.approx(3.3)
+    last = max(series.dashboard_steps(frame).collect(), key=lambda r: r.date)
+    assert (last.r7, last.r30) == (pytest.approx(254 / 7), 255 / 8)
 
 
 def test_lab_rows(spark):
     raw = spark.createDataFrame(
-        [(1, "a", "2024-01-30", "Glucose", "79", "mg/dL", "70", "99", "<90", "72-85"),
-         (1, "a", "2024-01-30", "ALT", "25", "U/L", "0", "50", "<30", "<20"),
-         (1, "a", "2024-01-30", "glucose", "79", "mg/dL", None, None, None, None),
-         (2, "a", "2024-02-30", "ALT", "25", "U/L", "0", "50", "<30", "<20"),
-         (2, "a", "2024-01-31", "ALT", "<0.2", "U/L", "0", "50", "<30", "<20")],
+        [(5, "p", "2023-02-28", "Ferritin", "150", "ng/mL", "30", "140", None, "60-140"),
+         (5, "p", "2023-02-28", "ALT", "22", "U/L", "7", "41", None, "<24"),
+         (5, "p", "2023-02-29", "ALT", "22", "U/L", "7", "41", None, "<24"),
+         (6, "p", "2023-03-01", "ALT", "see note", "U/L", "7", "41", None, "<24")],
         "upload_id long, subject_id string, date string, test string, value string, unit string, ref_low string, "
         "ref_high string, longevity_target string, optimal string",
     )
     typed = labs.load_labs(raw)
-    assert typed.count() == 3
-    status = {r.test: r.status for r in labs.lab_status(typed).collect()}
-    assert status == {"Glucose": "green", "ALT": "red", "glucose": "green"}
-    panels = {r.test: r.panel for r in labs.lab_panels(typed).collect()}
-    assert panels == {"Glucose": "Metabolic Panel", "ALT": "Metabolic Panel", "glucose": "Other"}
-    hist = {r.test: r.range_position for r in labs.lab_history(typed).collect()}
-    assert hist == {"Glucose": "within", "ALT": "within", "glucose": None}
-
-
-def test_insights_need_enough_points(tables):
-    s = tables["samples"]
-    assert insights.vo2_year_end_projection(series.dashboard_vo2(s), "2024-12-31").count() == 0
-    assert insights.steps_speed_correlation(s).count() == 0
-    timing = insights.sleep_timing(s).collect()
-    # The night of 2024-03-14 (noon to noon): first start 05:30Z on the 15th is 1050 minutes after noon.
-    assert timing[0].nights == 1 and timing[0].bedtime_mean == 1050.0 and timing[0].bedtime_sd is None
-
-
-def test_reporting_zone_splits_the_night(tables):
-    """At -06:00 the deep segment starts on the 14th and the REM segment on the 15th."""
-    rows = sorted(_rows(series.dashboard_sleep(tables["samples"], tz="-06:00")), key=lambda r: r["date"])
-    assert rows == [dict(date=dt.date(2024, 3, 14), total=0.75, deep=0.75, rem=None),
-                    dict(date=dt.date(2024, 3, 15), total=0.75, deep=None, rem=0.75)]
-    card = series.dashboard_scorecard(tables["samples"], tz="Etc/GMT+6")
-    assert card.count() == 2
+    assert typed.count() == 2
+    assert {r.test: r.range_position for r in labs.lab_history(typed).collect()} == {"Ferritin": "above", "ALT": "within"}
+    assert {r.test: r.status for r in labs.lab_status(typed).collect()}["ALT"] == "green"
 
 
 def test_rows_naming_another_person_stay_out_of_that_persons_tables(spark):
-    def frame(name, rows):
-        schema = RAW_SCHEMAS[name]
-        return spark.createDataFrame([Row(**{f.name: r.get(f.name) for f in schema.fields}) for r in rows], schema)
-
-    exports = frame("exports", [dict(export_id=1, subject_id="subj-x", file_path="in/subj-x/export.xml",
-                                     export_date="2024-03-16 10:00:00 -0600", received_at=dt.datetime(2024, 3, 16),
-                                     size_bytes=10, tail_text="</HealthData>")])
-    # Made-up dirty rows: the second one names a person who does not own the export.
-    records = frame("health_records", [dict(export_id=1, subject_id="subj-x", **RECORDS[0]),
-                                       dict(export_id=1, subject_id="subj-y", **RECORDS[1])])
-    empty_w = frame("workout_elements", [])
-    empty_a = frame("activity_summaries", [])
-    ingest = Ingest(exports, records, empty_w, empty_a)
+    ingest = _ingest(spark, [RECORDS[0], RECORDS[1] | {"subject_id": "subj-other"}])
     assert ingest.typed_records().count() == 2
-    assert [r.subject_id for r in ingest.typed_records(current=True).collect()] == ["subj-x"]
-    counts = ingest.counts().collect()
-    assert [(r.subject_id, r.outcome, r.n) for r in counts] == [("subj-x", "accepted", 2)]
+    assert [r.subject_id for r in ingest.typed_records(current=True).collect()] == [OWNER]
+    assert [(r.subject_id, r.outcome, r.n) for r in ingest.counts().collect()] == [(OWNER, "accepted", 2)]

@@ -66,10 +66,14 @@ def test_every_scanned_element_is_accounted_for(spark, raw):
     assert counted == scanned
 
 
-def test_same_results_when_export_decisions_are_too_many_to_broadcast(spark, raw, monkeypatch):
-    from vitals.operators import records
-
-    expected = rows_of(series.daily_steps(_ingest(raw).typed_records(current=True)).collect())
-    monkeypatch.setattr(records, "BROADCAST_EXPORT_LIMIT", 0)
-    got = rows_of(series.daily_steps(_ingest(raw).typed_records(current=True)).collect())
-    assert got == expected
+def test_defining_a_query_runs_nothing(spark, small):
+    from vitals import jobs
+
+    spark.sparkContext.setJobGroup("definition", "queries that nobody reads")
+    try:
+        for query in (jobs.daily_steps, jobs.health_summary, jobs.metric_snapshot):
+            query(spark, small)
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup("definition")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not started

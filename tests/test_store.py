@@ -61,14 +61,23 @@ def test_replacing_one_subject_leaves_the_others(spark, tiny, scratch):
             assert after[subject] == n
 
 
-def test_resume_after_stops_and_a_half_written_batch(spark, tiny, scratch, expected):
+def test_resume_after_stops_and_a_half_written_batch(spark, tiny, scratch, expected, monkeypatch):
     store_root = f"{scratch}/store"
-    jobs.resume_ingest(spark, tiny, store_root=store_root, max_batches=1)
+    merge, runs = ingest_plan.merge_batch, []
+
+    def stopping_merge(*args, **options):
+        if runs:
+            raise RuntimeError("stopped")
+        runs.append(merge(*args, **options))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_plan, "merge_batch", stopping_merge)
+        with pytest.raises(RuntimeError):
+            jobs.resume_ingest(spark, tiny, store_root=store_root)
     store = Store(spark, store_root)
     # A batch that wrote data files and stopped before its commit: its rows must stay invisible.
     orphan_load = store.next_load_id()
     store.append("samples", jobs.stored_samples(spark, tiny).limit(50), orphan_load)
-    jobs.resume_ingest(spark, tiny, store_root=store_root, max_batches=1)
     got = rows_of(jobs.resume_ingest(spark, tiny, store_root=store_root).collect())
     assert got == expected
     counts = store.read("ingest_counts")
@@ -100,3 +109,25 @@ def test_compaction_keeps_exactly_the_visible_rows(spark, tiny, scratch, expecte
     assert rows_of(new.read("samples").collect()) == expected
     for name in ["workouts", "activity_summary", "record_rejects", "ingest_counts"]:
         assert rows_of(new.read(name).collect()) == rows_of(old.read(name).collect()), name
+
+
+def test_stream_over_a_folder_keeps_totals_through_a_stop_and_a_compaction(spark, tiny, scratch, monkeypatch):
+    import shutil
+
+    from vitals.streaming import stream_ingest
+
+    root, store_root = f"{scratch}/raw", f"{scratch}/store"
+    shutil.copytree(tiny, root, ignore=shutil.ignore_patterns("exports.parquet"))
+    spark.read.parquet(f"{tiny}/exports.parquet").repartition(3).write.parquet(f"{root}/exports.parquet")
+
+    def stop(*args):
+        raise RuntimeError("stopped between the samples and the totals")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream_ingest, "refresh_daily_steps", stop)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_daily_steps(spark, root, store_root=store_root)
+    expected = rows_of(jobs.daily_steps(spark, tiny).collect())
+    assert rows_of(jobs.stream_daily_steps(spark, root, store_root=store_root).collect()) == expected
+    compact = Store(spark, store_root).compact_into(f"{scratch}/compact")
+    assert rows_of(stream_ingest.stored_daily_steps(compact).collect()) == expected

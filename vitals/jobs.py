@@ -420,17 +420,16 @@ def reload_subjects(
 
 
 def resume_ingest(
-    spark: SparkSession, root: str, store_root: str | None = None, max_batches: int | None = None
+    spark: SparkSession, root: str, store_root: str | None = None
 ) -> DataFrame:
-    """Restartable ingest in arrival order, one batch per arrival day; returns the stored samples.
+    """Restartable ingest in arrival order, in a few batches; returns the stored samples.
 
     Run it again with the same ``store_root`` after a stop: processed exports are skipped.
     """
     raw = RawTables(spark, root)
     store = _store(spark, store_root)
     ingest_plan.resume_ingest(
-        store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries,
-        max_batches=max_batches,
+        store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries
     )
     return store.read("samples")
 
@@ -446,12 +445,10 @@ def _stream_store(spark: SparkSession, root: str, store_root: str | None, incomi
     """
     raw = RawTables(spark, root)
     store = _store(spark, store_root)
-    if incoming:
-        source, glob = incoming, None
-    else:
-        source, glob = root, "exports.parquet"
+    # The pattern makes the dataset one entry of the source, be it a file or a folder of part files.
+    source = incoming or f"{root}/[e]xports.parquet"
     stream_ingest.run_export_stream(
-        spark, source, store, raw.health_records, raw.workout_elements, raw.activity_summaries, path_glob=glob
+        spark, source, store, raw.health_records, raw.workout_elements, raw.activity_summaries
     )
     return store
 

@@ -94,6 +94,9 @@ def _table_schema(name: str) -> StructType:
     return StructType(cols)
 
 
+DAILY_STEPS_SCHEMA = StructType(_fields(("subject_id", S), ("date", DateType()), ("total_steps", DoubleType())))
+
+
 def bucket_of(subject: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(subject), F.lit(buckets)).cast("int")
 
@@ -197,10 +200,19 @@ class Store:
             "append"
         ).parquet(self.path(f"{name}_log"))
 
+    def _derived_loads(self, name: str) -> DataFrame:
+        log = self._read(f"{name}_log", StructType(_fields(("subject_id", S), ("load_id", L))))
+        return log.groupBy("subject_id").agg(F.max("load_id").alias("load_id"))
+
+    def outdated(self, name: str) -> DataFrame:
+        """People whose stored samples are newer than their rows of a derived table."""
+        derived = self._derived_loads(name).withColumnRenamed("load_id", "derived")
+        newer = F.col("derived").isNull() | (F.col("derived") < F.col("load_id"))
+        return self.current_loads().join(derived, "subject_id", "left").where(newer).select("subject_id")
+
     def read_derived(self, name: str, schema: StructType) -> DataFrame:
         full = StructType(schema.fields + [StructField("load_id", L, True), StructField("bucket", IntegerType(), True)])
-        log = self._read(f"{name}_log", StructType(_fields(("subject_id", S), ("load_id", L))))
-        live = log.groupBy("subject_id").agg(F.max("load_id").alias("load_id"))
+        live = self._derived_loads(name)
         data = self._read(name, full)
         return data.join(live, ["subject_id", "load_id"], "left_semi").select(*schema.fieldNames())
 
@@ -233,6 +245,8 @@ class Store:
         load_id = self.next_load_id()
         for name in TABLE_COLUMNS:
             new.append(name, self.read(name), load_id)
+        new.append_derived("daily_steps", self.read_derived("daily_steps", DAILY_STEPS_SCHEMA), load_id)
+        new.commit_derived("daily_steps", self._derived_loads("daily_steps"), load_id)
         new.append_derived("clinical_labs", self.read_labs(), load_id)
         new.commit_uploads(self.lab_uploads().select("upload_id", "subject_id").distinct(), load_id)
         new.commit(

@@ -9,7 +9,7 @@ tracked by the stream checkpoint and, for replays after a failure, by the store'
 processed-export log, which makes a replayed batch a no-op.
 
 ``stream_daily_steps`` keeps daily step totals current on the way: after each
-batch it recomputes the totals of exactly the people the batch replaced, from
+batch it recomputes the totals of everybody whose samples are newer, from
 their stored samples, and commits them as that person's new version, so days that
 lost all samples disappear.
 """
@@ -17,20 +17,12 @@ lost all samples disappear.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from vitals.operators import series
 from vitals.plans import ingest as ingest_plan
-from vitals.plans.store import Store
+from vitals.plans.store import DAILY_STEPS_SCHEMA, Store
 from vitals.sources.tables import EXPORTS_SCHEMA
 
-DAILY_STEPS_SCHEMA = StructType([
-    StructField("subject_id", StringType(), True),
-    StructField("date", DateType(), True),
-    StructField("total_steps", DoubleType(), True),
-])
-
-
 def refresh_daily_steps(store: Store, people: DataFrame, load_id: int) -> None:
     """Recompute and commit the daily step totals of ``people`` from their stored samples."""
     samples = store.read("samples").join(people.select("subject_id"), "subject_id", "left_semi")
@@ -52,26 +44,22 @@ def start_export_stream(
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     keep_daily_steps: bool = True,
-    path_glob: str | None = None,
 ):
     """Start the ingest stream over manifest files under ``incoming``; returns the ``StreamingQuery``.
 
     Runs with ``availableNow``: everything that has arrived is processed and the
     query stops; schedule it again (or use a processing-time trigger) for new files.
-    ``path_glob`` limits the stream to matching file names under ``incoming``.
     """
-    reader = spark.readStream.schema(EXPORTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    manifest = reader.parquet(incoming)
+    manifest = spark.readStream.schema(EXPORTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(incoming)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         pending = ingest_plan.pending_exports(store, batch)
-        load_id, replaced = ingest_plan.merge_batch(
+        load_id, _ = ingest_plan.merge_batch(
             store, pending, health_records, workout_elements, activity_summaries
         )
         if keep_daily_steps:
-            refresh_daily_steps(store, replaced, load_id)
+            # Also finds people whose samples were stored before a stop, but not their totals.
+            refresh_daily_steps(store, store.outdated("daily_steps"), load_id)
 
     return (
         manifest.writeStream.foreachBatch(merge)
