@@ -32,7 +32,7 @@ RANGES = 128
 #: Shingles in more than this share of the documents are put last in the order of rarity.
 FREQUENT_SHARE = 2e-4
 TOKENS_COUNTED_AT_ONCE = 3_000_000
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 3_000_000
 BROADCAST_IDS = 2_000_000
 #: Weight of probing against merging when lists are divided into short and long.
 PROBE_COST = 0.0085
@@ -99,6 +99,17 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     return np.sort(table.column("token").to_numpy().view(np.uint64))
 
 
+def _short(tokens: np.ndarray) -> bytes:
+    """The upper five bytes of each hash, which is enough to look for candidates."""
+    return (tokens >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    tokens = np.zeros((len(data) // 5, 8), np.uint8)
+    tokens[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return tokens.view(np.int64).ravel()
+
+
 def _profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Per document: size and hash of its set, its rarest shingles, and its counts per hash range."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
@@ -118,7 +129,7 @@ def _profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     counts = np.bincount((own >> np.uint64(57)).astype(int), minlength=RANGES)
                     rows.append((
                         n, int(ta.mix(own).sum().view(np.int64)), int(ta.mix(own ^ np.uint64(0xABCDEF)).sum().view(np.int64)),
-                        ordered[: n - (4 * n + 4) // 5 + 1 if n else 0].tobytes(), np.minimum(counts, 255).astype(np.uint8).tobytes(),
+                        _short(ordered[: n - (4 * n + 4) // 5 + 1 if n else 0]), np.minimum(counts, 255).astype(np.uint8).tobytes(),
                     ))
                 ids = batch.column(0).slice(block.first, block.count)
                 yield pa.record_batch([ids, *map(pa.array, zip(*rows))], ["id", "n", "hash", "check", "rarest", "ranges"])
@@ -132,7 +143,7 @@ def _profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("id").to_numpy()
-        tokens = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("rarest")]
+        tokens = [_long(x.as_py()) for x in batch.column("rarest")]
         for i in range(0, len(ids), 500):
             part = tokens[i : i + 500]
             owners = np.repeat(ids[i : i + 500], [len(t) for t in part])
