@@ -210,12 +210,18 @@ def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     offsets = [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]
     keys = [np.ascontiguousarray(words[starts + o]).view(">u8").ravel().astype(np.uint64) for o in offsets]
+    # Most suffixes are like no other, which a hash shows without sorting them.
+    hashes = ta.mix(sum(k * np.uint64(2 * i + 3) ** np.uint64(9) for i, k in enumerate(map(ta.mix, keys))))
+    like = np.flatnonzero(ta.repeated(hashes))
+    found = np.zeros(len(starts), bool)
+    if not len(like):
+        return found
+    keys, ids = [k[like] for k in keys], ids[like]
     order = np.lexsort((ids, *reversed(keys)))
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
     runs = np.append(np.flatnonzero(new), len(order))
-    found = np.zeros(len(order), bool)
-    found[order] = ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))
+    found[like[order]] = ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))
     return found
 
 
