@@ -1,0 +1,9 @@
+from __future__ import annotations
+
+import pytest
+
+
+@pytest.fixture(autouse=True, scope="session")
+def shared_folder(spark):
+    """Intermediate tables go to the session's checkpoint folder."""
+    assert spark.sparkContext.getCheckpointDir()
