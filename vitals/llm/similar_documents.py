@@ -6,7 +6,7 @@ certain number of the same shingles.  The steps, none of which drops or samples
 1. Documents with the same set form a class, of which the smallest id goes on.
 2. Each sends a fifth of its shingles, its rarest ones as far as known, to an inverted index.  Linked
    documents meet in at least one list.
-3. Documents in a list stay together if their shingle counts in 128 hash ranges differ by no more than
+3. Documents in a list stay together if their shingle counts in 512 hash ranges differ by no more than
    linked ones can.  That parts documents that share a passage but not the rest.
 4. What is connected so far comes together with whole sets.  There, every document is a query: short lists
    of its shingles are merged, long ones are only probed for the candidates by binary search, and documents
@@ -28,7 +28,7 @@ from vitals.llm import textarrays as ta
 from vitals.llm.components import components
 from vitals.llm.scratch import written
 
-RANGES = 128
+RANGES = 512
 #: Shingles in more than this share of the documents are put last in the order of rarity.
 FREQUENT_SHARE = 2e-4
 TOKENS_COUNTED_AT_ONCE = 3_000_000
@@ -126,7 +126,7 @@ def _profiles(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 for a, b in zip(edges.tolist(), edges[1:].tolist()):
                     own, late, n = tokens[a:b], last[a:b], b - a
                     ordered = np.concatenate([own[~late], own[late]])
-                    counts = np.bincount((own >> np.uint64(57)).astype(int), minlength=RANGES)
+                    counts = np.bincount((own >> np.uint64(55)).astype(int), minlength=RANGES)
                     rows.append((
                         n, int(ta.mix(own).sum().view(np.int64)), int(ta.mix(own ^ np.uint64(0xABCDEF)).sum().view(np.int64)),
                         _short(ordered[: n - (4 * n + 4) // 5 + 1 if n else 0]), np.minimum(counts, 255).astype(np.uint8).tobytes(),
