@@ -18,9 +18,9 @@ import pyarrow as pa
 
 from vitals.llm import textarrays as ta
 
-MAX_WORDS_KEPT = 1_500_000
+MAX_WORDS_KEPT = 700_000
 MAX_PARTS_KEPT = 100_000
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Words made of these parts are never merged across them: letters, marks and single newlines.
 MARKS_IN_WORDS = r"!-&(-/:-@\[-`{-~"  # of ASCII, all but the apostrophe
 PARTS = re.compile(rf"[A-Za-zÀ-ÖØ-öø-ÿ]+|[{MARKS_IN_WORDS}]+|\n")
