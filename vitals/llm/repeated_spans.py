@@ -32,6 +32,7 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 REACH = MATCH_BYTES - ANCHOR_BYTES  # how far a match can start before its anchor
 BROADCAST_ROWS = 500_000
+SUFFIXES_HASHED_AT_ONCE = 250_000
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -209,14 +210,23 @@ def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)
     offsets = [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]
-    keys = [np.ascontiguousarray(words[starts + o]).view(">u8").ravel().astype(np.uint64) for o in offsets]
-    # Most suffixes are like no other, which a hash shows without sorting them.
-    hashes = ta.mix(sum(k * np.uint64(2 * i + 3) ** np.uint64(9) for i, k in enumerate(map(ta.mix, keys))))
+
+    def keys_at(starts: np.ndarray) -> list[np.ndarray]:
+        return [np.ascontiguousarray(words[starts + o]).view(">u8").ravel().astype(np.uint64) for o in offsets]
+
+    # Most suffixes are like no other, which a hash shows without holding or sorting their bytes.
+    hashes = np.zeros(len(starts), np.uint64)
+    for i in range(0, len(starts), SUFFIXES_HASHED_AT_ONCE):
+        part = slice(i, i + SUFFIXES_HASHED_AT_ONCE)
+        for n, key in enumerate(keys_at(starts[part])):
+            hashes[part] += ta.mix(key) * np.uint64(2 * n + 3) ^ np.uint64(9)
+    hashes = ta.mix(hashes)
     like = np.flatnonzero(ta.repeated(hashes))
+    del hashes
     found = np.zeros(len(starts), bool)
     if not len(like):
         return found
-    keys, ids = [k[like] for k in keys], ids[like]
+    keys, ids = keys_at(starts[like]), ids[like]
     order = np.lexsort((ids, *reversed(keys)))
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
