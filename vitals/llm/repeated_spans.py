@@ -294,7 +294,8 @@ def drop_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_co
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text")).where("id IS NOT NULL")
-    spans = repeated_spans(texts).groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    # Begin and end fit in one number, which takes a quarter of the memory that a row for each span would.
+    spans = repeated_spans(texts).groupBy("id", "version").agg(F.collect_list(F.shiftleft("begin", 32) + F.col("end")).alias("spans"))
     spans = written(spans, "spans")
     few = spans.count() <= BROADCAST_ROWS
     found = (F.broadcast(spans) if few else spans).select(F.struct("*").alias("__spans"))
@@ -316,8 +317,8 @@ def _cut(texts, spans):  # type: ignore[no-untyped-def]
         data = np.frombuffer(text.encode(), np.uint8)
         steps = np.zeros(len(data) + 1, np.int64)
         if own is not None:
-            np.add.at(steps, [s["begin"] for s in own], 1)
-            np.add.at(steps, [s["end"] for s in own], -1)
+            np.add.at(steps, own >> 32, 1)
+            np.add.at(steps, own & 0xFFFFFFFF, -1)
         gone = np.cumsum(steps)[:-1] > 0
         n_spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(gone) else 0
         rows.append((len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
