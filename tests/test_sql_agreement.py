@@ -13,6 +13,8 @@ from vitals.plans import views
 
 CASES = {
     "usable_exports": exports.USABLE_EXPORTS_SQL,
+    "export_status": exports.EXPORT_STATUS_SQL,
+    "workout_weekly_load": series.WORKOUT_WEEKLY_LOAD_SQL,
     "typed_records": records.TYPED_RECORDS_SQL,
     "record_rejects": records.RECORD_REJECTS_SQL,
     "ingest_counts": records.INGEST_COUNTS_SQL,

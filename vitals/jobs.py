@@ -219,6 +219,11 @@ def dashboard_hrzones(spark: SparkSession, root: str) -> DataFrame:
     return series.dashboard_hrzones(ingest_for(spark, root).typed_workouts())
 
 
+def workout_weekly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly workouts, minutes and energy per person and activity type."""
+    return series.workout_weekly_load(ingest_for(spark, root).typed_workouts())
+
+
 # -- labs --------------------------------------------------------------------
 
 
@@ -401,6 +406,13 @@ def load_exports(
     )
 
 
+def export_status(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load every received export, then return the stored decision about each: usable, or the reason why not."""
+    store = _store(spark, store_root)
+    load_exports(spark, root, store_root=store.root)
+    return store.read("export_status").select("export_id", "subject_id", "usable", "reason")
+
+
 def reload_subjects(
     spark: SparkSession, root: str, cutoff: datetime = RELOAD_CUTOFF_UTC, store_root: str | None = None
 ) -> DataFrame:

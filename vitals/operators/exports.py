@@ -68,3 +68,5 @@ SELECT export_id, subject_id, reason IS NULL AS usable, reason, export_instant,
      ORDER BY export_instant DESC NULLS LAST, received_at DESC NULLS LAST, export_id DESC) = 1) AS is_current
 FROM base
 """
+
+EXPORT_STATUS_SQL = f"SELECT export_id, subject_id, usable, reason FROM ({USABLE_EXPORTS_SQL})"

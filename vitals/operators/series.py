@@ -263,6 +263,13 @@ def dashboard_hrzones(workouts: DataFrame, tz: str | None = None) -> DataFrame:
     )
 
 
+def workout_weekly_load(workouts: DataFrame, tz: str | None = None) -> DataFrame:
+    """Workouts, minutes and energy per person, week (Monday-dated) and activity type; all-NULL sums are NULL."""
+    return workouts.groupBy("subject_id", week_start(day_of("start_date", tz)).alias("date"), "workout_type").agg(
+        F.count(F.lit(1)).alias("workouts"), F.sum("duration").alias("minutes"), F.sum("total_energy").alias("energy")
+    )
+
+
 def dashboard_scorecard(samples: DataFrame, tz: str | None = None) -> DataFrame:
     """One row per person and date present in any of the five scorecard series.
 
@@ -587,3 +594,8 @@ SELECT s.subject_id, CAST(timezone(coalesce(z.time_zone, 'UTC'), s.start_date) A
   sum(s.value) AS total_steps
 FROM s LEFT JOIN zones z USING (subject_id) WHERE s.table_name = 'step_counts' GROUP BY 1, 2"""
 )
+
+WORKOUT_WEEKLY_LOAD_SQL = "WITH " + INGEST_CTES_SQL + """
+SELECT subject_id, CAST(date_trunc('week', start_date AT TIME ZONE 'UTC') AS DATE) AS date, workout_type_1 AS workout_type,
+  count(*) AS workouts, sum(duration) AS minutes, sum(total_energy) AS energy
+FROM workouts_all WHERE is_current AND reason IS NULL GROUP BY ALL"""
