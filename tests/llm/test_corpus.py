@@ -6,10 +6,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from vitals.llm import decontamination, language_id, line_dedup, packing, quality_rules, repeated_spans, similar_documents
 from vitals.llm import token_records, toxicity, url_rules
+from vitals.llm.tokens import encoder, pack_ids
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -26,6 +28,7 @@ def _texts() -> list[str | None]:
     return [
         None, "", " \n\t ", "one two", "One TWO", " ".join(base), " ".join(base), " ".join(near), "\n".join([shared, "a"]),
         f"  {shared.upper()}\t\nb\n", f"{shared}\n{shared}", "é 漢字  double  spaces\n\n", " ".join(_words(3, 6000)),
+        "one <|endoftext|> two<|startoftext|>three",  # made up for the test: marks that tokenizers have ids for
     ]
 
 
@@ -62,6 +65,15 @@ def test_token_records_give_back_every_id(spark, documents, tokenizers, scratch)
         list(token_records.unframe(token_records.frame(b"payload")[:-1] + b"?\n"))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_ids_equal_the_tokenizer(tokenizers, name):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(f"{tokenizers}/{name}.json")
+    want = [pack_ids(plain.encode(t or "", add_special_tokens=False).ids) for t in _texts()]
+    assert list(encoder(f"{tokenizers}/{name}.json").encode(pa.array(_texts()))) == want
+
+
 def test_packing_places_every_token_once(documents, tokenizers):
     limits = packing.Limits(tokens=64, segments=3, loss_tokens=40)
     pieces = packing.pack(documents.dropDuplicates(["doc_id"]), f"{tokenizers}/word_bpe_49k.json", limits).collect()

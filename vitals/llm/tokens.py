@@ -3,7 +3,8 @@
 The byte-pair tokenizers used here never merge across a single space that stands between two characters
 that aren't white space.  So a text without other runs of spaces is encoded word by word: its words are
 looked up by hash among those seen before, for many texts at once, and only new ones go to the tokenizer.
-Any other text is encoded whole.  Both give the same ids.
+Any other text is encoded whole, and so is one with a mark that has an id of its own, like an end of text,
+since such a mark also cuts the words beside it.  Both give the same ids.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         normalizer = self.tokenizer.normalizer
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.before = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]  # what stands for the space
@@ -103,6 +104,12 @@ class WordEncoder:
         odd = np.flatnonzero(space & (_MAY_BE_WHITE[following] | edge[1:]))
         whole = np.zeros(block.count, bool)
         whole[block.owner(odd)] = True
+        raw = data.tobytes()
+        for mark in self.marks:
+            at = raw.find(mark)
+            while at >= 0:
+                whole[block.owner(at)] = True
+                at = raw.find(mark, at + len(mark))
 
         first, last = ~space, ~space
         first[1:] &= space[:-1] | edge[1:-1]
@@ -122,7 +129,7 @@ class WordEncoder:
         if len(self.hashes):
             new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != distinct
         if new.any():
-            raw, show = data.tobytes(), example[new]
+            show = example[new]
             words = [raw[a:b].decode() for a, b in zip(starts[show].tolist(), ends[show].tolist())]
             self._learn(distinct[new], words, after_space[show].tolist())
             at = np.searchsorted(self.hashes, distinct)
