@@ -6,10 +6,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from vitals.llm import decontamination, language_id, line_dedup, packing, quality_rules, repeated_spans, similar_documents
+from vitals.llm import textarrays as ta
 from vitals.llm import token_records, toxicity, url_rules
 from vitals.llm.tokens import encoder, pack_ids
 
@@ -100,6 +102,24 @@ def test_repeated_spans_equal_brute_force(documents):
         seen.update(windows)
 
 
+def test_a_passage_in_all_documents_does_not_meet_in_one_place(spark):
+    passage = "\n".join(" ".join(_words(s, 6)) for s in range(20, 30))
+    texts = [f"{' '.join(_words(100 + i, 9))}\n{passage}" for i in range(400)]
+    batch = pa.record_batch([pa.array(range(400)), pa.array(texts)], ["id", "text"])
+    hashes, size = (
+        repeated_spans.from_planes([x for b in repeated_spans._marks(1)(iter([batch])) for x in b.column(c).to_pylist()], k)
+        for c, k in (("hash", "<u8"), ("size", "<i4"))
+    )
+    assert np.unique(hashes[size >= 0], return_counts=True)[1].max() <= 2
+
+    (block,) = ta.blocks(batch.column("text"))
+    _, anchor, first, count = repeated_spans.anchors(block)
+    frequent = repeated_spans._frequent_anchors(spark.createDataFrame([(t,) for t in texts], "text string"))
+    _, _, count, meet = repeated_spans._settle_in_block(block, np.arange(400), frequent, block.owner(first), first, count, anchor)
+    assert np.unique(anchor, return_counts=True)[1].max() >= 400
+    assert np.unique(meet[count > 0], return_counts=True)[1].max() < 10
+
+
 def test_similar_documents_are_grouped(documents):
     got = {r.id: (r.n_shingles, r.component) for r in similar_documents.similar_groups(documents).collect()}
     assert got[0] == (0, 0) and got[2] == (0, 2) and got[3] == (1, 3) and got[4] == (1, 3)

@@ -12,6 +12,11 @@ that can have such a match are:
    a depth of 50 bytes and then by document.  Where suffixes agree that far, the previous smaller document in
    this order, if there is one, holds the earlier match.
 
+Both steps first settle what texts that are read together have in common.  Of what they share, only the
+copies that others may need go on, so a string that a large part of the corpus has doesn't fill one task.
+Where a common passage begins or ends, many different strings have the same anchor.  Those around frequent
+anchors are dealt out one by one instead of by anchor.
+
 Hashes only pick what is compared here: the bytes decide about suffixes, and 64-bit hashes about whole lines.
 """
 
@@ -21,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +38,8 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 REACH = MATCH_BYTES - ANCHOR_BYTES  # how far a match can start before its anchor
 BROADCAST_ROWS = 500_000
+#: Anchors that ``OFTEN`` of so many documents have are frequent.
+DOCUMENTS_SAMPLED, OFTEN = 5000, 10
 SUFFIXES_HASHED_AT_ONCE = 250_000
 
 
@@ -72,8 +80,23 @@ def anchors(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return place[runs], hashes[place[runs]], start[runs], count
 
 
+def _ends_of_runs(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and the largest document that have each hash."""
+    order = np.lexsort((ids, hashes))
+    runs = starts_of(hashes[order])
+    length = np.diff(runs)
+    first, last = np.empty_like(ids), np.empty_like(ids)
+    first[order] = np.repeat(ids[order[runs[:-1]]], length)
+    last[order] = np.repeat(ids[order[runs[1:] - 1]], length)
+    return first, last
+
+
 def _marks(n_buckets: int):
-    """Anchors and long lines of all documents, dealt out by hash."""
+    """Anchors and long lines of all documents, dealt out by hash.
+
+    Those that the documents of a batch already show to be shared have a negative size and go anywhere.  The
+    smallest and largest document with an anchor, and the smallest with a line, are all that others need.
+    """
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,8 +114,14 @@ def _marks(n_buckets: int):
                     (position - block.bounds[owner]).astype(np.int32),
                     np.concatenate([np.zeros(len(place), np.int32), (ends - starts).astype(np.int32)]),
                 ))
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.uint64)] * 4
-            bucket = (columns[0] % np.uint64(n_buckets)).astype(np.int64)
+            if not found:
+                continue
+            columns = [np.concatenate(c) for c in zip(*found)]
+            hashes, own, _, size = columns
+            first, last = _ends_of_runs(hashes, own)
+            settled = (own > first) & ((size > 0) | (own < last))
+            columns[3] = np.where(settled, -1 - size, size)
+            bucket = (np.where(settled, ta.mix(own.astype(np.uint64)), hashes) % np.uint64(n_buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             runs = starts_of(bucket[order])
             rows = [(int(bucket[order[a]]), *(planes(c[order[a:b]]) for c in columns)) for a, b in zip(runs, runs[1:])]
@@ -109,12 +138,10 @@ def _shared(n_buckets: int):
         for table in whole_groups(batches, "bucket"):
             kinds = {"hash": "<u8", "id": "<i8", "position": "<i4", "size": "<i4"}
             hashes, ids, position, size = (from_planes(table.column(c).to_pylist(), k) for c, k in kinds.items())
-            order = np.lexsort((ids, hashes))
-            hashes, ids, position, size = hashes[order], ids[order], position[order], size[order]
-            runs = starts_of(hashes)
-            length = np.diff(runs)
-            first, last = np.repeat(ids[runs[:-1]], length), np.repeat(ids[runs[1:] - 1], length)
-            keep = np.where(size > 0, ids > first, first != last)
+            settled = size < 0
+            size = np.where(settled, -1 - size, size)
+            first, last = _ends_of_runs(hashes, ids)
+            keep = settled | np.where(size > 0, ids > first, first != last)
             columns = [c[keep] for c in (hashes, ids, position, size)]
             bucket = (ta.mix(columns[1].astype(np.uint64)) % np.uint64(n_buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -172,7 +199,54 @@ def _open_suffixes(block: ta.Block, known: list[list[np.ndarray]]) -> tuple[np.n
     )
 
 
-def _suffixes(n_buckets: int):
+def _frequent_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors that many documents have.  They only decide where strings meet: results don't depend on them."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch.column(0)):
+                place, hashes, _, _ = anchors(block)
+                own = np.unique(np.stack([hashes, block.owner(place).astype(np.uint64)]), axis=1)[0]
+                found, n = np.unique(own, return_counts=True)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    some = texts.select("text").sample(min(1.0, DOCUMENTS_SAMPLED / max(1, texts.count())), 1)
+    found = some.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= OFTEN).select("anchor").toArrow().column(0).to_numpy().view(np.uint64)
+
+
+def _settle_in_block(
+    block: ta.Block, ids: np.ndarray, frequent: np.ndarray,
+    owner: np.ndarray, first: np.ndarray, count: np.ndarray, anchor: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """Turn starts of matches with an earlier text of the same block into settled spans.
+
+    Of equal strings only those of the smallest document are left open, which is all that other blocks need.
+    Each open string at a frequent anchor becomes a piece of its own, with its own hash in place of the anchor's.
+    """
+    often = (count > 0) & np.isin(anchor, frequent)
+    near = (count > 0) & ta.repeated(anchor) | often
+    pieces = np.flatnonzero(near)
+    length = count[pieces]
+    piece = np.repeat(pieces, length)
+    start = first[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(length) - length, length)
+    found = earlier_matches(ids[owner[piece]], start, block.data)
+    alone = often[piece] & ~found
+    new = np.ones(len(piece), bool)
+    new[1:] = (piece[1:] != piece[:-1]) | (found[1:] != found[:-1]) | alone[1:]
+    runs = np.flatnonzero(new)
+    length = np.diff(np.append(runs, len(piece)))
+    piece, start, found, alone, rest = piece[runs], start[runs], found[runs], alone[runs], ~near
+    meet = anchor[piece]
+    meet[alone] = block.span_hashes(start[alone], start[alone] + MATCH_BYTES)
+    return (
+        np.concatenate([owner[rest], owner[piece]]), np.concatenate([first[rest], start]),
+        np.concatenate([count[rest], np.where(found, 1 - length - MATCH_BYTES, length)]),
+        np.concatenate([anchor[rest], meet]),
+    )
+
+
+def _suffixes(n_buckets: int, frequent: Broadcast):
     """Settled lines as spans, and what surrounds the shared anchors that they leave open, dealt out by anchor."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,6 +256,7 @@ def _suffixes(n_buckets: int):
             for block in ta.blocks(batch.column("text")):
                 rows = range(block.first, block.first + block.count)
                 owner, first, count, anchor = _open_suffixes(block, [[np.frombuffer(c[i].as_py(), k) for c, k in known] for i in rows])
+                owner, first, count, anchor = _settle_in_block(block, ids[block.first :], frequent.value, owner, first, count, anchor)
                 # Settled lines need no company, so any bucket does.
                 bucket = (np.where(count < 0, ta.mix(owner.astype(np.uint64)), anchor) % np.uint64(n_buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -278,11 +353,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     def grouped(df: DataFrame) -> DataFrame:
         return df.repartition(n, "bucket").sortWithinPartitions("bucket")
 
+    frequent = spark.sparkContext.broadcast(_frequent_anchors(texts))
     marks = grouped(texts.mapInArrow(_marks(n), f"bucket long, {packed}"))
     shared = grouped(marks.mapInArrow(_shared(n), f"bucket long, {packed}"))
     known = written(shared.mapInArrow(_by_document, "id long, anchors binary, lines binary, sizes binary, hashes binary"), "marks")
     joined = texts.withColumn("version", F.xxhash64("text")).join(known, "id")
-    suffixes = joined.mapInArrow(_suffixes(n), "bucket long, id binary, version binary, first binary, count binary, parts binary")
+    suffixes = joined.mapInArrow(_suffixes(n, frequent), "bucket long, id binary, version binary, first binary, count binary, parts binary")
     return grouped(suffixes).mapInArrow(_matches, "id long, version long, begin long, end long")
 
 
