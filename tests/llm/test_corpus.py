@@ -102,6 +102,16 @@ def test_repeated_spans_equal_brute_force(documents):
         seen.update(windows)
 
 
+def test_spans_are_not_forced_through_the_driver(spark, documents):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeated_spans.drop_repeated_spans(documents)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_passage_in_all_documents_does_not_meet_in_one_place(spark):
     passage = "\n".join(" ".join(_words(s, 6)) for s in range(20, 30))
     texts = [f"{' '.join(_words(100 + i, 9))}\n{passage}" for i in range(400)]

@@ -37,7 +37,6 @@ from vitals.llm.similar_documents import starts_of, whole_groups
 MATCH_BYTES = 50
 ANCHOR_BYTES = 16
 REACH = MATCH_BYTES - ANCHOR_BYTES  # how far a match can start before its anchor
-BROADCAST_ROWS = 500_000
 #: Anchors that ``OFTEN`` of so many documents have are frequent.
 DOCUMENTS_SAMPLED, OFTEN = 5000, 10
 SUFFIXES_HASHED_AT_ONCE = 250_000
@@ -372,9 +371,7 @@ def drop_repeated_spans(documents: DataFrame, id_column: str = "doc_id", text_co
     texts = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text")).where("id IS NOT NULL")
     # Begin and end fit in one number, which takes a quarter of the memory that a row for each span would.
     spans = repeated_spans(texts).groupBy("id", "version").agg(F.collect_list(F.shiftleft("begin", 32) + F.col("end")).alias("spans"))
-    spans = written(spans, "spans")
-    few = spans.count() <= BROADCAST_ROWS
-    found = (F.broadcast(spans) if few else spans).select(F.struct("*").alias("__spans"))
+    found = written(spans, "spans").select(F.struct("*").alias("__spans"))
     same = (F.col(id_column).cast("long") == F.col("__spans.id")) & (F.xxhash64(text) == F.col("__spans.version"))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
