@@ -136,6 +136,26 @@ def test_similar_documents_are_grouped(documents):
     assert got[5] == (116, 5) and got[6][1] == 5 and got[7][1] == 5 and got[12] == (5996, 12)
 
 
+def test_large_groups_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
+    pick, sent, sort = random.Random(6), [], similar_documents._sorted_by
+
+    def counted(df, key, work, schema):
+        if work is similar_documents._linked:
+            sent.append(df.count())
+        return sort(df, key, work, schema)
+
+    def some(base: range, n: int) -> list[bytes]:
+        return [np.array(sorted(pick.sample(base, 95)), np.uint64).tobytes() for _ in range(n)]
+
+    monkeypatch.setattr(similar_documents, "_sorted_by", counted)
+    monkeypatch.setattr(similar_documents, "BLOCK_SHINGLES", 1000)
+    near, other = some(range(100), 400), some(range(200, 300), 3)
+    sets = spark.createDataFrame([(i, 0, x) for i, x in enumerate([*near, *other])], "id long, component long, set binary").cache()
+    found = {r.node: r.component for r in similar_documents._links(sets).collect()}
+    assert found == {i: 0 if i < 400 else 400 for i in range(403)}
+    assert sum(sent) < 403 * 10
+
+
 def test_benchmark_items_are_found_in_long_documents(spark, documents):
     inside = " ".join(_texts()[12].split()[3000:3030])
     items = spark.createDataFrame([(1, inside), (2, None), (3, " ".join(_words(9, 30))), (1, inside)], "item_id long, text string")

@@ -11,7 +11,8 @@ certain number of the same shingles.  The steps, none of which drops or samples
 4. What is connected so far comes together with whole sets.  There, every document is a query: short lists
    of its shingles are merged, long ones are only probed for the candidates by binary search, and documents
    that reach the required overlap are linked (DivideSkip).  Groups too large for a task are cut into
-   blocks, and all pairs of blocks are searched.
+   blocks, which are searched with a few documents common to all.  What that leaves outside of the largest
+   component is then compared with every block.
 5. Linked classes are joined into components.
 """
 
@@ -34,6 +35,8 @@ FREQUENT_SHARE = 2e-4
 TOKENS_COUNTED_AT_ONCE = 3_000_000
 BLOCK_SHINGLES = 3_000_000
 BROADCAST_IDS = 2_000_000
+#: About so many documents of a group in several blocks are searched with each of them.
+PIVOTS = 20
 #: Weight of probing against merging when lists are divided into short and long.
 PROBE_COST = 0.0085
 
@@ -283,6 +286,38 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return joined.mapInArrow(packed, "id long, component long, set binary").where(F.length("set") > 0)
 
 
+def _links(sets: DataFrame) -> DataFrame:
+    """(``node``, ``component``) of all sets (``id``, ``component``, ``set``) linked within their component."""
+    n_blocks = F.ceil(F.sum(F.length("set")) / (8 * BLOCK_SHINGLES)).cast("int")
+    blocks = sets.groupBy("component").agg(n_blocks.alias("n_blocks"), F.count("*").alias("n_sets"))
+    placed = sets.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int"))
+    pivot = (F.col("n_blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n_sets")) < PIVOTS)
+    every = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    tasks = placed.withColumn("block", F.explode(F.when(pivot, every).otherwise(F.array("own"))))
+    links = components(_sorted_by(tasks.select(F.xxhash64("component", "block").alias("task"), "id", "set"), "task", _linked, "a long, b long"))
+
+    # Documents of one component needn't be compared again, so only those outside of the largest one go on.
+    large = placed.where("n_blocks > 1")
+    labels = large.select("id", "component", F.length("set").alias("size")).join(
+        links.select(F.col("node").alias("id"), F.col("component").alias("found")), "id", "left"
+    ).withColumn("found", F.coalesce("found", "id"))
+    largest = labels.groupBy("component", "found").agg(F.count("*").alias("n")).groupBy("component").agg(F.max_by("found", "n").alias("main"))
+    outside = written(labels.join(largest, "component").where("found != main").select("id", "component", "size"), "outside")
+    if outside.isEmpty():
+        return links
+    parts = outside.groupBy("component").agg(F.ceil(F.sum("size") / (8 * BLOCK_SHINGLES)).cast("int").alias("n_parts"))
+    left_out = outside.select("id", F.lit(True).alias("left_out")).distinct()
+    part = F.pmod(F.xxhash64("id", F.lit(2)), F.col("n_parts")).cast("int")
+    with_parts = F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), lambda p: F.xxhash64("component", "own", p))
+    with_blocks = F.transform(every, lambda b: F.xxhash64("component", b, "part"))
+    tasks = (
+        large.join(parts, "component").join(left_out, "id", "left").withColumn("part", part)
+        .withColumn("task", F.explode(F.when(F.col("left_out"), F.array_union(with_parts, with_blocks)).otherwise(with_parts)))
+    )
+    more = _sorted_by(tasks.select("task", "id", "set"), "task", _linked, "a long, b long")
+    return components(more.unionAll(links.select("node", "component")))
+
+
 def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(``id``, ``n_shingles``, ``component``) for every row; a component is the smallest id linked with it.
 
@@ -305,14 +340,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     groups = components(near).select(F.col("node").alias("id"), "component")
 
     sets = written(_whole_sets(texts, groups), "sets")
-    blocks = sets.groupBy("component").agg(F.ceil(F.sum(F.length("set")) / (8 * BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    tasks = (
-        sets.join(blocks, "component").withColumn("own", block).withColumn("other", other)
-        .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "id", "set")
-    )
-    links = components(_sorted_by(tasks, "task", _linked, "a long, b long"))
+    links = _links(sets)
 
     same = known.select("id", "n", "hash", "check").join(classes, ["n", "hash", "check"])
     placed = same.join(links, same["first"] == links["node"], "left").select("id", F.coalesce("component", "first").alias("component"))
