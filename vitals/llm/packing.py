@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm.tokens import encoder
+from vitals.llm.tokens import encoder, release_memory
 
 END_ID = 1
 POOL = 256
@@ -161,6 +161,7 @@ def pack(
                 yield _batch(rows)
                 rows, size = [], 0
         yield _batch(rows)
+        release_memory()
 
     return documents.select(*columns).mapInArrow(packed, PIECE_SCHEMA)
 

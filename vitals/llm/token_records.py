@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitals.llm.scratch import new_folder
-from vitals.llm.tokens import encoder
+from vitals.llm.tokens import encoder, release_memory
 
 HEAD = struct.Struct("<II")
 FOOT = struct.Struct("<Ic")
@@ -100,6 +100,7 @@ def write_token_records(
                     yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
                     out, size = [], 0
             yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
+        release_memory()
 
     target = f"{folder}/ids{32 if wide else 16}-{uuid.uuid4().hex}"
     (

@@ -9,6 +9,7 @@ since such a mark also cuts the words beside it.  Both give the same ids.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import struct
@@ -30,6 +31,8 @@ PLAIN = re.compile(rf"(?:[A-Za-zÀ-ÖØ-öø-ÿ{MARKS_IN_WORDS}]|\n(?!\n))+")
 #: Bytes that may begin white space; a space before one of them can be part of a longer run.
 _MAY_BE_WHITE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _loaded: dict[str, WordEncoder] = {}
+#: The C library keeps freed memory for later use unless it is told to return it; not every library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -149,3 +152,13 @@ def encoder(path: str) -> WordEncoder:
     if path not in _loaded:
         _loaded[path] = WordEncoder(path)
     return _loaded[path]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system when a task ends, since idle worker processes live on.
+
+    What the encoders have learned stays: it is bounded, and the next task would have to learn it again.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
