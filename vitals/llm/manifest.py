@@ -76,9 +76,9 @@ def ranked(rows: DataFrame, *order: str) -> DataFrame:
         "tree", "task", "first", F.sum("size").over(tree).alias("n"),
         F.coalesce(F.sum("size").over(tree.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
     )
-    return (
-        placed.withColumn("task", task).join(runs, ["tree", "task"])
-        .withColumn("rank", F.col("row") - F.col("first") + F.col("before")).drop("row", "task", "first", "before")
+    numbered = placed.withColumn("task", task).join(runs, ["tree", "task"])
+    return written(
+        numbered.withColumn("rank", F.col("row") - F.col("first") + F.col("before")).drop("row", "task", "first", "before"), "ranked"
     )
 
 
@@ -104,20 +104,18 @@ def _grow(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
     ``nodes`` holds ``tree``, ``rank``, ``n`` and ``digest``.  A tree of one node is its own top.
     """
-    leaves, tops, rounds = nodes, None, []
-    while True:
-        done = nodes.where("n = 1").select("tree", "digest")
-        tops = done if tops is None else tops.unionByName(done)
-        nodes = nodes.where("n > 1")
-        if nodes.isEmpty():
-            sizes = leaves.groupBy("tree").agg(F.first("n").alias("n"))
-            return tops.join(sizes, "tree"), rounds
-        blocks = nodes.groupBy("tree", F.expr(f"rank div {BLOCK}").alias("block")).agg(
+    most = nodes.agg(F.max("n")).first()[0] or 0
+    sizes = nodes.where("rank = 0").select("tree", "n")
+    tops, rounds = nodes.where("n = 1").select("tree", "digest"), []
+    while most > 1:
+        blocks = nodes.where("n > 1").groupBy("tree", F.expr(f"rank div {BLOCK}").alias("block")).agg(
             F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("rank", "digest"))).alias("nodes")
         )
-        built = written(blocks.mapInArrow(_build_blocks, f"tree string, rank long, n long, {RECORDS}"), "tree")
-        rounds.append(built)
-        nodes = built.select("tree", "rank", "n", F.col("top").alias("digest"))
+        rounds.append(written(blocks.mapInArrow(_build_blocks, f"tree string, rank long, n long, {RECORDS}"), "tree"))
+        nodes = rounds[-1].select("tree", "rank", "n", F.col("top").alias("digest"))
+        tops = tops.unionByName(nodes.where("n = 1").select("tree", "digest"))
+        most = -(-most // BLOCK)
+    return tops.join(sizes, "tree"), rounds
 
 
 @dataclass
