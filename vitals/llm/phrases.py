@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +30,12 @@ LONGEST = 5
 LEAST_COUNT = 100
 KEPT_PER_LANGUAGE = 2000
 UNKNOWN = "und"
-#: Text in a shard, on average: as much as a task mines in about half a gigabyte of memory.
+#: Text in a shard, at most on average: as much as a task mines in about half a gigabyte of memory.
 SHARD_BYTES = 24 << 20
+#: Shards of every language, at least, so that a small corpus is mined by many tasks too.
+LEAST_SHARDS = 16
+#: Languages that are looked at one by one for their number of shards; smaller ones get what the last of them has.
+LISTED_LANGUAGES = 1000
 #: Parts in which the phrases of one language are ranked before the best of each meet.
 RANKING_PARTS = 64
 
@@ -102,8 +105,7 @@ def _member(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _mine_shard(shard: pa.Table, least: int) -> pa.Table:
     """Hashes of all phrases that are frequent enough within one shard of a language."""
-    share = pc.sum(pc.binary_length(shard.column("text"))).as_py() or 0
-    limit = max(1, -(-least * share // max(1, shard.column("n_bytes")[0].as_py())))
+    limit = -(-least // shard.column("shards")[0].as_py())
     words, pieces, before = [], [], 0
     for block in ta.blocks(shard.column("text")):
         block = _pieces(block)
@@ -123,14 +125,23 @@ def _mine_shard(shard: pa.Table, least: int) -> pa.Table:
     return pa.table({"hash": pa.array(np.concatenate(found).view(np.int64))})
 
 
+def shard_numbers(texts: DataFrame, shard_bytes: int) -> Column:
+    """Into how many shards the language of a row is cut, as a column."""
+    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).orderBy(F.desc("n")).limit(LISTED_LANGUAGES).collect()
+    shards = {row.lang: max(LEAST_SHARDS, -(-row.n // shard_bytes)) for row in sizes}
+    others = shards[sizes[-1].lang] if len(sizes) == LISTED_LANGUAGES else LEAST_SHARDS
+    larger = [F.lit(x) for pair in shards.items() if pair[1] != others for x in pair]
+    return F.coalesce(F.try_element_at(F.create_map(*larger), "lang"), F.lit(others)) if larger else F.lit(others)
+
+
 def candidates(texts: DataFrame, least: int = LEAST_COUNT, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Hashes of the phrases that some shard finds frequent, for texts with ``lang``; may hold repeats."""
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).cast("long").alias("n_bytes"))
+    """Hashes of the phrases that some shard finds frequent, for texts with ``lang``; may hold repeats.
+
+    If a phrase occurs ``least`` times in n shards, one of them has at least an nth part of these.
+    """
     # Rows are dealt out by their place in the table, so copies of a text don't meet in one shard.
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    shards = F.greatest(F.ceil(F.col("n_bytes") / shard_bytes), F.lit(1))
-    shard = F.pmod(F.xxhash64("row"), shards)
-    dealt = numbered.join(sizes, "lang").select("lang", "text", "n_bytes", shard.alias("shard"))
+    dealt = texts.withColumns({"row": F.monotonically_increasing_id(), "shards": shard_numbers(texts, shard_bytes).cast("long")})
+    dealt = dealt.select("lang", "text", "shards", F.pmod(F.xxhash64("row"), F.col("shards")).alias("shard"))
     return dealt.groupBy("lang", "shard").applyInArrow(lambda table: _mine_shard(table, least), "hash long")
 
 
