@@ -8,13 +8,20 @@ import pytest
 
 from conftest import assert_same
 from vitals import jobs
-from vitals.operators import exports, insights, labs, records, reports, series
-from vitals.plans import views
+from vitals.operators import comparisons, exports, insights, labs, records, reports, series, sessions
+from vitals.plans import publish, views
 
 CASES = {
     "usable_exports": exports.USABLE_EXPORTS_SQL,
     "export_status": exports.EXPORT_STATUS_SQL,
     "workout_weekly_load": series.WORKOUT_WEEKLY_LOAD_SQL,
+    "merged_sleep_sessions": sessions.MERGED_SLEEP_SESSIONS_SQL,
+    "workout_heart_zones": sessions.WORKOUT_HEART_ZONES_SQL,
+    "peer_comparison": comparisons.PEER_COMPARISON_SQL,
+    "export_changes": comparisons.EXPORT_CHANGES_SQL,
+    "filtered_load": records.FILTERED_LOAD_SQL,
+    "erase_subjects": records.ERASE_SUBJECTS_SQL,
+    "publish_reports": publish.PUBLISH_REPORTS_SQL,
     "typed_records": records.TYPED_RECORDS_SQL,
     "record_rejects": records.RECORD_REJECTS_SQL,
     "ingest_counts": records.INGEST_COUNTS_SQL,

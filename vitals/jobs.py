@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from vitals.operators import exports as exports_ops
 from vitals.operators import labs as labs_ops
-from vitals.operators import insights, reports, series
+from vitals.operators import comparisons, insights, reports, series, sessions
 from vitals.operators.records import Ingest, current_samples
-from vitals.plans import bundle, refresh, views
+from vitals.plans import bundle, erase, publish, refresh, views
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store, default_root
 from vitals.sources.tables import RawTables
@@ -60,9 +60,11 @@ def typed_records(spark: SparkSession, root: str) -> DataFrame:
     return ingest_for(spark, root).typed_records(current=False)
 
 
-def record_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Elements of usable exports that break a rule, each with its first reason."""
-    return ingest_for(spark, root).rejects()
+def record_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load every received export, then return the quarantine: elements that break a rule, with the first reason."""
+    store = _store(spark, store_root)
+    load_exports(spark, root, store_root=store.root)
+    return store.read("record_rejects")
 
 
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +226,24 @@ def workout_weekly_load(spark: SparkSession, root: str) -> DataFrame:
     return series.workout_weekly_load(ingest_for(spark, root).typed_workouts())
 
 
+def merged_sleep_sessions(spark: SparkSession, root: str, gap_minutes: int = sessions.GAP_MINUTES) -> DataFrame:
+    """True sleep sessions across midnight and devices, with time asleep counted once."""
+    return sessions.merged_sleep_sessions(samples_for(spark, root, ["sleep_sessions"]), gap_minutes)
+
+
+def workout_heart_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Heart rate measured during each workout."""
+    return sessions.workout_heart_zones(
+        ingest_for(spark, root).typed_workouts(), samples_for(spark, root, ["heart_rate_samples"]), RawTables(spark, root).subjects
+    )
+
+
+def export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each person's current export keeps, adds and loses against the one before it."""
+    ingest = ingest_for(spark, root)
+    return comparisons.export_changes(ingest.status, ingest.typed_records())
+
+
 # -- labs --------------------------------------------------------------------
 
 
@@ -231,9 +251,11 @@ def _labs(spark: SparkSession, root: str) -> DataFrame:
     return labs_ops.load_labs(RawTables(spark, root).lab_rows)
 
 
-def load_labs(spark: SparkSession, root: str) -> DataFrame:
-    """Typed lab results; unreadable lines are left out (see ``lab_rejects``)."""
-    return _labs(spark, root)
+def load_labs(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Append all new lab uploads to the store and return its typed results; unreadable lines go to quarantine."""
+    store = _store(spark, store_root)
+    refresh.append_labs(store, RawTables(spark, root).lab_rows, store.next_load_id())
+    return store.read_labs()
 
 
 def lab_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -313,6 +335,11 @@ def target_attainment(spark: SparkSession, root: str, as_of: str = AS_OF, days:
     return reports.target_attainment(health_summary(spark, root, as_of, days))
 
 
+def peer_comparison(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
+    """Each person's summary metrics among people of the same sex and birth decade."""
+    return comparisons.peer_comparison(health_summary(spark, root, as_of, days), RawTables(spark, root).subjects)
+
+
 def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90.0) -> DataFrame:
     s = samples_for(spark, root, ["oxygen_saturation", "sleep_sessions"])
     return reports.spo2_desaturation_days(series.dashboard_spo2(s), series.dashboard_sleep(s), threshold)
@@ -413,6 +440,54 @@ def export_status(spark: SparkSession, root: str, store_root: str | None = None)
     return store.read("export_status").select("export_id", "subject_id", "usable", "reason")
 
 
+def _full_store(spark: SparkSession, root: str, store_root: str | None) -> Store:
+    """The store at ``store_root``, or a new one that holds all exports and lab uploads."""
+    store = _store(spark, store_root)
+    if store_root is None:
+        load_exports(spark, root, store_root=store.root)
+        load_labs(spark, root, store_root=store.root)
+    return store
+
+
+def filtered_load(
+    spark: SparkSession, root: str, since: str = "2024-07-01",
+    tables=("step_counts", "heart_rate_samples", "sleep_sessions", "workouts", "activity_summary"),
+    store_root: str | None = None,
+) -> DataFrame:
+    """Load all exports anew, storing only what starts on or after ``since`` and is bound for ``tables``.
+
+    Everything else that the store holds of these people disappears, in all tables.  An unknown table name is
+    an error and changes nothing.  Returns the stored samples.
+    """
+    ingest_plan.check_tables(tables)
+    store = _full_store(spark, root, store_root)
+    raw = RawTables(spark, root)
+    ingest_plan.merge_batch(
+        store, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries, since=since, tables=tables,
+        replace=True,
+    )
+    return store.read("samples")
+
+
+def erase_subjects(
+    spark: SparkSession, root: str, people=("subj-000000000", "subj-000000007"), store_root: str | None = None,
+    new_root: str | None = None,
+) -> DataFrame:
+    """Erase ``people`` into a new store, load everything again, and return its samples: those of everybody else."""
+    store = _full_store(spark, root, store_root)
+    new = erase.erase_subjects(store, people, new_root or default_root(spark))
+    load_exports(spark, root, store_root=new.root)
+    load_labs(spark, root, store_root=new.root)
+    return new.read("samples")
+
+
+def publish_reports(spark: SparkSession, root: str, as_of: str = AS_OF, store_root: str | None = None) -> DataFrame:
+    """Publish the five health reports from the stored tables; returns one row per reported value."""
+    store = _full_store(spark, root, store_root)
+    publish.publish_reports(store, as_of)
+    return publish.published_values(store)
+
+
 def reload_subjects(
     spark: SparkSession, root: str, cutoff: datetime = RELOAD_CUTOFF_UTC, store_root: str | None = None
 ) -> DataFrame:
@@ -518,7 +593,7 @@ REFRESH_DAY_UTC = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 def nightly_refresh(
     spark: SparkSession, root: str, day: datetime = REFRESH_DAY_UTC, store_root: str | None = None,
-    out_path: str | None = None,
+    out_path: str | None = None, as_of: str = AS_OF,
 ) -> DataFrame:
     """Bring a store up to ``day``, then refresh with everything that arrived from ``day`` on.
 
@@ -528,9 +603,6 @@ def nightly_refresh(
     store = _store(spark, store_root)
     at = F.timestamp_seconds(F.lit(int(day.timestamp())))
     elements = (raw.health_records, raw.workout_elements, raw.activity_summaries)
-    earlier = raw.exports.where(F.col("received_at") < at)
-    load_id, _ = ingest_plan.merge_batch(store, earlier, *elements)
-    refresh.append_labs(store, raw.lab_rows.where(F.col("received_at") < at), load_id)
-    return refresh.nightly_refresh(
-        store, raw.exports, *elements, raw.lab_rows, raw.subjects, out_path=out_path
-    )
+    earlier, earlier_labs = (t.where(F.col("received_at") < at) for t in (raw.exports, raw.lab_rows))
+    refresh.nightly_refresh(store, earlier, *elements, earlier_labs, as_of)
+    return refresh.nightly_refresh(store, raw.exports, *elements, raw.lab_rows, as_of, out_path=out_path)

@@ -329,7 +329,6 @@ class ClassifiedIngest(Ingest):
 
     def __init__(self, status: DataFrame, records: DataFrame, workouts: DataFrame, summaries: DataFrame):
         self.status = status
-        self._broadcastable = {}
         self._classified = {"records": records, "workouts": workouts, "summaries": summaries}
 
     def _pick(self, kind: str, current: bool) -> DataFrame:
@@ -531,4 +530,9 @@ WHERE table_name IS NOT NULL AND reason IS NULL AND start_text >= '{since}' {tab
     )
 
 
+FILTERED_LOAD_SQL = "WITH " + INGEST_CTES_SQL + """SELECT subject_id, export_id, table_name, kind, source_name, source_version,
+  unit, value, start_date, end_date, creation_date
+FROM records WHERE is_current AND reason IS NULL AND start_text >= '2024-07-01'
+  AND table_name IN ('step_counts', 'heart_rate_samples', 'sleep_sessions')"""
+ERASE_SUBJECTS_SQL = LOAD_EXPORTS_SQL + " WHERE subject_id NOT IN ('subj-000000000', 'subj-000000007')"
 SELECTIVE_LOAD_SQL = selective_load_sql("2024-07-01", ["step_counts", "sleep_sessions", "activity_summary"])

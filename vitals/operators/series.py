@@ -344,58 +344,6 @@ def daily_wide(samples: DataFrame, tz: str | None = None) -> DataFrame:
     )
 
 
-class DailySeries:
-    """The daily dashboard series, all cut from one ``daily_wide`` frame."""
-
-    def __init__(self, wide: DataFrame):
-        self.wide = wide
-
-    def _present(self, col: str) -> DataFrame:
-        return self.wide.where(F.col(col).isNotNull())
-
-    def scorecard(self) -> DataFrame:
-        w = self.wide
-        present = (
-            F.col("steps").isNotNull() | (F.col("n_sleep") > 0) | F.col("hr").isNotNull() | F.col("hrv").isNotNull()
-            | F.col("spo2_min").isNotNull()
-        )
-        return w.where(present).select(
-            "subject_id", "date", "steps", "sleep", "deep", "rem", "hr", "hrv", "spo2_min", "spo2_avg"
-        )
-
-    def steps(self) -> DataFrame:
-        d = self._present("steps").select("subject_id", "date", F.col("steps").alias("total_steps"))
-        return d.select("*", _rolling(d, "total_steps", 7).alias("r7"), _rolling(d, "total_steps", 30).alias("r30"))
-
-    def sleep(self) -> DataFrame:
-        return self.wide.where(F.col("n_sleep") > 0).select(
-            "subject_id", "date", F.col("sleep").alias("total"), "deep", "rem"
-        )
-
-    def rhr(self) -> DataFrame:
-        return self._present("hr").select("subject_id", "date", F.col("hr").alias("v"))
-
-    def hrv(self) -> DataFrame:
-        d = self._present("hrv").select("subject_id", "date", F.col("hrv").alias("v"))
-        return d.select("*", _rolling(d, "v", 7).alias("r7"), _rolling(d, "v", 30).alias("r30"))
-
-    def spo2(self) -> DataFrame:
-        return self._present("spo2_min").select(
-            "subject_id", "date", F.col("spo2_min").alias("min"), F.col("spo2_avg").alias("avg")
-        )
-
-    def walking_speed(self) -> DataFrame:
-        return self._present("walking_speed").select("subject_id", "date", F.col("walking_speed").alias("v"))
-
-    def walking_asymmetry(self) -> DataFrame:
-        return self._present("walking_asymmetry").select(
-            "subject_id", "date", F.col("walking_asymmetry").alias("v")
-        )
-
-    def respiratory_rate(self) -> DataFrame:
-        return self._present("respiratory_rate").select("subject_id", "date", F.col("respiratory_rate").alias("v"))
-
-
 def _rolling_over_present(col: str, rows: int) -> Column:
     """Mean of ``col`` over this row and up to ``rows - 1`` earlier rows of the person that have ``col``.
 

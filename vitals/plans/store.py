@@ -8,6 +8,9 @@ Layout under one root folder (on shared storage)::
     record_rejects/     quarantined elements
     ingest_counts/      per-export element counts
     export_status/      usability decision for every processed export
+    clinical_labs/, lab_rejects/   typed and quarantined lab lines
+    daily_steps/, documents/, report_*/   tables derived per person, each with its own log
+    erased/             people whose data must never be stored again
     loads/              commit log: which load holds each person's current export
     processed/          commit log: which exports have been processed, by which load
 
@@ -94,8 +97,42 @@ def _table_schema(name: str) -> StructType:
     return StructType(cols)
 
 
+LAB_REJECTS_SCHEMA = StructType(_fields(
+    ("subject_id", S), ("upload_id", L), ("date_text", S), ("test", S), ("value_text", S), ("reason", S),
+))
+ERASED_SCHEMA = StructType(_fields(("subject_id", S)))
 DAILY_STEPS_SCHEMA = StructType(_fields(("subject_id", S), ("date", DateType()), ("total_steps", DoubleType())))
 
+INT, FLAG = IntegerType(), BooleanType()
+# The published reports, with all their columns.
+REPORT_SCHEMAS: dict[str, StructType] = {
+    "health_summary": StructType(_fields(
+        ("subject_id", S), ("period_days", INT), ("data_points", L), ("metric", S), ("value", D), ("target", D),
+        ("lower_is_better", FLAG),
+    )),
+    "sleep_analysis": StructType(_fields(
+        ("subject_id", S), ("period_days", INT), ("nights_recorded", L), ("total_hours", D), ("deep_hours", D),
+        ("rem_hours", D), ("target_hours", D),
+    )),
+    "cardio_trends": StructType(_fields(
+        ("subject_id", S), ("metric", S), ("d", DT), ("v", D), ("r7", D), ("r30", D), ("target", D),
+        ("first_year_target", D), ("lower_is_better", FLAG),
+    )),
+    "body_composition": StructType(_fields(
+        ("subject_id", S), ("metric", S), ("d", DT), ("v", D), ("target", D), ("lower_is_better", FLAG),
+    )),
+    "lab_results": StructType(_fields(
+        ("subject_id", S), ("report_date", DT), ("panel", S), ("test", S), ("date", DT), ("value", D), ("unit", S),
+        ("optimal_range", S), ("longevity_target", S), ("status", S),
+    )),
+}
+# Tables that are derived per person from the stored ones.
+DERIVED_SCHEMAS: dict[str, StructType] = {
+    "daily_steps": DAILY_STEPS_SCHEMA,
+    "documents": StructType(_fields(("subject_id", S), ("document", S))),
+    **{f"report_{name}": schema for name, schema in REPORT_SCHEMAS.items()},
+}
+
 
 def bucket_of(subject: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(subject), F.lit(buckets)).cast("int")
@@ -104,12 +141,12 @@ def bucket_of(subject: Column, buckets: int) -> Column:
 def default_root(spark: SparkSession) -> str:
     """A fresh store folder under the session's shared checkpoint folder.
 
-    The cluster names its shared folder in ``spark.checkpoint.dir``; without it,
-    the SQL warehouse folder is used.
+    The cluster names its shared folder in ``spark.checkpoint.dir``.  Without it there is no
+    folder that all executors are known to share, so a store needs an explicit root.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("name a store root, or set spark.checkpoint.dir to a folder that all executors share")
     return f"{base.rstrip('/')}/vitals-store-{uuid.uuid4().hex}"
 
 
@@ -204,13 +241,22 @@ class Store:
         log = self._read(f"{name}_log", StructType(_fields(("subject_id", S), ("load_id", L))))
         return log.groupBy("subject_id").agg(F.max("load_id").alias("load_id"))
 
-    def outdated(self, name: str) -> DataFrame:
-        """People whose stored samples are newer than their rows of a derived table."""
+    def derived_people(self, name: str) -> DataFrame:
+        """Everybody who ever had rows in a derived table, or was committed without any."""
+        return self._derived_loads(name).select("subject_id")
+
+    def outdated(self, name: str, labs: bool = False) -> DataFrame:
+        """People whose stored samples (or also ``labs``) are newer than their rows of a derived table."""
+        stored = self.current_loads().select("subject_id", "load_id")
+        if labs:
+            uploads = self.lab_uploads().select("subject_id", "load_id")
+            stored = stored.unionByName(uploads).groupBy("subject_id").agg(F.max("load_id").alias("load_id"))
         derived = self._derived_loads(name).withColumnRenamed("load_id", "derived")
         newer = F.col("derived").isNull() | (F.col("derived") < F.col("load_id"))
-        return self.current_loads().join(derived, "subject_id", "left").where(newer).select("subject_id")
+        return stored.join(derived, "subject_id", "left").where(newer).select("subject_id")
 
-    def read_derived(self, name: str, schema: StructType) -> DataFrame:
+    def read_derived(self, name: str) -> DataFrame:
+        schema = DERIVED_SCHEMAS[name]
         full = StructType(schema.fields + [StructField("load_id", L, True), StructField("bucket", IntegerType(), True)])
         live = self._derived_loads(name)
         data = self._read(name, full)
@@ -228,11 +274,33 @@ class Store:
 
     def read_labs(self) -> DataFrame:
         """Visible typed lab rows: every committed upload once, each at its latest load."""
-        full = StructType(LAB_SCHEMA.fields + [StructField("load_id", L, True),
-                                               StructField("bucket", IntegerType(), True)])
+        return self._read_uploads("clinical_labs", LAB_SCHEMA)
+
+    def read_lab_rejects(self) -> DataFrame:
+        """Visible lab lines that could not be typed, with their reason."""
+        return self._read_uploads("lab_rejects", LAB_REJECTS_SCHEMA)
+
+    def _read_uploads(self, name: str, schema: StructType) -> DataFrame:
+        full = StructType(schema.fields + [StructField("load_id", L, True), StructField("bucket", IntegerType(), True)])
         live = self.lab_uploads().groupBy("upload_id").agg(F.max("load_id").alias("load_id"))
-        data = self._read("clinical_labs", full)
-        return data.join(live, ["upload_id", "load_id"], "left_semi").select(*LAB_SCHEMA.fieldNames())
+        return self._read(name, full).join(live, ["upload_id", "load_id"], "left_semi").select(*schema.fieldNames())
+
+    # -- erasure ------------------------------------------------------------
+    def erased(self) -> DataFrame:
+        """People whose data must not be stored."""
+        return self._read("erased", ERASED_SCHEMA).distinct()
+
+    def add_erased(self, people: DataFrame) -> None:
+        people.select(F.col("subject_id").cast("string")).write.mode("append").parquet(self.path("erased"))
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Rows that name no erased person and come from no export of one that this store has processed."""
+        gone = self.erased()
+        kept = rows.join(gone, "subject_id", "left_anti")
+        if "export_id" in rows.columns:
+            owned = self.processed().join(gone, "subject_id", "left_semi").select("export_id").distinct()
+            kept = kept.join(owned, "export_id", "left_anti")
+        return kept.select(*rows.columns)
 
     # -- maintenance --------------------------------------------------------
     def compact_into(self, new_root: str) -> "Store":
@@ -240,18 +308,26 @@ class Store:
 
         Superseded loads, uncommitted files and staging folders are left behind in
         this store, which can then be retired as a whole; nothing is deleted here.
+        Erased people are left behind too, and the list of them is copied first.  If
+        the copy stops half-way, run it again with the same ``new_root``.
         """
         new = Store(self.spark, new_root, self.buckets)
         load_id = self.next_load_id()
+        new.add_erased(self.erased())
+        kept = self.without_erased
         for name in TABLE_COLUMNS:
-            new.append(name, self.read(name), load_id)
-        new.append_derived("daily_steps", self.read_derived("daily_steps", DAILY_STEPS_SCHEMA), load_id)
-        new.commit_derived("daily_steps", self._derived_loads("daily_steps"), load_id)
-        new.append_derived("clinical_labs", self.read_labs(), load_id)
-        new.commit_uploads(self.lab_uploads().select("upload_id", "subject_id").distinct(), load_id)
+            new.append(name, kept(self.read(name)), load_id)
+        for name in DERIVED_SCHEMAS:
+            new.append_derived(name, kept(self.read_derived(name)), load_id)
+            # People whose derived rows were out of date stay so: they are not committed.
+            current = self.derived_people(name).join(self.outdated(name), "subject_id", "left_anti")
+            new.commit_derived(name, kept(current), load_id)
+        new.append_derived("clinical_labs", kept(self.read_labs()), load_id)
+        new.append_derived("lab_rejects", kept(self.read_lab_rejects()), load_id)
+        new.commit_uploads(kept(self.lab_uploads().select("upload_id", "subject_id").distinct()), load_id)
         new.commit(
-            self.current_loads(),
-            self.processed().select("export_id", "subject_id").distinct(),
+            kept(self.current_loads()),
+            kept(self.processed().select("export_id", "subject_id").distinct()),
             load_id,
         )
         return new

@@ -10,7 +10,9 @@ statement; it is a guard against mistakes, not a sandbox.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitals import codes
 from vitals.operators import labs as L
 from vitals.operators import reports as R
 from vitals.operators import series as S
@@ -49,6 +51,8 @@ def register_views(spark: SparkSession, root: str, as_of: str = "2024-12-31") ->
         "samples": samples, "workouts": workouts, "activity_summary": activity, "clinical_labs": labs,
         "record_rejects": ingest.rejects(), "ingest_counts": ingest.counts(),
     })
+    for name in codes.SAMPLE_TABLES:
+        tables[name] = samples.where(F.col("table_name") == name).drop("table_name")
     tables.update(derived_views(samples, workouts, activity, labs, as_of))
     for name, df in tables.items():
         df.createOrReplaceTempView(name)

@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import series
 from vitals.plans import ingest as ingest_plan
-from vitals.plans.store import DAILY_STEPS_SCHEMA, Store
+from vitals.plans.store import Store
 from vitals.sources.tables import EXPORTS_SCHEMA
 
+
 def refresh_daily_steps(store: Store, people: DataFrame, load_id: int) -> None:
     """Recompute and commit the daily step totals of ``people`` from their stored samples."""
     samples = store.read("samples").join(people.select("subject_id"), "subject_id", "left_semi")
@@ -31,7 +32,7 @@ def refresh_daily_steps(store: Store, people: DataFrame, load_id: int) -> None:
 
 
 def stored_daily_steps(store: Store) -> DataFrame:
-    return store.read_derived("daily_steps", DAILY_STEPS_SCHEMA)
+    return store.read_derived("daily_steps")
 
 
 def start_export_stream(
