@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from vitals.llm import textarrays as ta
 
 BUCKETS = 1 << 16
-TRAINING_DOCUMENTS = 20_000
+#: Labelled documents of each language that training uses, at most and about.
+TRAINING_DOCUMENTS = 5_000
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.2
 
@@ -180,10 +181,17 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def train_on_sample(documents: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Fit on about ``at_most`` labelled documents outside the held-out part, picked by a hash of their id."""
+    """Fit on labelled documents outside the held-out part, picked by a hash of their id.
+
+    Every language gives about ``at_most`` documents, or all it has, so rare ones are learned too.
+    """
     labelled = documents.where(~held_out() & F.col("lang").isNotNull())
-    share = min(1.0, at_most / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 20)) < int(share * (1 << 20))
+    # One row per language, like the model itself.
+    shares = {row.lang: at_most / row["count"] for row in labelled.groupBy("lang").count().collect() if row["count"] > at_most}
+    chosen = F.lit(True)
+    if shares:
+        share = F.try_element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), "lang")
+        chosen = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("language")), F.lit(1 << 20)) < F.coalesce(share, F.lit(1.0)) * (1 << 20)
     return train(labelled.where(chosen))
 
 

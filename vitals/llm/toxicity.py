@@ -30,6 +30,8 @@ FOLDS = 4
 TRAINING_DOCUMENTS = 10_000
 #: A toxic text with at least so many different words that only toxic texts use counts as severe.
 SEVERE_WORDS = 4
+#: The share of toxic texts that is assumed where no label says otherwise.
+RARE = 0.001
 
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[0x61:0x7B] = np.arange(0x61, 0x7B)
@@ -70,10 +72,10 @@ def fit(texts: list[np.ndarray], earlier: np.ndarray, truth: np.ndarray, steps:
     """Fit one model on the words that tell the two sides apart best."""
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     column = np.concatenate([*texts, np.zeros(0, np.uint64)]).astype(np.int64)
-    n, positive = len(truth), max(1, truth.sum())
+    n = len(truth)
     seen = np.bincount(column, minlength=BUCKETS)
     seen_positive = np.bincount(column, truth[row], minlength=BUCKETS)
-    rate = positive / max(1, n)
+    rate = truth.sum() / n if truth.any() else RARE
     surprise = (seen_positive - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1)
     surprise[seen < 3] = 0
     buckets = np.argsort(-np.abs(surprise), kind="stable")[:KEPT_FEATURES]

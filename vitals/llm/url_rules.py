@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
 TOKEN = r"[a-z0-9]+"
-#: More rules than this are joined by a shuffle instead of being sent to every task.
-BROADCAST_RULES = 200_000
 
 
 @dataclass(frozen=True)
@@ -82,10 +80,6 @@ def _tokens(address: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(f"({TOKEN})"), F.lit(1)))
 
 
-def _bounded(rules: DataFrame, n: int) -> DataFrame:
-    return F.broadcast(rules) if n <= BROADCAST_RULES else rules
-
-
 def judge(pages: DataFrame, rules: tuple[Rule, ...], url_column: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (the winner's name, null if none fits) and ``verdict`` to every row.
 
@@ -105,7 +99,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], url_column: str = "url") ->
 
     filed = table.select("name", F.explode("tokens").alias("token"))
     counts = (
-        words.join(_bounded(filed.select("token").distinct(), len(rules)), "token")
+        words.join(filed.select("token").distinct(), "token")
         .groupBy("token").agg(F.sum("n").alias("n"))
     )
     rarest = (
@@ -115,15 +109,15 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], url_column: str = "url") ->
     index = table.drop("tokens").join(rarest, "name")
 
     matched = (
-        words.join(_bounded(index, len(rules)), "token")
+        words.join(index, "token")
         .where(F.rlike(F.concat("host", "path"), F.col("pattern")))
         .groupBy("host", "path")
-        .agg(F.min(F.struct((-F.col("rank")).alias("order"), "name", "verdict")).alias("winner"))
+        .agg(F.min(F.struct((-F.col("rank")).alias("order"), "name", "verdict")).alias("__winner"))
     )
     return (
         pages.drop("rule", "verdict").join(matched, ["host", "path"], "left")
-        .withColumns({"rule": F.col("winner.name"), "verdict": F.coalesce("winner.verdict", F.lit(ALLOW))})
-        .drop("winner")
+        .withColumns({"rule": F.col("__winner.name"), "verdict": F.coalesce("__winner.verdict", F.lit(ALLOW))})
+        .drop("__winner")
     )
 
 
