@@ -20,8 +20,14 @@ from vitals.llm.similar_documents import drop_similar
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
-    found = identify(docs, train_on_sample(docs), columns=("__lang", "__score", "__close"))
+    """Keep documents in a language that the labelled ones teach.
+
+    Without labelled documents, every document that has a letter stays.  Null and empty texts go.
+    """
+    model = train_on_sample(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, columns=("__lang", "__score", "__close"))
     return found.where(F.col("__lang") != UNKNOWN).select(docs.columns)
 
 

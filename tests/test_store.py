@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from vitals import jobs
+from vitals.plans import erase, refresh
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store
 from vitals.sources.tables import RawTables
@@ -131,3 +132,56 @@ def test_stream_over_a_folder_keeps_totals_through_a_stop_and_a_compaction(spark
     assert rows_of(jobs.stream_daily_steps(spark, root, store_root=store_root).collect()) == expected
     compact = Store(spark, store_root).compact_into(f"{scratch}/compact")
     assert rows_of(stream_ingest.stored_daily_steps(compact).collect()) == expected
+
+
+def test_a_filtered_load_refuses_unknown_tables_and_changes_nothing_when_repeated(spark, tiny, scratch, expected):
+    store = Store(spark, f"{scratch}/store")
+    jobs.load_exports(spark, tiny, store_root=store.root)
+    with pytest.raises(ValueError, match="unknown table names"):
+        jobs.filtered_load(spark, tiny, tables=["step_counts", "moods"], store_root=store.root)
+    assert rows_of(store.read("samples").collect()) == expected
+    once = rows_of(jobs.filtered_load(spark, tiny, tables=["step_counts"], store_root=store.root).collect())
+    assert once and store.read("workouts").isEmpty() and store.read("activity_summary").isEmpty()
+    assert rows_of(jobs.filtered_load(spark, tiny, tables=["step_counts"], store_root=store.root).collect()) == once
+
+
+def test_no_file_of_the_new_store_holds_erased_people(spark, tiny, scratch, monkeypatch):
+    old, gone = Store(spark, f"{scratch}/old"), "subj-000000000"
+    jobs.load_exports(spark, tiny, store_root=old.root)
+    jobs.load_labs(spark, tiny, store_root=old.root)
+    jobs.publish_reports(spark, tiny, store_root=old.root)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", stop)
+        with pytest.raises(RuntimeError):
+            erase.erase_subjects(old, [gone, "nobody"], f"{scratch}/new")
+    new = erase.erase_subjects(old, [gone, "nobody"], f"{scratch}/new")
+    exports = [r.export_id for r in RawTables(spark, tiny).exports.where(F.col("subject_id") == gone).collect()]
+    for name in os.listdir(new.root):
+        if name != "erased":
+            files = spark.read.parquet(f"{new.root}/{name}")
+            assert files.where(F.col("subject_id") == gone).isEmpty(), name
+            assert "export_id" not in files.columns or files.where(F.col("export_id").isin(exports)).isEmpty(), name
+    others = rows_of(old.read("samples").where(F.col("subject_id") != gone).collect())
+    assert rows_of(jobs.load_exports(spark, tiny, store_root=new.root).collect()) == others
+    assert new.read_lab_rejects().count() == old.read_lab_rejects().where(F.col("subject_id") != gone).count()
+
+
+def test_a_refresh_finds_people_whose_documents_a_stop_left_behind(spark, tiny, scratch, monkeypatch):
+    def stop(*args):
+        raise RuntimeError("stopped between storing and publishing")
+
+    raw, store = RawTables(spark, tiny), Store(spark, f"{scratch}/store")
+    arrivals = (raw.exports, *_elements(raw), raw.lab_rows, jobs.AS_OF)
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "rebuild_documents", stop)
+        with pytest.raises(RuntimeError):
+            refresh.nightly_refresh(store, *arrivals)
+    people = {r.subject_id for r in refresh.nightly_refresh(store, *arrivals).collect()}
+    stored = store.read("samples").select("subject_id").union(store.read_labs().select("subject_id")).distinct()
+    assert {r.subject_id for r in stored.collect()} <= people
+    assert not store.read_derived("report_health_summary").isEmpty()
+    assert refresh.nightly_refresh(store, *arrivals).isEmpty()

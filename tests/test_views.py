@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException, ParseException
 
+from vitals import codes
 from vitals.operators.series import SERIES_COLUMNS
 from vitals.plans import views
 
@@ -14,6 +15,9 @@ def test_every_table_and_view_is_registered(spark, small):
     assert set(SERIES_COLUMNS) <= names
     assert {"samples", "workouts", "activity_summary", "clinical_labs", "record_rejects", "ingest_counts",
             "exports", "health_records", "lab_results", "sleep_nights"} <= names
+    assert set(codes.SAMPLE_TABLES) <= names
+    steps = views.read_only_sql(spark, "SELECT sum(value) AS n FROM step_counts").first().n
+    assert steps == spark.table("samples").where("table_name = 'step_counts'").agg({"value": "sum"}).first()[0]
     got = views.read_only_sql(spark, "SELECT count(*) AS n FROM dashboard_scorecard").first().n
     assert got == spark.table("dashboard_scorecard").count()
 
