@@ -162,9 +162,8 @@ def test_no_file_of_the_new_store_holds_erased_people(spark, tiny, scratch, monk
     exports = [r.export_id for r in RawTables(spark, tiny).exports.where(F.col("subject_id") == gone).collect()]
     for name in os.listdir(new.root):
         if name != "erased":
-            files = spark.read.parquet(f"{new.root}/{name}")
-            assert files.where(F.col("subject_id") == gone).isEmpty(), name
-            assert "export_id" not in files.columns or files.where(F.col("export_id").isin(exports)).isEmpty(), name
+            files = spark.read.schema("subject_id string, export_id long").parquet(f"{new.root}/{name}")
+            assert files.where((F.col("subject_id") == gone) | F.col("export_id").isin(exports)).isEmpty(), name
     others = rows_of(old.read("samples").where(F.col("subject_id") != gone).collect())
     assert rows_of(jobs.load_exports(spark, tiny, store_root=new.root).collect()) == others
     assert new.read_lab_rejects().count() == old.read_lab_rejects().where(F.col("subject_id") != gone).count()
