@@ -34,6 +34,8 @@ UNKNOWN = "und"
 SHARD_BYTES = 24 << 20
 #: Shards of every language, at least, so that a small corpus is mined by many tasks too.
 LEAST_SHARDS = 16
+#: Size of the table in which a shard looks up its frequent phrases, as a power of two.
+TABLE_BITS = 24
 #: Languages that are looked at one by one for their number of shards; smaller ones get what the last of them has.
 LISTED_LANGUAGES = 1000
 #: Parts in which the phrases of one language are ranked before the best of each meet.
@@ -97,10 +99,12 @@ def _frequent(hashes: np.ndarray, limit: int) -> np.ndarray:
     return found[new]
 
 
-def _member(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    if not len(ordered):
-        return np.zeros(len(hashes), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+def _may_be_among(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Flags the hashes that were found, and few others.  One look at a table is much faster than a search."""
+    table = np.zeros(1 << TABLE_BITS, bool)
+    mask = np.uint64(len(table) - 1)
+    table[found & mask] = True
+    return table[hashes & mask]
 
 
 def _mine_shard(shard: pa.Table, least: int) -> pa.Table:
@@ -117,7 +121,7 @@ def _mine_shard(shard: pa.Table, least: int) -> pa.Table:
 
     def keep(hashes: np.ndarray) -> np.ndarray:
         found.append(_frequent(hashes, limit))
-        return _member(found[-1], hashes)
+        return _may_be_among(found[-1], hashes)
 
     salt = np.uint64(_language_hash(shard.column("lang")[0].as_py()))
     for _ in grow(np.concatenate([*words, np.zeros(0, np.uint64)]), np.concatenate([*pieces, np.zeros(0, np.int64)]), salt, keep):
