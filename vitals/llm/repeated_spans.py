@@ -15,9 +15,9 @@ that can have such a match are:
 Both steps first settle what texts that are read together have in common.  Of what they share, only the
 copies that others may need go on, so a string that a large part of the corpus has doesn't fill one task.
 Where a common passage begins or ends, many different strings have the same anchor.  Those around frequent
-anchors are dealt out one by one instead of by anchor.
+anchors are dealt out one by one instead of by anchor, as hashes of 128 bits.
 
-Hashes only pick what is compared here: the bytes decide about suffixes, and 64-bit hashes about whole lines.
+The bytes decide about all other suffixes, and 64-bit hashes about whole lines.
 """
 
 from __future__ import annotations
@@ -221,7 +221,8 @@ def _settle_in_block(
     """Turn starts of matches with an earlier text of the same block into settled spans.
 
     Of equal strings only those of the smallest document are left open, which is all that other blocks need.
-    Each open string at a frequent anchor becomes a piece of its own, with its own hash in place of the anchor's.
+    Each open string at a frequent anchor becomes a piece of its own, with a count of 0 and its own hash in place of
+    the anchor's.
     """
     often = (count > 0) & np.isin(anchor, frequent)
     near = (count > 0) & ta.repeated(anchor) | often
@@ -236,11 +237,12 @@ def _settle_in_block(
     runs = np.flatnonzero(new)
     length = np.diff(np.append(runs, len(piece)))
     piece, start, found, alone, rest = piece[runs], start[runs], found[runs], alone[runs], ~near
+    size = np.where(found, 1 - length - MATCH_BYTES, np.where(alone, 0, length))
     meet = anchor[piece]
     meet[alone] = block.span_hashes(start[alone], start[alone] + MATCH_BYTES)
     return (
         np.concatenate([owner[rest], owner[piece]]), np.concatenate([first[rest], start]),
-        np.concatenate([count[rest], np.where(found, 1 - length - MATCH_BYTES, length)]),
+        np.concatenate([count[rest], size]),
         np.concatenate([anchor[rest], meet]),
     )
 
@@ -259,48 +261,54 @@ def _suffixes(n_buckets: int, frequent: Broadcast):
                 # Settled lines need no company, so any bucket does.
                 bucket = (np.where(count < 0, ta.mix(owner.astype(np.uint64)), anchor) % np.uint64(n_buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                owner, first, count, bucket = owner[order], first[order], count[order], bucket[order]
+                owner, first, count, anchor, bucket = owner[order], first[order], count[order], anchor[order], bucket[order]
                 length = np.where(count > 0, count - 1 + MATCH_BYTES, 0)
                 ends = np.cumsum(length)
                 parts = block.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)]
                 columns = [ids[block.first + owner], versions[block.first + owner], (first - block.bounds[owner]).astype("<i4"), count.astype("<i4")]
+                alone = count == 0
+                strings = np.stack([anchor[alone], _hashes_of_starts(block.data, first[alone])], axis=1)
+                nth = np.append(0, np.cumsum(alone))
                 ends, runs = np.append(0, ends), starts_of(bucket)
                 rows = [
-                    (int(bucket[a]), *(planes(c[a:b]) for c in columns), parts[ends[a] : ends[b]].tobytes())
+                    (int(bucket[a]), *(planes(c[a:b]) for c in columns), parts[ends[a] : ends[b]].tobytes(), strings[nth[a] : nth[b]].tobytes())
                     for a, b in zip(runs, runs[1:])
                 ]
                 if rows:
-                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "id", "version", "first", "count", "parts"])
+                    yield pa.record_batch([pa.array(c) for c in zip(*rows)], ["bucket", "id", "version", "first", "count", "parts", "strings"])
 
     return suffixes
 
 
-def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Flags the suffixes whose first 50 bytes an earlier document has too.
-
-    Suffixes are sorted by those bytes and then by document.  Within a run that agrees in all 50, the
-    previous smaller document of a suffix exists exactly if the run begins with a smaller one.
-    """
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
+def _keys_at(data: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """The 50 bytes from each start as numbers that sort like them."""
+    words = np.lib.stride_tricks.sliding_window_view(data, 8)
     offsets = [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]
+    return [np.ascontiguousarray(words[starts + o]).view(">u8").ravel().astype(np.uint64) for o in offsets]
 
-    def keys_at(starts: np.ndarray) -> list[np.ndarray]:
-        return [np.ascontiguousarray(words[starts + o]).view(">u8").ravel().astype(np.uint64) for o in offsets]
 
-    # Most suffixes are like no other, which a hash shows without holding or sorting their bytes.
+def _hashes_of_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the 50 bytes from each start, unlike the one that blocks have for spans."""
     hashes = np.zeros(len(starts), np.uint64)
     for i in range(0, len(starts), SUFFIXES_HASHED_AT_ONCE):
         part = slice(i, i + SUFFIXES_HASHED_AT_ONCE)
-        for n, key in enumerate(keys_at(starts[part])):
+        for n, key in enumerate(_keys_at(data, starts[part])):
             hashes[part] += ta.mix(key) * np.uint64(2 * n + 3) ^ np.uint64(9)
-    hashes = ta.mix(hashes)
-    like = np.flatnonzero(ta.repeated(hashes))
-    del hashes
+    return ta.mix(hashes)
+
+
+def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Flags the suffixes whose first 50 bytes an earlier document has too.
+
+    Suffixes are sorted by those bytes and then by document.  Within a run that agrees in all 50, the
+    previous smaller document of a suffix exists exactly if the run begins with a smaller one.
+    """
+    # Most suffixes are like no other, which a hash shows without holding or sorting their bytes.
+    like = np.flatnonzero(ta.repeated(_hashes_of_starts(data, starts)))
     found = np.zeros(len(starts), bool)
     if not len(like):
         return found
-    keys, ids = keys_at(starts[like]), ids[like]
+    keys, ids = _keys_at(data, starts[like]), ids[like]
     order = np.lexsort((ids, *reversed(keys)))
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
@@ -309,6 +317,18 @@ def earlier_matches(ids: np.ndarray, starts: np.ndarray, data: np.ndarray) -> np
     return found
 
 
+def _earlier_equals(ids: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """Flags the strings, given as pairs of hashes, that an earlier document has too."""
+    found = np.zeros(len(ids), bool)
+    like = np.flatnonzero(ta.repeated(strings[:, 0]))
+    order = like[np.lexsort((ids[like], strings[like, 1], strings[like, 0]))]
+    if len(order):
+        new = np.append(True, (strings[order[1:]] != strings[order[:-1]]).any(axis=1))
+        runs = np.append(np.flatnonzero(new), len(order))
+        found[order] = ids[order] > np.repeat(ids[order[runs[:-1]]], np.diff(runs))
+    return found
+
+
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans that earlier documents hold."""
     for table in whole_groups(batches, "bucket"):
@@ -321,6 +341,11 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line = np.flatnonzero(count < 0)
             yield _spans(ids[line], versions[line], first[line], first[line] - count[line])
 
+            alone = np.flatnonzero(count == 0)
+            strings = np.frombuffer(b"".join(part.column("strings").to_pylist()), np.uint64).reshape(-1, 2)
+            alone = alone[_earlier_equals(ids[alone], strings)]
+            yield _spans(ids[alone], versions[alone], first[alone], first[alone] + MATCH_BYTES)
+
             ids, versions, first, count = (c[count > 0] for c in (ids, versions, first, count))
             data = np.frombuffer(b"".join(part.column("parts").to_pylist()), np.uint8)
             size = count - 1 + MATCH_BYTES
@@ -357,7 +382,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     shared = grouped(marks.mapInArrow(_shared(n), f"bucket long, {packed}"))
     known = written(shared.mapInArrow(_by_document, "id long, anchors binary, lines binary, sizes binary, hashes binary"), "marks")
     joined = texts.withColumn("version", F.xxhash64("text")).join(known, "id")
-    suffixes = joined.mapInArrow(_suffixes(n, frequent), "bucket long, id binary, version binary, first binary, count binary, parts binary")
+    suffixes = joined.mapInArrow(_suffixes(n, frequent), "bucket long, id binary, version binary, first binary, count binary, parts binary, strings binary")
     return grouped(suffixes).mapInArrow(_matches, "id long, version long, begin long, end long")
 
 

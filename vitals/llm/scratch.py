@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path below the session's checkpoint folder, which a cluster keeps on shared storage."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -16,8 +19,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to a fresh shared folder and read it back, which cuts its lineage."""
+    """Write a table to a fresh shared folder and read it back, which cuts its lineage.
+
+    The table replaces the shuffle files it was made from, so Spark may delete those at once.
+    """
     spark = df.sparkSession
     folder = new_folder(spark, purpose)
-    df.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
