@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same
 from vitals import jobs
-from vitals.operators import comparisons, exports, insights, labs, records, reports, series, sessions
+from vitals.operators import comparisons, context, exports, insights, labs, records, reports, series, sessions
 from vitals.plans import publish, views
 
 CASES = {
@@ -19,6 +19,9 @@ CASES = {
     "workout_heart_zones": sessions.WORKOUT_HEART_ZONES_SQL,
     "peer_comparison": comparisons.PEER_COMPARISON_SQL,
     "export_changes": comparisons.EXPORT_CHANGES_SQL,
+    "activity_counted_once": sessions.ACTIVITY_COUNTED_ONCE_SQL,
+    "baseline_deviation": context.BASELINE_DEVIATION_SQL,
+    "labs_in_context": context.LABS_IN_CONTEXT_SQL,
     "filtered_load": records.FILTERED_LOAD_SQL,
     "erase_subjects": records.ERASE_SUBJECTS_SQL,
     "publish_reports": publish.PUBLISH_REPORTS_SQL,

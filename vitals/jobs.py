@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vitals.operators import exports as exports_ops
 from vitals.operators import labs as labs_ops
-from vitals.operators import comparisons, insights, reports, series, sessions
+from vitals.operators import comparisons, context, insights, reports, series, sessions
 from vitals.operators.records import Ingest, current_samples
 from vitals.plans import bundle, erase, publish, refresh, views
 from vitals.plans import ingest as ingest_plan
@@ -238,6 +238,16 @@ def workout_heart_zones(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def activity_counted_once(spark: SparkSession, root: str) -> DataFrame:
+    """Daily steps and distance with overlapping recordings of several devices counted once."""
+    return sessions.activity_counted_once(samples_for(spark, root, sessions.ACTIVITY_TABLES))
+
+
+def baseline_deviation(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Each day's resting heart rate, HRV and respiratory rate against the person's own last days."""
+    return context.baseline_deviation(samples_for(spark, root, context.BASELINE_TABLES), days)
+
+
 def export_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each person's current export keeps, adds and loses against the one before it."""
     ingest = ingest_for(spark, root)
@@ -287,6 +297,11 @@ def lab_history(spark: SparkSession, root: str) -> DataFrame:
     return labs_ops.lab_history(_labs(spark, root))
 
 
+def labs_in_context(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Each lab result beside the person's steps, sleep, heart rate and HRV of the days before."""
+    return context.labs_in_context(_labs(spark, root), dashboard_scorecard(spark, root), days)
+
+
 def dashboard_labs(spark: SparkSession, root: str) -> DataFrame:
     return labs_ops.dashboard_labs(_labs(spark, root))
 

@@ -1,6 +1,7 @@
-"""What happened within longer intervals: merged sleep sessions, and heart rate during workouts.
+"""What happened within longer intervals: merged sleep sessions, heart rate during workouts, and activity that
+several devices recorded at once.
 
-Both work on a person's samples in slices of time, so a person with an extreme number of samples is spread over
+All work on a person's samples in slices of time, so a person with an extreme number of samples is spread over
 many tasks.
 """
 
@@ -15,6 +16,9 @@ from vitals.operators.records import INGEST_CTES_SQL
 GAP_MINUTES = 60
 SLOT_SECONDS = 3600
 SLICE_SECONDS = 30 * 86400
+ACTIVITY_TABLES = ["step_counts", "distance_walking_running"]
+ACTIVITY_SLOT_MICROS = 900_000_000  # a quarter of an hour, so slots never cross midnight
+KM_PER_MILE = 1.609344
 
 
 def _greatest_so_far(rows: DataFrame, values: dict[str, Column], own_row: bool) -> DataFrame:
@@ -100,6 +104,48 @@ def workout_heart_zones(workouts: DataFrame, samples: DataFrame, subjects: DataF
     )
 
 
+def activity_counted_once(samples: DataFrame) -> DataFrame:
+    """Daily steps and distance (km) with overlapping recordings counted once, whatever their source.
+
+    A sample's value is spread evenly over its time, and at each moment only the highest rate counts.  Of samples
+    without duration the greatest at each instant is added whole.  Samples below 0 or ending before they start are
+    left out.  Samples meet by person and quarter of an hour only, with repeats and equal intervals merged before.
+    """
+    keys = ["subject_id", "table_name", "slot"]
+    miles = (F.col("table_name") == "distance_walking_running") & (F.col("unit") == "mi")
+    used = samples.where(F.col("table_name").isin(ACTIVITY_TABLES) & (F.col("value") >= 0) & (F.col("end_date") >= F.col("start_date"))).select(
+        "subject_id", "table_name", F.unix_micros("start_date").alias("begin"), F.unix_micros("end_date").alias("end"),
+        F.when(miles, F.col("value") * KM_PER_MILE).otherwise(F.col("value")).alias("value"),
+    )
+
+    def slot(micros: Column) -> Column:
+        return F.floor(micros / ACTIVITY_SLOT_MICROS)
+
+    instants = (
+        used.where("begin = end").groupBy("subject_id", "table_name", "begin").agg(F.max("value").alias("amount"))
+        .select("subject_id", "table_name", slot(F.col("begin")).alias("slot"), "amount")
+    )
+    spans = (
+        used.where("begin < end")
+        .withColumn("rate", F.col("value") / (F.col("end") - F.col("begin")))
+        .withColumn("slot", F.explode(F.sequence(slot(F.col("begin")), slot(F.col("end") - 1))))
+        .groupBy(
+            *keys, F.greatest("begin", F.col("slot") * ACTIVITY_SLOT_MICROS).alias("begin"),
+            F.least("end", (F.col("slot") + 1) * ACTIVITY_SLOT_MICROS).alias("end"),
+        )
+        .agg(F.max("rate").alias("rate"))
+    )
+    # Between two neighbouring edges of a slot the same samples run all the time.
+    edges = spans.select(*keys, F.explode(F.array("begin", "end")).alias("from")).distinct()
+    parts = edges.withColumn("to", F.lead("from").over(Window.partitionBy(*keys).orderBy("from"))).where("to IS NOT NULL")
+    moving = (
+        parts.join(spans, keys).where("begin <= from AND end >= to").groupBy(*keys, "from", "to").agg(F.max("rate").alias("rate"))
+        .select(*keys, (F.col("rate") * (F.col("to") - F.col("from"))).alias("amount"))
+    )
+    date = utc_date(F.timestamp_micros(F.col("slot") * ACTIVITY_SLOT_MICROS))
+    return moving.unionByName(instants).groupBy("subject_id", "table_name", date.alias("date")).agg(F.sum("amount").alias("amount"))
+
+
 MERGED_SLEEP_SESSIONS_SQL = "WITH " + INGEST_CTES_SQL + """, seg AS (
   SELECT row_number() OVER () AS id, subject_id, start_date s, end_date e, kind <> 'in_bed' AS asleep FROM samples
   WHERE table_name = 'sleep_sessions' AND end_date >= start_date
@@ -127,3 +173,20 @@ SELECT m.subject_id, workout_type, m.start_date, m.end_date, count(h.value) AS s
 FROM m LEFT JOIN samples h ON h.table_name = 'heart_rate_samples' AND h.subject_id = m.subject_id
   AND h.start_date BETWEEN m.start_date AND m.end_date
 GROUP BY id, m.subject_id, workout_type, m.start_date, m.end_date, m"""
+
+ACTIVITY_COUNTED_ONCE_SQL = "WITH " + INGEST_CTES_SQL + """, a AS (
+  SELECT DISTINCT subject_id, table_name, epoch_us(start_date) AS s, epoch_us(end_date) AS e,
+    value * CASE WHEN table_name = 'distance_walking_running' AND unit = 'mi' THEN 1.609344::DOUBLE ELSE 1 END AS value
+  FROM samples WHERE table_name IN ('step_counts', 'distance_walking_running') AND value >= 0 AND end_date >= start_date
+), days AS (
+  SELECT subject_id, table_name, d, greatest(s, d * 86400000000) AS s, least(e, (d + 1) * 86400000000) AS e, value / (e - s) AS rate
+  FROM (SELECT *, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM a WHERE e > s)
+), edges AS (
+  SELECT *, lead(t) OVER (PARTITION BY subject_id, table_name, d ORDER BY t) AS u
+  FROM (SELECT subject_id, table_name, d, s AS t FROM days UNION SELECT subject_id, table_name, d, e FROM days)
+), amounts AS (
+  SELECT subject_id, table_name, d, max(rate) * (u - t) AS amount
+  FROM edges JOIN days USING (subject_id, table_name, d) WHERE s <= t AND e >= u GROUP BY subject_id, table_name, d, t, u
+  UNION ALL SELECT subject_id, table_name, s // 86400000000, max(value) FROM a WHERE s = e GROUP BY subject_id, table_name, s
+)
+SELECT subject_id, table_name, DATE '1970-01-01' + d::INTEGER AS date, sum(amount) AS amount FROM amounts GROUP BY ALL"""
