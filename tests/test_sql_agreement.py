@@ -24,6 +24,7 @@ CASES = {
     "labs_in_context": context.LABS_IN_CONTEXT_SQL,
     "filtered_load": records.FILTERED_LOAD_SQL,
     "erase_subjects": records.ERASE_SUBJECTS_SQL,
+    "withdraw_exports": records.WITHDRAW_EXPORTS_SQL,
     "publish_reports": publish.PUBLISH_REPORTS_SQL,
     "typed_records": records.TYPED_RECORDS_SQL,
     "record_rejects": records.RECORD_REJECTS_SQL,

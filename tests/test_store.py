@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from vitals import jobs
-from vitals.plans import erase, refresh
+from vitals.plans import erase, refresh, withdraw
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store
 from vitals.sources.tables import RawTables
@@ -184,3 +184,28 @@ def test_a_refresh_finds_people_whose_documents_a_stop_left_behind(spark, tiny,
     assert {r.subject_id for r in stored.collect()} <= people
     assert not store.read_derived("report_health_summary").isEmpty()
     assert refresh.nightly_refresh(store, *arrivals).isEmpty()
+
+
+def test_withdrawn_exports_stay_away_and_a_stop_can_be_completed(spark, tiny, scratch, monkeypatch):
+    raw, store = RawTables(spark, tiny), Store(spark, f"{scratch}/store")
+    jobs.load_exports(spark, tiny, store_root=store.root)
+    wrong = store.current_loads().select("export_id").orderBy("export_id").limit(3).collect()
+    wrong = spark.createDataFrame([(r.export_id,) for r in wrong], "export_id long")
+    others = raw.exports.join(wrong, "export_id", "left_anti")
+    clean = Store(spark, f"{scratch}/clean")
+    ingest_plan.merge_batch(clean, others, *_elements(raw))
+
+    def stop(*args):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", stop)
+        with pytest.raises(RuntimeError):
+            withdraw.withdraw_exports(store, wrong, raw.exports, *_elements(raw))
+    for _ in range(2):
+        withdraw.withdraw_exports(store, wrong, raw.exports, *_elements(raw))
+        assert store.people_to_restore().isEmpty()
+        for name in ("samples", "workouts", "activity_summary", "record_rejects", "ingest_counts"):
+            assert rows_of(store.read(name).collect()) == rows_of(clean.read(name).collect()), name
+    jobs.load_exports(spark, tiny, store_root=store.root)
+    assert rows_of(store.read("samples").collect()) == rows_of(clean.read("samples").collect())

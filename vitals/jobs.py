@@ -19,7 +19,7 @@ from vitals.operators import exports as exports_ops
 from vitals.operators import labs as labs_ops
 from vitals.operators import comparisons, context, insights, reports, series, sessions
 from vitals.operators.records import Ingest, current_samples
-from vitals.plans import bundle, erase, publish, refresh, views
+from vitals.plans import bundle, erase, publish, refresh, views, withdraw
 from vitals.plans import ingest as ingest_plan
 from vitals.plans.store import Store, default_root
 from vitals.sources.tables import RawTables
@@ -496,6 +496,19 @@ def erase_subjects(
     return new.read("samples")
 
 
+def withdraw_exports(
+    spark: SparkSession, root: str, received_from: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc),
+    received_before: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc), store_root: str | None = None,
+) -> DataFrame:
+    """Take back all exports received in a period; returns the stored samples, as if those had never arrived."""
+    store = _full_store(spark, root, store_root)
+    raw = RawTables(spark, root)
+    start, end = (F.timestamp_seconds(F.lit(int(t.timestamp()))) for t in (received_from, received_before))
+    wrong = raw.exports.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    withdraw.withdraw_exports(store, wrong, raw.exports, raw.health_records, raw.workout_elements, raw.activity_summaries)
+    return store.read("samples")
+
+
 def publish_reports(spark: SparkSession, root: str, as_of: str = AS_OF, store_root: str | None = None) -> DataFrame:
     """Publish the five health reports from the stored tables; returns one row per reported value."""
     store = _full_store(spark, root, store_root)

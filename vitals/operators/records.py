@@ -534,5 +534,8 @@ FILTERED_LOAD_SQL = "WITH " + INGEST_CTES_SQL + """SELECT subject_id, export_id,
   unit, value, start_date, end_date, creation_date
 FROM records WHERE is_current AND reason IS NULL AND start_text >= '2024-07-01'
   AND table_name IN ('step_counts', 'heart_rate_samples', 'sleep_sessions')"""
+WITHDRAW_EXPORTS_SQL = LOAD_EXPORTS_SQL.replace("FROM exports", """FROM (SELECT * FROM exports
+  WHERE NOT coalesce(received_at >= TIMESTAMPTZ '2024-12-01 00:00:00+00' AND received_at < TIMESTAMPTZ '2025-01-01 00:00:00+00', false)
+) AS exports""")
 ERASE_SUBJECTS_SQL = LOAD_EXPORTS_SQL + " WHERE subject_id NOT IN ('subj-000000000', 'subj-000000007')"
 SELECTIVE_LOAD_SQL = selective_load_sql("2024-07-01", ["step_counts", "sleep_sessions", "activity_summary"])

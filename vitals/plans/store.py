@@ -11,6 +11,7 @@ Layout under one root folder (on shared storage)::
     clinical_labs/, lab_rejects/   typed and quarantined lab lines
     daily_steps/, documents/, report_*/   tables derived per person, each with its own log
     erased/             people whose data must never be stored again
+    withdrawn/          exports that were taken back and must never be loaded again
     loads/              commit log: which load holds each person's current export
     processed/          commit log: which exports have been processed, by which load
 
@@ -101,6 +102,7 @@ LAB_REJECTS_SCHEMA = StructType(_fields(
     ("subject_id", S), ("upload_id", L), ("date_text", S), ("test", S), ("value_text", S), ("reason", S),
 ))
 ERASED_SCHEMA = StructType(_fields(("subject_id", S)))
+WITHDRAWN_SCHEMA = StructType(_fields(("export_id", L)))
 DAILY_STEPS_SCHEMA = StructType(_fields(("subject_id", S), ("date", DateType()), ("total_steps", DoubleType())))
 
 INT, FLAG = IntegerType(), BooleanType()
@@ -210,7 +212,7 @@ class Store:
     def current_loads(self) -> DataFrame:
         """Per person, the committed load holding the export that should be current."""
         rank = F.struct("export_instant", "received_at", "export_id", "load_id")
-        return self.loads().groupBy("subject_id").agg(
+        return self.loads().join(self.withdrawn(), "export_id", "left_anti").groupBy("subject_id").agg(
             F.max_by(F.struct("export_id", "export_instant", "received_at", "load_id"), rank).alias("c")
         ).select("subject_id", "c.export_id", "c.export_instant", "c.received_at", "c.load_id")
 
@@ -220,7 +222,8 @@ class Store:
         if name in PERSON_TABLES:
             live = self.current_loads().select("subject_id", "load_id")
             return data.join(live, ["subject_id", "load_id"], "left_semi").select(*TABLE_COLUMNS[name])
-        live = self.processed().groupBy("export_id").agg(F.max("load_id").alias("load_id"))
+        kept = self.processed().join(self.withdrawn(), "export_id", "left_anti")
+        live = kept.groupBy("export_id").agg(F.max("load_id").alias("load_id"))
         return data.join(live, ["export_id", "load_id"], "left_semi").select(*TABLE_COLUMNS[name])
 
     # -- derived per-person tables -------------------------------------------
@@ -302,18 +305,34 @@ class Store:
             kept = kept.join(owned, "export_id", "left_anti")
         return kept.select(*rows.columns)
 
+    # -- withdrawal ---------------------------------------------------------
+    def withdrawn(self) -> DataFrame:
+        """Exports whose rows must not be read or loaded."""
+        return self._read("withdrawn", WITHDRAWN_SCHEMA).distinct()
+
+    def add_withdrawn(self, exports: DataFrame) -> None:
+        exports.select(F.col("export_id").cast("long")).hint("rebalance").write.mode("append").parquet(self.path("withdrawn"))
+
+    def people_to_restore(self) -> DataFrame:
+        """People whose newest load is of a withdrawn export, so that nothing was loaded in its place yet."""
+        gone = self.loads().join(self.withdrawn(), "export_id", "left_semi")
+        gone = gone.groupBy("subject_id").agg(F.max("load_id").alias("gone"))
+        kept = self.current_loads().select("subject_id", "load_id")
+        return gone.join(kept, "subject_id", "left").where("load_id IS NULL OR load_id < gone").select("subject_id")
+
     # -- maintenance --------------------------------------------------------
     def compact_into(self, new_root: str) -> "Store":
         """Copy only the visible rows into a fresh store at ``new_root`` under one load; returns it.
 
         Superseded loads, uncommitted files and staging folders are left behind in
         this store, which can then be retired as a whole; nothing is deleted here.
-        Erased people are left behind too, and the list of them is copied first.  If
+        Erased people are left behind too, and the lists of them and of withdrawn exports are copied first.  If
         the copy stops half-way, run it again with the same ``new_root``.
         """
         new = Store(self.spark, new_root, self.buckets)
         load_id = self.next_load_id()
         new.add_erased(self.erased())
+        new.add_withdrawn(self.withdrawn())
         kept = self.without_erased
         for name in TABLE_COLUMNS:
             new.append(name, kept(self.read(name)), load_id)
