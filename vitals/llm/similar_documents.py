@@ -7,7 +7,8 @@ certain number of the same shingles.  The steps, none of which drops or samples
 2. Each sends a fifth of its shingles, its rarest ones as far as known, to an inverted index.  Linked
    documents meet in at least one list.
 3. Documents in a list stay together if their shingle counts in 512 hash ranges differ by no more than
-   linked ones can.  That parts documents that share a passage but not the rest.
+   linked ones can.  That parts documents that share a passage but not the rest.  Lists of more than
+   ``LONG_LIST`` documents are dealt out in parts and stay together whole, for the next step to part.
 4. What is connected so far comes together with whole sets.  There, every document is a query: short lists
    of its shingles are merged, long ones are only probed for the candidates by binary search, and documents
    that reach the required overlap are linked (DivideSkip).  Groups too large for a task are cut into
@@ -34,15 +35,19 @@ RANGES = 512
 FREQUENT_SHARE = 2e-4
 TOKENS_COUNTED_AT_ONCE = 3_000_000
 BLOCK_SHINGLES = 3_000_000
-BROADCAST_IDS = 2_000_000
+#: No task compares more documents of one inverted list than this.
+LONG_LIST = 10_000
 #: About so many documents of a group in several blocks are searched with each of them.
 PIVOTS = 20
 #: Weight of probing against merging when lists are divided into short and long.
 PROBE_COST = 0.0085
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Join batches that are sorted by a key so that no group is cut; yields tables of many whole groups."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int | None = None) -> Iterator[pa.Table]:
+    """Join batches that are sorted by a key so that no group is cut; yields tables of many whole groups.
+
+    With ``most``, a group of more rows comes in several tables, which all begin with its first row.
+    """
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -57,6 +62,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             waiting = [batch]
         else:
             waiting.append(batch)
+        if most and sum(b.num_rows for b in waiting) > most:
+            yield pa.Table.from_batches(waiting)
+            waiting = [waiting[0].slice(0, 1)]
     if waiting:
         yield pa.Table.from_batches(waiting)
 
@@ -154,28 +162,45 @@ def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The inverted lists with more than one document, without repeats of the same list."""
-    for table in whole_groups(batches, "token"):
+    """The inverted lists with more than one document, without repeats of the same list.
+
+    Parts of a long list all have its smallest document, and are marked as cut.
+    """
+    before = None
+    for table in whole_groups(batches, "token", LONG_LIST):
         tokens, ids = (table.column(c).to_numpy() for c in ("token", "id"))
         runs = starts_of(tokens)
-        found = {np.unique(ids[a:b]).tobytes() for a, b in zip(runs, runs[1:]) if b - a > 1}
-        yield pa.record_batch([pa.array([x for x in found if len(x) > 8], pa.binary())], ["members"])
+        found = set()
+        for i in np.flatnonzero(np.diff(runs) > 1):
+            a, b = runs[i], runs[i + 1]
+            found.add((np.unique(ids[a:b]).tobytes(), bool(tokens[a] == before or b - a > LONG_LIST)))
+        before = tokens[-1]
+        found = [x for x in found if len(x[0]) > 8]
+        yield pa.record_batch([pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.bool_())], ["members", "cut"])
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = [np.frombuffer(x.as_py(), np.int64) for x in batch.column("members")]
-        lists = np.repeat(batch.column("list").to_numpy(), [len(m) for m in members])
-        yield pa.record_batch([pa.array(lists), pa.array(np.concatenate([*members, np.zeros(0, np.int64)]))], ["list", "id"])
+        lengths = [len(m) for m in members]
+        lists, cut = (np.repeat(batch.column(c).to_numpy(zero_copy_only=False), lengths) for c in ("list", "cut"))
+        ids = np.concatenate([*members, np.zeros(0, np.int64)])
+        yield pa.record_batch([pa.array(lists), pa.array(ids), pa.array(cut, pa.bool_())], ["list", "id", "cut"])
 
 
 def _may_be_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tie together the documents of each list that their sizes and range counts don't keep apart."""
+    """Tie together the documents of each list that their sizes and range counts don't keep apart.
+
+    Those of a cut list are all tied to its smallest one, because their partners may be in another part.
+    """
     for table in whole_groups(batches, "list"):
-        lists, ids, sizes = (table.column(c).to_numpy() for c in ("list", "id", "n"))
+        lists, ids, sizes, cut = (table.column(c).to_numpy() for c in ("list", "id", "n", "cut"))
         ranges = np.frombuffer(b"".join(table.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
         runs, ties = starts_of(lists), []
         for a, b in zip(runs, runs[1:]):
+            if cut[a]:
+                ties += [(i, ids[a:b].min()) for i in ids[a:b]]
+                continue
             left = np.arange(a, b)
             while len(left) > 1:
                 ahead, left = [left[0]], left[1:]
@@ -266,8 +291,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def _sorted_by(df: DataFrame, key: str, work: Callable, schema: str) -> DataFrame:
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(work, schema)
+def _sorted_by(df: DataFrame, key: str, work: Callable, schema: str, then: tuple[str, ...] = ()) -> DataFrame:
+    return df.repartition(key).sortWithinPartitions(key, *then).mapInArrow(work, schema)
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -281,8 +306,7 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 part = batch.slice(block.first, block.count)
                 yield pa.record_batch([part.column("id"), part.column("component"), pa.array(sets)], ["id", "component", "set"])
 
-    few = wanted.count() <= BROADCAST_IDS
-    joined = texts.join(F.broadcast(wanted) if few else wanted, "id").select("id", "component", "text")
+    joined = texts.join(wanted, "id").select("id", "component", "text")
     return joined.mapInArrow(packed, "id long, component long, set binary").where(F.length("set") > 0)
 
 
@@ -334,8 +358,8 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     )
 
     postings = firsts.select("id", "rarest").mapInArrow(_postings, "token long, id long")
-    lists = _sorted_by(postings, "token", _shared_lists, "members binary").distinct()
-    members = lists.withColumn("list", F.xxhash64("members")).mapInArrow(_members, "list long, id long")
+    lists = _sorted_by(postings, "token", _shared_lists, "members binary, cut boolean", ("id",)).distinct()
+    members = lists.withColumn("list", F.xxhash64("members", "cut")).mapInArrow(_members, "list long, id long, cut boolean")
     near = _sorted_by(members.join(firsts.select("id", "n", "ranges"), "id"), "list", _may_be_linked, "a long, b long")
     groups = components(near).select(F.col("node").alias("id"), "component")
 
