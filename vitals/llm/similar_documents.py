@@ -39,6 +39,8 @@ BLOCK_SHINGLES = 3_000_000
 LONG_LIST = 10_000
 #: About so many documents of a group in several blocks are searched with each of them.
 PIVOTS = 20
+#: Copies of one document are looked up in so many places.
+COPY_SHARES = 64
 #: Weight of probing against merging when lists are divided into short and long.
 PROBE_COST = 0.0085
 
@@ -342,6 +344,18 @@ def _links(sets: DataFrame) -> DataFrame:
     return components(more.unionAll(links.select("node", "component")))
 
 
+def _with_first(known: DataFrame) -> DataFrame:
+    """(``id``, ``first``) of all documents; ``first`` is the smallest id with the same set.
+
+    A class of many copies is spread over ``COPY_SHARES`` places, and only those meet.
+    """
+    same = ["n", "hash", "check"]
+    spread = known.select("id", *same, F.pmod(F.xxhash64("id"), F.lit(COPY_SHARES)).alias("share"))
+    places = spread.select(*same, "share").distinct()
+    firsts = known.groupBy(same).agg(F.min("id").alias("first"))
+    return spread.join(places.join(firsts, same), [*same, "share"]).select("id", "first")
+
+
 def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(``id``, ``n_shingles``, ``component``) for every row; a component is the smallest id linked with it.
 
@@ -352,7 +366,6 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     profiles = written(_profiles(texts, _frequent(texts)), "profiles")
     known = profiles.where("id IS NOT NULL AND n > 0")
-    classes = known.groupBy("n", "hash", "check").agg(F.min("id").alias("first"))
     firsts = written(
         known.groupBy("n", "hash", "check").agg(F.min_by(F.struct("id", "rarest", "ranges"), "id").alias("one")).select("n", "one.*"), "classes"
     )
@@ -366,8 +379,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     sets = written(_whole_sets(texts, groups), "sets")
     links = _links(sets)
 
-    same = known.select("id", "n", "hash", "check").join(classes, ["n", "hash", "check"])
-    placed = same.join(links, same["first"] == links["node"], "left").select("id", F.coalesce("component", "first").alias("component"))
+    placed = _with_first(known).join(links.withColumnRenamed("node", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component"))
     placed = placed.groupBy("id").agg(F.min("component").alias("component"))
     return profiles.select("id", F.col("n").alias("n_shingles")).join(placed, "id", "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
