@@ -166,13 +166,23 @@ def vo2_max_trend(samples: DataFrame, tz: str | None = None) -> DataFrame:
 
 
 def body_composition_trend(samples: DataFrame, tz: str | None = None) -> DataFrame:
-    """Each body reading with the mean of the last 7 readings of its measurement."""
+    """Each body reading with the mean of the last 7 readings of its measurement.
+
+    Months are averaged on their own, so that one person's readings can be spread over tasks.  Only the six
+    readings at either end of a month then meet, for the means that reach back into earlier months.
+    """
     body = _table(samples, "body_measurements").select(
         "subject_id", day_of("start_date", tz).alias("date"), F.col("kind").alias("measurement"),
-        "start_date", "value",
+        "start_date", "value", F.date_trunc("month", "start_date").alias("month"),
+    )
+    in_month = Window.partitionBy("subject_id", "measurement", "month").orderBy("start_date", "value")
+    placed = body.select(
+        "*", F.row_number().over(in_month).alias("nth"), F.lead(F.lit(1), 6).over(in_month).isNull().alias("at_end"),
+        F.avg("value").over(in_month.rowsBetween(-6, 0)).alias("rolling_7d_avg"),
     )
-    w = Window.partitionBy("subject_id", "measurement").orderBy("start_date", "value").rowsBetween(-6, 0)
-    return body.select("subject_id", "date", "measurement", "value", F.avg("value").over(w).alias("rolling_7d_avg"))
+    across = Window.partitionBy("subject_id", "measurement").orderBy("start_date", "value", "nth").rowsBetween(-6, 0)
+    at_start = placed.where("nth <= 6 OR at_end").withColumn("rolling_7d_avg", F.avg("value").over(across)).where("nth <= 6")
+    return placed.where("nth > 6").unionAll(at_start).select("subject_id", "date", "measurement", "value", "rolling_7d_avg")
 
 
 # -- dashboard series --------------------------------------------------------
