@@ -122,9 +122,8 @@ def test_weeks_begin_on_monday(ingest):
 
 
 def test_health_summary(ingest, samples):
-    latest = reports.latest_reading(series.vo2_readings(samples), series.bodyfat_readings(samples))
     weekly = reports.recent_exercise_avg(series.dashboard_exercise(ingest.typed_activity_summary()))
-    report = reports.health_summary(series.dashboard_scorecard(samples), latest, weekly, "2023-06-10", 14)
+    report = reports.health_summary(series.daily_wide(samples, with_readings=True), weekly, "2023-06-10", 14)
     got = {r.metric: r.value for r in report.collect()}
     assert got["daily_steps"] == 2400.0 and got["vo2_max"] is None and got["resting_hr_bpm"] is None
     assert insights.steps_speed_correlation(samples).count() == 0  # one shared day is too few

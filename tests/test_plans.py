@@ -58,6 +58,6 @@ def test_windows_are_partitioned_by_person(spark, small):
                 assert spec.startswith("subject_id"), (name, line)
 
 
-def test_multi_series_jobs_scan_the_samples_a_bounded_number_of_times(spark, small):
-    text = _formatted(jobs.metric_snapshot(spark, small))
-    assert text.count("health_records.parquet]") <= 3
+def test_multi_series_jobs_scan_the_samples_once(spark, small):
+    for job in (jobs.metric_snapshot, jobs.trend_stats, jobs.health_summary, jobs.target_attainment):
+        assert _formatted(job(spark, small)).count("health_records.parquet]") == 1, job

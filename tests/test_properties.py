@@ -20,14 +20,13 @@ def _ingest(raw: dict) -> Ingest:
 def _jobs(ingest: Ingest) -> dict:
     samples = ingest.typed_records(current=True)
     activity = ingest.typed_activity_summary()
-    card = series.dashboard_scorecard(samples)
-    latest = reports.latest_reading(series.vo2_readings(samples), series.bodyfat_readings(samples))
     return {
         "dashboard_steps": series.dashboard_steps(samples),
         "sleep_sessions_summary": series.sleep_sessions_summary(samples),
         "body_composition_trend": series.body_composition_trend(samples),
         "health_summary": reports.health_summary(
-            card, latest, reports.recent_exercise_avg(series.dashboard_exercise(activity)), "2024-12-31", 30
+            series.daily_wide(samples, with_readings=True),
+            reports.recent_exercise_avg(series.dashboard_exercise(activity)), "2024-12-31", 30,
         ),
         "sleep_timing": insights.sleep_timing(samples),
         "rejects": ingest.rejects(),

@@ -326,7 +326,7 @@ def sleep_nights(spark: SparkSession, root: str, as_of: str = AS_OF, days: int =
 def health_summary(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 30) -> DataFrame:
     """Scorecard report: ten metrics per person over the lookback, with targets."""
     return reports.health_summary(
-        dashboard_scorecard(spark, root), latest_reading(spark, root), recent_exercise_avg(spark, root), as_of, days
+        _wide_with_readings(spark, root, series.SCORECARD_TABLES), recent_exercise_avg(spark, root), as_of, days
     )
 
 
@@ -363,26 +363,21 @@ def spo2_desaturation_days(spark: SparkSession, root: str, threshold: float = 90
 # -- dashboard analytics -----------------------------------------------------
 
 
-def _wide_and_readings(spark: SparkSession, root: str):
-    """The wide daily frame and the reading series, each from its own narrowed scan."""
-    wide = series.daily_wide(samples_for(spark, root, series.WIDE_TABLES))
-    reading_samples = samples_for(spark, root, ["vo2_max", "body_measurements"])
-    vo2, fat, weight = series.split_readings(series.readings(reading_samples))
-    return wide, vo2, fat, weight
+def _wide_with_readings(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+    """The wide daily frame and the readings, from one scan of the records."""
+    return series.daily_wide(samples_for(spark, root, [*tables, *series.READING_TABLES]), with_readings=True)
 
 
 def metric_snapshot(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Latest value, short and long means and the recent values of the ten scorecard metrics."""
-    wide, vo2, fat, _ = _wide_and_readings(spark, root)
-    return insights.metric_snapshot(
-        insights.snapshot_daily_points(wide), vo2, fat, dashboard_exercise(spark, root), as_of, days
-    )
+    points = insights.snapshot_points(_wide_with_readings(spark, root, series.SCORECARD_TABLES))
+    return insights.metric_snapshot(points, dashboard_exercise(spark, root), as_of, days)
 
 
 def trend_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:
     """Min, max, mean and last value of eight health series over the last year."""
-    wide, _, fat, weight = _wide_and_readings(spark, root)
-    return insights.trend_stats(insights.trend_daily_points(series.with_rolling(wide)), fat, weight, as_of, days)
+    wide = _wide_with_readings(spark, root, series.WIDE_TABLES)
+    return insights.trend_stats(insights.trend_points(series.with_rolling(wide)), as_of, days)
 
 
 def gait_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days: int = 365) -> DataFrame:

@@ -34,37 +34,33 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def snapshot_daily_points(wide: DataFrame) -> DataFrame:
-    """Daily scorecard values in long form: the seven daily metrics of the snapshot."""
+def snapshot_points(wide: DataFrame) -> DataFrame:
+    """Seven daily scorecard values and two kinds of readings in long form."""
     c = F.col
     night = c("n_sleep") > 0
     long_night = night & (c("sleep") > 0.5)
-    scorecard = c("steps").isNotNull() | night | c("hr").isNotNull() | c("hrv").isNotNull() | c("spo2_min").isNotNull()
     return S.daily_long(wide, {
-        "daily_steps": (scorecard, c("steps")),
+        "daily_steps": (S.in_scorecard(), c("steps")),
         "sleep_hours": (long_night, c("sleep")),
         "deep_sleep_hours": (long_night, c("deep")),
         "rem_sleep_hours": (long_night, c("rem")),
         "resting_hr_bpm": (c("hr").isNotNull(), c("hr")),
         "hrv_ms": (c("hrv").isNotNull(), c("hrv")),
         "spo2_min_pct": (c("spo2_min").isNotNull(), c("spo2_min")),
+        "vo2_max": (c("reading") == "vo2_max", c("v")),
+        "body_fat_pct": (c("reading") == "body_fat", c("v")),
     })
 
 
-def metric_snapshot(
-    daily_points: DataFrame, vo2: DataFrame, bodyfat: DataFrame, exercise: DataFrame, as_of: str, days: int = 365,
-) -> DataFrame:
+def metric_snapshot(points: DataFrame, exercise: DataFrame, as_of: str, days: int = 365) -> DataFrame:
     """Latest positive value, means of the last 7 and 30 values, and the last 90 values per metric.
 
-    ``daily_points`` is ``snapshot_daily_points`` of the wide daily frame.  Only the
+    ``points`` is ``snapshot_points`` of the wide daily frame with readings.  Only the
     90 newest values per person and metric are kept before collecting, so the
     collected list is bounded whatever the history length.
     """
     long = _union([
-        daily_points.select("subject_id", F.col("name").alias("metric"), "date",
-                            F.lit(None).cast("timestamp").alias("start_date"), "v"),
-        _points(vo2, "vo2_max", "v"),
-        _points(bodyfat, "body_fat_pct", "v"),
+        points.withColumnRenamed("name", "metric").select("subject_id", "metric", "date", "start_date", "v"),
         _points(exercise, "exercise_min_per_week", "v"),
     ])
     kept = lookback(long, as_of, days).where(F.col("v").isNotNull() & (F.col("v") > 0))
@@ -98,8 +94,8 @@ def _stats(points: DataFrame, key: str) -> DataFrame:
     )
 
 
-def trend_daily_points(wide_rolling: DataFrame) -> DataFrame:
-    """The six daily series of the trend statistics in long form (rolling means already taken)."""
+def trend_points(wide_rolling: DataFrame) -> DataFrame:
+    """The eight series of the trend statistics in long form (rolling means already taken)."""
     c = F.col
     hrv_value = F.when(c("hrv_r30").isNull() | (c("hrv_r30") == 0), c("hrv")).otherwise(c("hrv_r30"))
     return S.daily_long(wide_rolling, {
@@ -109,20 +105,14 @@ def trend_daily_points(wide_rolling: DataFrame) -> DataFrame:
         "hrv": (c("hrv").isNotNull(), hrv_value),
         "spo2_min": (c("spo2_min").isNotNull(), c("spo2_min")),
         "respiratory_rate": (c("respiratory_rate").isNotNull(), c("respiratory_rate")),
+        "body_fat": (c("reading") == "body_fat", c("v")),
+        "weight": (c("reading") == "body_mass", c("v")),
     })
 
 
-def trend_stats(
-    daily_points: DataFrame, bodyfat: DataFrame, weight: DataFrame, as_of: str, days: int = 365,
-) -> DataFrame:
+def trend_stats(points: DataFrame, as_of: str, days: int = 365) -> DataFrame:
     """Min, max, mean and last value of eight series over the lookback (rolling means taken first)."""
-    long = _union([
-        daily_points.select("subject_id", F.col("name").alias("series"), "date",
-                            F.lit(None).cast("timestamp").alias("start_date"), "v"),
-        _points(bodyfat, "body_fat", "v", "series"),
-        _points(weight, "weight", "v", "series"),
-    ])
-    return _stats(lookback(long, as_of, days), "series")
+    return _stats(lookback(points.withColumnRenamed("name", "series"), as_of, days), "series")
 
 
 def gait_daily_points(wide: DataFrame) -> DataFrame:
@@ -136,9 +126,7 @@ def gait_daily_points(wide: DataFrame) -> DataFrame:
 
 def gait_stats(daily_points: DataFrame, as_of: str, days: int = 365) -> DataFrame:
     """The same statistics for walking speed, walking asymmetry and unsmoothed daily steps, with targets."""
-    long = daily_points.select("subject_id", F.col("name").alias("series"), "date",
-                               F.lit(None).cast("timestamp").alias("start_date"), "v")
-    stats = _stats(lookback(long, as_of, days), "series")
+    stats = _stats(lookback(daily_points.withColumnRenamed("name", "series"), as_of, days), "series")
     s = F.col("series")
     return stats.select(
         "*",

@@ -8,13 +8,13 @@ data in the lookback gets no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitals import codes
 from vitals.functions import lookback_start, round_half_even_exact
 from vitals.operators.records import INGEST_CTES_SQL
-from vitals.operators.series import SERIES_CTES_SQL
+from vitals.operators.series import SERIES_CTES_SQL, in_scorecard
 
 
 def lookback(df: DataFrame, as_of: str, days: int, col: str = "date") -> DataFrame:
@@ -49,35 +49,32 @@ def recent_exercise_avg(dashboard_exercise: DataFrame) -> DataFrame:
     return top.groupBy("subject_id").agg(round_half_even_exact(F.avg("v"), 0).alias("avg_v"))
 
 
-def health_summary(
-    scorecard: DataFrame, latest: DataFrame, exercise_avg: DataFrame, as_of: str, days: int
-) -> DataFrame:
+def health_summary(daily: DataFrame, exercise_avg: DataFrame, as_of: str, days: int) -> DataFrame:
     """Ten scorecard metrics per person over the lookback, each with its target.
 
     Seven are lookback means of the scorecard columns (one decimal); VO2 max and
-    body fat are the newest readings over all history; exercise is the recent
-    weekly average.  The per-person pieces are joined on ``subject_id`` and turned
-    into rows with ``stack``.
+    body fat are the newest readings over all history (latest start, then greatest
+    value); exercise is the recent weekly average.  ``daily`` is the wide daily frame
+    with readings, so one pass over it gives all of a person's values but the last.
     """
-    look = lookback(scorecard, as_of, days)
-    means = look.groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("data_points"),
+    look = F.col("date") >= lookback_start(as_of, days)
+
+    def newest(reading: str) -> Column:
+        return F.max(F.when(F.col("reading") == reading, F.struct("start_date", "v")))["v"]
+
+    means = daily.groupBy("subject_id").agg(
+        F.count_if(look & in_scorecard()).alias("data_points"),
+        newest("vo2_max").alias("vo2_max"),
+        newest("body_fat").alias("body_fat_pct"),
         *[
-            round_half_even_exact(F.avg(c), 1).alias(m)
+            round_half_even_exact(F.avg(F.when(look, F.col(c))), 1).alias(m)
             for m, c in [
                 ("daily_steps", "steps"), ("sleep_hours", "sleep"), ("deep_sleep_hours", "deep"),
                 ("rem_sleep_hours", "rem"), ("resting_hr_bpm", "hr"), ("hrv_ms", "hrv"), ("spo2_min_pct", "spo2_min"),
             ]
         ],
-    )
-    newest = latest.groupBy("subject_id").agg(
-        F.max(F.when(F.col("metric") == "vo2_max", F.col("value"))).alias("vo2_max"),
-        F.max(F.when(F.col("metric") == "body_fat", F.col("value"))).alias("body_fat_pct"),
-    )
-    wide = (
-        means.join(newest, "subject_id", "left")
-        .join(exercise_avg.withColumnRenamed("avg_v", "exercise_min_per_week"), "subject_id", "left")
-    )
+    ).where("data_points > 0")
+    wide = means.join(exercise_avg.withColumnRenamed("avg_v", "exercise_min_per_week"), "subject_id", "left")
     stack_args = ", ".join(
         f"'{m}', CAST(`{m}` AS DOUBLE), CAST({t} AS DOUBLE), {str(lower).lower()}"
         for m, t, lower in codes.SCORECARD_TARGETS

@@ -287,8 +287,7 @@ def dashboard_scorecard(samples: DataFrame, tz: str | None = None) -> DataFrame:
     HRV and SpO2 series on date, computed as one conditional aggregation so the
     samples cross a single shuffle.
     """
-    scorecard_tables = ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"]
-    src = samples.where(F.col("table_name").isin(scorecard_tables)).select(
+    src = samples.where(F.col("table_name").isin(SCORECARD_TABLES)).select(
         "subject_id",
         day_of("start_date", tz).alias("date"),
         "table_name",
@@ -312,33 +311,48 @@ def dashboard_scorecard(samples: DataFrame, tz: str | None = None) -> DataFrame:
 
 # -- one wide daily aggregate for jobs that need many series -------------------
 
-WIDE_TABLES = [
-    "step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation", "walking_metrics",
-    "respiratory_rate",
-]
+SCORECARD_TABLES = ["step_counts", "sleep_sessions", "resting_heart_rate", "hrv_samples", "oxygen_saturation"]
+WIDE_TABLES = [*SCORECARD_TABLES, "walking_metrics", "respiratory_rate"]
+READING_TABLES = ["vo2_max", "body_measurements"]
 
 
-def daily_wide(samples: DataFrame, tz: str | None = None) -> DataFrame:
+def _reading_name() -> Column:
+    t, k = F.col("table_name"), F.col("kind")
+    body = t == "body_measurements"
+    return F.when(t == "vo2_max", "vo2_max").when(body & (k == "body_fat"), "body_fat").when(body & (k == "body_mass"), "body_mass")
+
+
+def daily_wide(samples: DataFrame, tz: str | None = None, with_readings: bool = False) -> DataFrame:
     """All daily dashboard values of a person and day in one conditional aggregation.
 
     Jobs that need several daily series take them from this one frame, so the
     samples are scanned, typed and shuffled once and every series reuses that
     exchange.  ``n_*`` columns count the samples behind each series, so a series
     keeps exactly the days on which it has samples.
+
+    With readings, VO2 max, body-fat and weight readings come from the same scan as rows of their own:
+    ``reading`` names them, ``v`` is the value (kg in pounds) and ``n_equal`` counts equal ones.
     """
-    src = samples.where(F.col("table_name").isin(WIDE_TABLES)).select(
+    wanted, keys, name = F.col("table_name").isin(WIDE_TABLES), [], _reading_name()
+    if with_readings:
+        wanted |= name.isNotNull()
+        pounds = F.when((name == "body_mass") & (F.col("unit") == "kg"), F.col("value") * codes.KG_TO_LB).otherwise(F.col("value"))
+        keys = [name.alias("reading"), F.when(name.isNotNull(), F.col("start_date")).alias("start_date"), F.when(name.isNotNull(), pounds).alias("v")]
+    src = samples.where(wanted).select(
         "subject_id",
         day_of("start_date", tz).alias("date"),
         "table_name",
         "kind",
         "value",
         F.when(F.col("table_name") == "sleep_sessions", seconds_between("start_date", "end_date")).alias("seconds"),
+        *keys,
     )
     t, k, v = F.col("table_name"), F.col("kind"), F.col("value")
     sleep = t == "sleep_sessions"
     speed = (t == "walking_metrics") & (k == "speed")
     asym = (t == "walking_metrics") & (k == "asymmetry")
-    return src.groupBy("subject_id", "date").agg(
+    return src.groupBy("subject_id", "date", *(["reading", "start_date", "v"] if with_readings else [])).agg(
+        *([F.count("reading").alias("n_equal")] if with_readings else []),
         F.sum(F.when(t == "step_counts", v)).alias("steps"),
         F.count_if(sleep).alias("n_sleep"),
         (F.sum(F.when(sleep & (k != "in_bed"), F.col("seconds"))) / 3600.0).alias("sleep"),
@@ -373,16 +387,26 @@ def daily_long(wide: DataFrame, points: dict[str, tuple[Column, Column]]) -> Dat
 
     ``points`` maps a name to (condition for the row to exist, value).  All names
     come out of one ``explode``, so every series shares the single aggregation
-    (and its one scan) instead of re-deriving it per series.
+    (and its one scan) instead of re-deriving it per series.  Equal readings each give a row, with
+    their ``start_date``.
     """
     entries = [
         F.when(cond, F.struct(F.lit(name).alias("name"), value.cast("double").alias("v")))
         for name, (cond, value) in points.items()
     ]
-    exploded = wide.select(
-        "subject_id", "date", F.explode(F.filter(F.array(*entries), lambda x: x.isNotNull())).alias("p")
-    )
-    return exploded.select("subject_id", F.col("p.name").alias("name"), "date", F.col("p.v").alias("v"))
+    found = F.filter(F.array(*entries), lambda x: x.isNotNull())
+    start = F.lit(None).cast("timestamp").alias("start_date")
+    if "reading" in wide.columns:
+        found = F.flatten(F.array_repeat(found, F.greatest("n_equal", F.lit(1)).cast("int")))
+        start = F.col("start_date")
+    exploded = wide.select("subject_id", "date", start, F.explode(found).alias("p"))
+    return exploded.select("subject_id", F.col("p.name").alias("name"), "date", "start_date", F.col("p.v").alias("v"))
+
+
+def in_scorecard() -> Column:
+    """Whether a row of the wide daily frame has samples of any scorecard series."""
+    c = F.col
+    return (c("n_sleep") > 0) | F.coalesce("steps", "hr", "hrv", "spo2_min").isNotNull()
 
 
 def with_rolling(wide: DataFrame) -> DataFrame:

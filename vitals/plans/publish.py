@@ -20,11 +20,10 @@ def build_reports(
     samples: DataFrame, activity: DataFrame, labs: DataFrame, as_of: str, days: int = 30, trend_days: int = 90
 ) -> dict[str, DataFrame]:
     """The reports of everybody in the given tables."""
-    latest = reports.latest_reading(series.vo2_readings(samples), series.bodyfat_readings(samples))
     exercise = reports.recent_exercise_avg(series.dashboard_exercise(activity))
     nights = reports.sleep_nights(series.dashboard_sleep(samples), as_of, days)
     return {
-        "health_summary": reports.health_summary(series.dashboard_scorecard(samples), latest, exercise, as_of, days),
+        "health_summary": reports.health_summary(series.daily_wide(samples, with_readings=True), exercise, as_of, days),
         "sleep_analysis": reports.sleep_analysis(nights, days),
         "cardio_trends": reports.cardio_trends(
             series.dashboard_vo2(samples), series.dashboard_rhr(samples), series.dashboard_hrv(samples), as_of, trend_days
