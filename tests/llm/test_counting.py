@@ -73,6 +73,13 @@ def test_phrases_equal_brute_force(documents, least, shard_bytes):
     assert sorted({r["rank"] for r in ranked}) == [1, 2, 3, 4]
 
 
+def test_candidates_do_not_grow_with_the_number_of_portions(documents):
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    whole, cut = (phrases.candidates(texts, least=20, portion_bytes=size) for size in (1 << 20, 100))
+    assert [a.tobytes() for a in whole] == [b.tobytes() for b in cut]
+    assert 0 < sum(int(word).bit_count() for word in whole[0][whole[0] > 0]) < 150
+
+
 def test_no_texts_have_no_phrases(documents):
     assert phrases.best(phrases.mine(documents.limit(0))).count() == 0
 

@@ -1,13 +1,13 @@
-"""Phrases whose words belong together, mined from partitions and then counted exactly.
+"""Phrases whose words belong together, counted by hash first and by text afterwards.
 
-A phrase found at least ``LEAST_COUNT`` times in a language must reach a proportional part of that count in at
-least one shard of the language's texts.  So every shard is mined completely with its own lowered limit, and
-the union of what the shards find holds every frequent phrase.  A second pass over all texts counts these
-candidates exactly, and those below the limit go.
+A phrase can only be frequent if all phrases within it are.  So phrases are counted from short to long, and a
+longer one is only looked at where its parts proved frequent in all texts of the language.  These passes send
+hashes with counts, summed up within a portion of text first, so what they shuffle grows with the text and never
+with the number of languages or tasks.
 
-Within a shard, a phrase is only looked at where both phrases one word shorter are frequent.  The union is
-kept as a bitmap of fixed size, so a task never holds more than that; what passes it by mistake is counted
-like a candidate and dropped by the limit.
+The frequent phrases of each pass are kept as a bitmap of fixed size, so a task never holds more than that; what
+passes it by mistake is counted like the others and dropped by the limit.  A last pass counts the texts of the
+phrases that are left.
 
 The score of a phrase compares its count with what its parts would give by chance.
 """
@@ -15,7 +15,7 @@ The score of a phrase compares its count with what its parts would give by chanc
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,10 @@ LONGEST = 5
 LEAST_COUNT = 100
 KEPT_PER_LANGUAGE = 2000
 UNKNOWN = "und"
-#: Text in a shard, at most on average: as much as a task mines in about half a gigabyte of memory.
-SHARD_BYTES = 24 << 20
-#: Shards of every language, at least, so that a small corpus is mined by many tasks too.
-LEAST_SHARDS = 16
-#: Size of the table in which a shard looks up its frequent phrases, as a power of two.
-TABLE_BITS = 24
-#: Languages that are looked at one by one for their number of shards; smaller ones get what the last of them has.
-LISTED_LANGUAGES = 1000
+#: Text whose phrases are counted together in a task, which takes up to 200 MB of memory.
+PORTION_BYTES = 8 << 20
+#: The longest phrases that each pass counts; the next pass builds on what it finds frequent.
+PASSES = (2, 3, LONGEST)
 #: Parts in which the phrases of one language are ranked before the best of each meet.
 RANKING_PARTS = 64
 
@@ -58,26 +54,29 @@ def _pieces(block: ta.Block) -> ta.Block:
     return ta.Block(block.first, block.count, data[keep], at[block.bounds])
 
 
-def _words(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and piece numbers of all words of a block made by ``_pieces``."""
+def _words(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends, text numbers and piece numbers of all words of a block made by ``_pieces``."""
     starts, ends = block.words()
+    owner = block.owner(starts)
     breaks = np.flatnonzero(block.data == 0x0A)
-    return starts, ends, np.searchsorted(breaks, starts) + block.owner(starts)
+    return starts, ends, owner, np.searchsorted(breaks, starts) + owner
 
 
 def grow(
-    words: np.ndarray, piece: np.ndarray, salt: np.ndarray | np.uint64, keep: Callable[[np.ndarray], np.ndarray]
+    words: np.ndarray, piece: np.ndarray, salt: np.ndarray, frequent: list[np.ndarray], longest: int = LONGEST
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(size, first word, hash) of all phrases that ``keep`` accepts, from one word to ``LONGEST``.
+    """(size, first word, hash) of all phrases that may be frequent, from one word to ``longest``.
 
-    A longer phrase is only tried where both of its parts that lack one word at an end were accepted.
+    ``frequent`` holds a bitmap for each size that was counted before; larger sizes are taken as they come.  A
+    longer phrase is only tried where both of its parts that lack one word at an end were accepted.
     """
     first, total = np.arange(len(words)), np.zeros(len(words), np.uint64)
-    for size in range(1, LONGEST + 1):
+    for size in range(1, longest + 1):
         total = total + words[first + size - 1] * ta._PLACE[size - 1]
-        hashes = ta.mix(total) ^ (salt[first] if isinstance(salt, np.ndarray) else salt)
-        accepted = keep(hashes)
-        first, total, hashes = first[accepted], total[accepted], hashes[accepted]
+        hashes = ta.mix(total) ^ salt[first]
+        if size <= len(frequent):
+            accepted = may_hold(frequent[size - 1], hashes)
+            first, total, hashes = first[accepted], total[accepted], hashes[accepted]
         yield size, first, hashes
         alive = np.zeros(len(words) + 1, bool)
         alive[first] = True
@@ -90,63 +89,57 @@ def _language_hash(language: str) -> int:
     return int.from_bytes(hashlib.blake2b(language.encode(), digest_size=8).digest(), "little")
 
 
-def _frequent(hashes: np.ndarray, limit: int) -> np.ndarray:
-    """The distinct hashes that occur at least ``limit`` times, in ascending order."""
-    ordered = np.sort(hashes)
-    found = ordered[limit - 1 :][ordered[limit - 1 :] == ordered[: max(0, len(ordered) - limit + 1)]]
-    new = np.ones(len(found), bool)
-    new[1:] = found[1:] != found[:-1]
-    return found[new]
-
-
-def _may_be_among(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Flags the hashes that were found, and few others.  One look at a table is much faster than a search."""
-    table = np.zeros(1 << TABLE_BITS, bool)
-    mask = np.uint64(len(table) - 1)
-    table[found & mask] = True
-    return table[hashes & mask]
-
-
-def _mine_shard(shard: pa.Table, least: int) -> pa.Table:
-    """Hashes of all phrases that are frequent enough within one shard of a language."""
-    limit = -(-least // shard.column("shards")[0].as_py())
-    words, pieces, before = [], [], 0
-    for block in ta.blocks(shard.column("text")):
-        block = _pieces(block)
-        starts, ends, piece = _words(block)
-        words.append(block.span_hashes(starts, ends))
-        pieces.append(piece + before)
-        before += len(block.data) + block.count + 1
-    found = []
-
-    def keep(hashes: np.ndarray) -> np.ndarray:
-        found.append(_frequent(hashes, limit))
-        return _may_be_among(found[-1], hashes)
-
-    salt = np.uint64(_language_hash(shard.column("lang")[0].as_py()))
-    for _ in grow(np.concatenate([*words, np.zeros(0, np.uint64)]), np.concatenate([*pieces, np.zeros(0, np.int64)]), salt, keep):
-        pass
-    return pa.table({"hash": pa.array(np.concatenate(found).view(np.int64))})
+def _languages(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct languages of a batch, their hashes, and the number of each row's language."""
+    names = column.dictionary_encode()
+    return names.dictionary, np.array([_language_hash(n) for n in names.dictionary.to_pylist()], np.uint64), names.indices.to_numpy()
+
+
+def _portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hashes, piece numbers and language hashes of all words, for about ``portion_bytes`` of text at a time."""
+    gathered, size, before = [], 0, 0
+    for batch in batches:
+        _, salts, language = _languages(batch.column(0))
+        for block in ta.blocks(batch.column(1)):
+            block = _pieces(block)
+            starts, ends, owner, piece = _words(block)
+            gathered.append((block.span_hashes(starts, ends), piece + before, salts[language[block.first + owner]]))
+            before += len(block.data) + block.count + 1
+            size += len(block.data)
+            if size >= portion_bytes:
+                yield tuple(map(np.concatenate, zip(*gathered)))
+                gathered, size = [], 0
+    if gathered:
+        yield tuple(map(np.concatenate, zip(*gathered)))
+
+
+def frequent_hashes(
+    texts: DataFrame, frequent: list[np.ndarray], longest: int, least: int, portion_bytes: int = PORTION_BYTES
+) -> DataFrame:
+    """Hashes of the phrases found at least ``least`` times in their language, up to ``longest`` words.
 
+    ``frequent`` holds the bitmaps of the shorter phrases, which aren't counted again.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-def shard_numbers(texts: DataFrame, shard_bytes: int) -> Column:
-    """Into how many shards the language of a row is cut, as a column."""
-    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("n")).orderBy(F.desc("n")).limit(LISTED_LANGUAGES).collect()
-    shards = {row.lang: max(LEAST_SHARDS, -(-row.n // shard_bytes)) for row in sizes}
-    others = shards[sizes[-1].lang] if len(sizes) == LISTED_LANGUAGES else LEAST_SHARDS
-    larger = [F.lit(x) for pair in shards.items() if pair[1] != others for x in pair]
-    return F.coalesce(F.try_element_at(F.create_map(*larger), "lang"), F.lit(others)) if larger else F.lit(others)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, piece, salt in _portions(batches, portion_bytes):
+            for size, _, hashes in grow(words, piece, salt, shared.value, longest):
+                if size > len(shared.value):
+                    found, n = np.unique(hashes, return_counts=True)
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
+    counts = texts.select("lang", "text").mapInArrow(counted, "hash long, n long")
+    return counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
 
-def candidates(texts: DataFrame, least: int = LEAST_COUNT, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """Hashes of the phrases that some shard finds frequent, for texts with ``lang``; may hold repeats.
 
-    If a phrase occurs ``least`` times in n shards, one of them has at least an nth part of these.
-    """
-    # Rows are dealt out by their place in the table, so copies of a text don't meet in one shard.
-    dealt = texts.withColumns({"row": F.monotonically_increasing_id(), "shards": shard_numbers(texts, shard_bytes).cast("long")})
-    dealt = dealt.select("lang", "text", "shards", F.pmod(F.xxhash64("row"), F.col("shards")).alias("shard"))
-    return dealt.groupBy("lang", "shard").applyInArrow(lambda table: _mine_shard(table, least), "hash long")
+def candidates(texts: DataFrame, least: int = LEAST_COUNT, portion_bytes: int = PORTION_BYTES) -> list[np.ndarray]:
+    """For each size of phrase, a bitmap of the frequent ones, for texts with ``lang``."""
+    frequent: list[np.ndarray] = []
+    for longest in PASSES:
+        found = bitmap(written(frequent_hashes(texts, frequent, longest, least, portion_bytes), "frequent"))
+        frequent += [found] * (longest - len(frequent))
+    return frequent
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -157,31 +150,27 @@ def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(until.astype(np.int64)), pa.py_buffer(data[inside])).cast(pa.string())
 
 
-def count_phrases(texts: DataFrame, found: np.ndarray) -> DataFrame:
-    """(``lang``, ``phrase``, ``n``) of every phrase in a bitmap of hashes; the empty phrase counts all words."""
-    shared = texts.sparkSession.sparkContext.broadcast(found)
+def count_phrases(texts: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
+    """(``lang``, ``phrase``, ``n``) of every phrase in the bitmap of its size; the empty phrase counts all words."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column(0).dictionary_encode()
-            salts = np.array([_language_hash(name) for name in names.dictionary.to_pylist()], np.uint64)
-            language = names.indices.to_numpy()
+            names, salts, language = _languages(batch.column(0))
             for block in ta.blocks(batch.column(1)):
                 block = _pieces(block)
-                starts, ends, piece = _words(block)
-                spoken = language[block.first + block.owner(starts)]
+                starts, ends, owner, piece = _words(block)
+                spoken = language[block.first + owner]
                 totals = np.bincount(spoken, minlength=len(salts))
                 phrases, languages, counts = [pa.array([""] * len(salts))], [np.arange(len(salts))], [totals]
-                grown = grow(block.span_hashes(starts, ends), piece, salts[spoken] if len(salts) else np.uint64(0),
-                             lambda hashes: may_hold(shared.value, hashes))
-                for size, first, hashes in grown:
+                for size, first, hashes in grow(block.span_hashes(starts, ends), piece, salts[spoken], shared.value):
                     _, example, n = np.unique(hashes, return_index=True, return_counts=True)
                     first = first[example]
                     phrases.append(_spans(block.data, starts[first], ends[first + size - 1]))
                     languages.append(spoken[first])
                     counts.append(n)
                 yield pa.record_batch(
-                    [names.dictionary.take(pa.array(np.concatenate(languages))), pa.concat_arrays(phrases), pa.array(np.concatenate(counts))],
+                    [names.take(pa.array(np.concatenate(languages))), pa.concat_arrays(phrases), pa.array(np.concatenate(counts))],
                     ["lang", "phrase", "n"],
                 )
 
@@ -229,20 +218,20 @@ def inside_longer(frequent: DataFrame) -> DataFrame:
 
 def mine(
     documents: DataFrame, text_column: str = "text", language_column: str = "lang", least: int = LEAST_COUNT,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """All phrases of 2 to 5 words found at least ``least`` times in their language, with counts and score.
 
     Words are compared with A-Z in lower case and never joined across punctuation or lines.  A null language
     is ``und``, and a null text is empty.  Repeated rows count each time.  A phrase that never occurs outside
-    of a longer one is left out.  An empty table, or one without frequent phrases, gives no rows.
+    of a longer one is left out.  An empty table, or one without frequent phrases, gives no rows.  ``shard_bytes``
+    is how much text a task counts at a time.
     """
     texts = documents.select(
         F.coalesce(F.col(language_column).cast("string"), F.lit(UNKNOWN)).alias("lang"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
-    found = bitmap(candidates(texts, least, shard_bytes))
-    frequent = written(count_phrases(texts, found).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+    frequent = written(count_phrases(texts, candidates(texts, least, shard_bytes)).where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
     return (
         scored(frequent).join(inside_longer(frequent), ["lang", "phrase"], "left")
         .where(F.col("longer").isNull() | (F.col("longer") < F.col("a"))).drop("longer")
