@@ -209,3 +209,12 @@ def test_withdrawn_exports_stay_away_and_a_stop_can_be_completed(spark, tiny, sc
             assert rows_of(store.read(name).collect()) == rows_of(clean.read(name).collect()), name
     jobs.load_exports(spark, tiny, store_root=store.root)
     assert rows_of(store.read("samples").collect()) == rows_of(clean.read("samples").collect())
+
+
+def test_lists_that_were_never_written_cost_no_shuffle(spark, scratch):
+    store = Store(spark, f"{scratch}/new")
+    elements = spark.range(10).selectExpr("id AS export_id", "CAST(id AS STRING) AS subject_id")
+    kept = elements.join(store.erased(), "subject_id", "left_anti").join(store.withdrawn(), "export_id", "left_anti")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert kept.count() == 10 and store.loads().count() == 0

@@ -167,7 +167,8 @@ class Store:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return self.spark.createDataFrame([], schema)
+                # Known to be empty when a query is planned, so joins with it vanish instead of shuffling the other side.
+                return self.spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
             raise
 
     def loads(self) -> DataFrame:
