@@ -11,7 +11,9 @@ from conftest import rows_of
 from vitals import jobs
 from vitals.plans import erase, refresh, withdraw
 from vitals.plans import ingest as ingest_plan
+from vitals.plans.import_files import import_files
 from vitals.plans.store import Store
+from vitals.sources import exports_zip
 from vitals.sources.tables import RawTables
 
 
@@ -218,3 +220,25 @@ def test_lists_that_were_never_written_cost_no_shuffle(spark, scratch):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
     assert kept.count() == 10 and store.loads().count() == 0
+
+
+def test_files_are_opened_one_at_a_time(spark, scratch, monkeypatch):
+    # Exports made up for this test.
+    text = b'<HealthData><ExportDate value="2024-05-01 08:00:00 +0000"/></HealthData>'
+    files = spark.range(0, 6, 1, 1).selectExpr(
+        "id AS export_id", "concat('p', id) AS subject_id", "'export.xml' AS file_path", "TIMESTAMP '2024-05-01' AS received_at",
+        "1L AS size_bytes",
+    ).withColumn("content", F.lit(text))
+    labs = spark.createDataFrame([], "upload_id long, subject_id string, received_at timestamp, content binary")
+    unpack_files = exports_zip.unpack_files
+
+    def one_by_one(batches):
+        def checked(batch):
+            assert batch.num_rows <= 1
+            return batch
+        return unpack_files(map(checked, batches))
+
+    monkeypatch.setattr(exports_zip, "unpack_files", one_by_one)
+    store = Store(spark, f"{scratch}/files")
+    import_files(store, files, labs)
+    assert store.read("export_status").where("usable").count() == 6
