@@ -222,6 +222,28 @@ def test_lists_that_were_never_written_cost_no_shuffle(spark, scratch):
     assert kept.count() == 10 and store.loads().count() == 0
 
 
+def test_a_batch_finds_its_elements_without_shuffling_all_of_them(spark, tiny, scratch, monkeypatch):
+    frames = []
+
+    class Watched(ingest_plan.Ingest):
+        def records(self, current=False):
+            frames.append(super().records(current))
+            return frames[-1]
+
+    monkeypatch.setattr(ingest_plan, "Ingest", Watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the lists of exports and people were longer than Spark sends by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw, store = RawTables(spark, tiny), Store(spark, f"{scratch}/store")
+        ingest_plan.merge_batch(store, raw.exports.where("export_id % 2 = 0"), *_elements(raw))
+        assert "hashpartitioning" not in frames[0]._jdf.queryExecution().executedPlan().toString()
+        for name in ["samples", "record_rejects"]:
+            assert "SortMergeJoin" not in store.read(name)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_files_are_opened_one_at_a_time(spark, scratch, monkeypatch):
     # Exports made up for this test.
     text = b'<HealthData><ExportDate value="2024-05-01 08:00:00 +0000"/></HealthData>'

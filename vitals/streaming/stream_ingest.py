@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import series
 from vitals.plans import ingest as ingest_plan
-from vitals.plans.store import Store
+from vitals.plans.store import Store, short_list
 from vitals.sources.tables import EXPORTS_SCHEMA
 
 
 def refresh_daily_steps(store: Store, people: DataFrame, load_id: int) -> None:
     """Recompute and commit the daily step totals of ``people`` from their stored samples."""
-    samples = store.read("samples").join(people.select("subject_id"), "subject_id", "left_semi")
+    samples = store.read("samples").join(short_list(people.select("subject_id")), "subject_id", "left_semi")
     store.append_derived("daily_steps", series.daily_steps(samples), load_id)
     store.commit_derived("daily_steps", people, load_id)
 
