@@ -244,6 +244,27 @@ def test_a_batch_finds_its_elements_without_shuffling_all_of_them(spark, tiny, s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_a_refresh_reads_changed_people_without_shuffling_all_samples(spark, tiny, scratch, monkeypatch):
+    frames = []
+    bundles = refresh.bundle.bundles
+
+    def watched(people, samples, *others, **options):
+        frames.append(samples)
+        return bundles(people, samples, *others, **options)
+
+    monkeypatch.setattr(refresh.bundle, "bundles", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the list of changed people were longer than Spark sends by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw, store = RawTables(spark, tiny), Store(spark, f"{scratch}/store")
+        docs = refresh.nightly_refresh(store, raw.exports, *_elements(raw), raw.lab_rows, jobs.AS_OF)
+        for frame in [*frames, docs]:
+            assert "SortMergeJoin" not in frame._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_files_are_opened_one_at_a_time(spark, scratch, monkeypatch):
     # Exports made up for this test.
     text = b'<HealthData><ExportDate value="2024-05-01 08:00:00 +0000"/></HealthData>'
