@@ -121,6 +121,7 @@ def test_stream_over_a_folder_keeps_totals_through_a_stop_and_a_compaction(spark
 
     root, store_root = f"{scratch}/raw", f"{scratch}/store"
     shutil.copytree(tiny, root, ignore=shutil.ignore_patterns("exports.parquet"))
+    os.chmod(root, 0o755)  # the copy of a read-only folder is read-only too
     spark.read.parquet(f"{tiny}/exports.parquet").repartition(3).write.parquet(f"{root}/exports.parquet")
 
     def stop(*args):
@@ -244,6 +245,16 @@ def test_a_batch_finds_its_elements_without_shuffling_all_of_them(spark, tiny, s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_a_batch_copies_start_texts_only_for_a_filter_that_reads_them(spark, tiny, scratch):
+    raw = RawTables(spark, tiny)
+    for since in (None, "2024-07-01"):
+        store = Store(spark, f"{scratch}/{since}")
+        ingest_plan.merge_batch(store, raw.exports, *_elements(raw), since=since)
+        for kind in ("records", "workouts", "summaries"):
+            texts = spark.read.parquet(f"{store.path('staging')}/*/*/{kind}").select("start_text")
+            assert texts.count() > 0 and texts.where("start_text IS NOT NULL").isEmpty() == (since is None), kind
+
+
 def test_a_refresh_reads_changed_people_without_shuffling_all_samples(spark, tiny, scratch, monkeypatch):
     frames = []
     bundles = refresh.bundle.bundles
